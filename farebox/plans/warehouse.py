@@ -154,8 +154,12 @@ def stage_green(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Typed, renamed yellow trips; rows without a vendor are dropped."""
+def stage_yellow(raw: DataFrame, extra_money: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, renamed yellow trips; rows without a vendor are dropped.
+
+    ``extra_money`` names further raw amount columns to carry as
+    decimal(18,3) after the staged ones, for sources that gain a column.
+    """
     r = raw.where(F.col("VendorID").isNotNull())
     return r.select(
         _as_int(r, "VendorID").alias("vendor_id"),
@@ -169,6 +173,7 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         to_money("trip_distance").alias("trip_distance"),
         *[to_money(c).alias(c) for c in MONEY_COLUMNS if c != "ehail_fee"],
         _as_int(r, "payment_type").alias("payment_type"),
+        *[to_money(c).alias(c) for c in extra_money],
     )
 
 
