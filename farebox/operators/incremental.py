@@ -174,16 +174,25 @@ def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[s
     if target is None:
         create_partitioned(source, path, partition_col)
         return
-    batch_keys = source.select(*keys).distinct()
-    moved = target.join(batch_keys, keys, "left_semi").select(partition_col)
+    batch_keys = source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
+    moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col)
     touched_df = source.select(partition_col).union(moved).distinct()
     touched = _distinct_values(touched_df, partition_col)
     in_touched = target.where(F.col(partition_col).isin(touched)) if touched else target.limit(0)
-    kept = in_touched.join(batch_keys, keys, "left_anti")
+    kept = _null_safe(in_touched, batch_keys, keys, "left_anti")
     new_rows = kept.unionByName(source.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="upsert")
 
 
+def _null_safe(rows: DataFrame, batch_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where NULL matches NULL (keys prefixed ``__key_`` on the right)."""
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(batch_keys[f"__key_{k}"])
+        cond = c if cond is None else cond & c
+    return rows.join(batch_keys, cond, how)
+
+
 def delete_insert(spark: SparkSession, source: DataFrame, path: str, key: str, partition_col: str) -> None:
     """Delete every target row whose key occurs in the batch, then insert the batch.
 
