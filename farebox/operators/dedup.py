@@ -1,53 +1,36 @@
 """Keep one row per key, chosen by an explicit order.
 
-The winner is the minimum of a struct of ordering fields, computed with
-``groupBy().agg(min(struct))``. Unlike ``row_number`` over a window, this
-aggregates partially in every task before the shuffle, so a key holding a
-large share of the rows (one busy zone, one repeated trip) never lands whole
-in one task. Ties are broken by every remaining column, which makes the choice
-independent of partitioning and input order.
+``keep_first`` is ``row_number() = 1`` over a window partitioned by the key.
+Catalyst turns this into a window group limit that also runs before the
+shuffle: every map task keeps only its best row per key, so a key holding a
+large share of the rows (one busy zone, one repeated trip) sends one row per
+task across the network, not all of them. Ties are broken by every remaining
+column, which makes the choice independent of partitioning and input order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_fields(order: list[tuple[str, str]]) -> list[Column]:
-    """Struct fields that sort as ``order`` with NULLs last in both directions."""
-    fields = []
-    for i, (name, direction) in enumerate(order):
-        col = F.col(name)
-        fields.append(col.isNull().alias(f"__n{i}"))
-        if direction == "desc":
-            fields.append(_negate(col).alias(f"__v{i}"))
-        else:
-            fields.append(col.alias(f"__v{i}"))
-    return fields
-
-
-def _negate(col: Column) -> Column:
-    # Descending order for numeric and time columns: sort on the negated epoch/value.
-    return -col
+def _sort_key(name: str, direction: str) -> Column:
+    col = F.col(name)
+    return col.desc_nulls_last() if direction == "desc" else col.asc_nulls_last()
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[tuple[str, str] | str]) -> DataFrame:
-    """One row per ``keys``: the first by ``order`` (then all other columns), NULLs last.
+    """One row per ``keys`` (NULLs group together): the first by ``order``, then by all other columns.
 
     ``order`` items are column names (ascending) or ``(name, 'asc'|'desc')``;
-    descending is supported for numeric columns.
+    NULLs sort last in both directions.
     """
     order = [(o, "asc") if isinstance(o, str) else o for o in order]
     named = {name for name, _ in order}
     rest = [c for c in df.columns if c not in keys and c not in named]
-    full_order = order + [(c, "asc") for c in rest]
-    payload = [F.col(c).alias(f"__p_{c}") for c in df.columns if c not in keys]
-    best = F.min(F.struct(*_order_fields(full_order), *payload)).alias("__best")
-    picked = df.groupBy(*keys).agg(best)
-    return picked.select(*keys, *[F.col(f"__best.__p_{c}").alias(c) for c in df.columns if c not in keys]).select(
-        *df.columns
-    )
+    sort_keys = [_sort_key(n, d) for n, d in order] + [_sort_key(c, "asc") for c in rest]
+    ranked = df.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys)))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
 
 
 def dedup_composite_key(df: DataFrame, keys: list[str], order: list[tuple[str, str] | str] | None = None) -> DataFrame:

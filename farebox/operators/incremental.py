@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from farebox.operators.sinks import write_partitioned
 from farebox.session import scratch_path
 
 
@@ -123,7 +124,7 @@ def rewrite_partitions(
     if not touched:
         return
     stage = scratch_path(spark, label)
-    new_rows.write.partitionBy(partition_col).parquet(stage)
+    write_partitioned(new_rows, stage, partition_col)
     staged = spark.read.schema(new_rows.schema).parquet(stage)
     present = set(_distinct_values(staged, partition_col))
     if present:
@@ -142,8 +143,8 @@ def rewrite_partitions(
 
 
 def create_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "errorifexists") -> None:
-    """Write a new table partitioned by ``partition_col``."""
-    df.write.mode(mode).partitionBy(partition_col).parquet(path)
+    """Write a new table partitioned by ``partition_col`` (rebalanced, see ``write_partitioned``)."""
+    write_partitioned(df, path, partition_col, mode=mode)
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, path: str, key: str | list[str], partition_col: str | None = None) -> DataFrame:
@@ -155,13 +156,17 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, path: str, key: st
     keys = [key] if isinstance(key, str) else list(key)
     target = read_table(spark, path)
     fresh = source if target is None else source.join(target.select(*keys), keys, "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+    _append(fresh, path, partition_col)
     return fresh
 
 
+def _append(rows: DataFrame, path: str, partition_col: str | None) -> None:
+    if partition_col:
+        write_partitioned(rows, path, partition_col, mode="append")
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
     """Replace target rows whose key is in the batch and insert the rest.
 
@@ -261,10 +266,7 @@ def load_after_high_water(
     """
     mark = high_water_mark(spark, path, time_col)
     fresh = source if mark is None else source.where(F.col(time_col) > F.lit(mark).cast(source.schema[time_col].dataType))
-    writer = fresh.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+    _append(fresh, path, partition_col)
     return fresh
 
 

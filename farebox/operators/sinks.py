@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # Rows per output file; bounds file size when one partition value is very large.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -31,31 +30,26 @@ def write_sized(df: DataFrame, path: str, files: int, mode: str = "errorifexists
     df.repartition(files).write.mode(mode).parquet(path)
 
 
-def spread_key(columns: list[str], buckets: int) -> Column:
-    """A salt in ``[0, buckets)`` from a hash of the row, to split one hot value over several tasks."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets))
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_col: str,
     mode: str = "errorifexists",
-    files_per_partition: int = 4,
     sort_cols: list[str] | None = None,
 ) -> None:
     """Write a table partitioned by ``partition_col``.
 
-    Rows are shuffled on (partition value, salt) so each partition value is
-    written by up to ``files_per_partition`` tasks: a day holding a third of
-    all rows is still split. ``sort_cols`` clusters rows inside each file so
-    Parquet min/max statistics can skip row groups (for example by vendor).
+    Rows are rebalanced on the partition column first: adaptive execution
+    then merges small partition values into one task and splits a value
+    holding a large share of the rows (a day with a third of all trips) over
+    several tasks, so files stay near the advisory size either way.
+    ``sort_cols`` clusters rows inside each file so Parquet min/max statistics
+    can skip row groups (for example by vendor).
     """
-    salted = df.withColumn("__spread", spread_key(df.columns, files_per_partition))
-    shuffled = salted.repartition(F.col(partition_col), F.col("__spread")).drop("__spread")
+    balanced = df.hint("rebalance", partition_col)
     if sort_cols:
-        shuffled = shuffled.sortWithinPartitions(partition_col, *sort_cols)
-    write_parquet(shuffled, path, mode=mode, partition_by=[partition_col])
+        balanced = balanced.sortWithinPartitions(partition_col, *sort_cols)
+    write_parquet(balanced, path, mode=mode, partition_by=[partition_col])
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
