@@ -106,7 +106,7 @@ MONTHLY_LOCATION_REVENUE_SQL = f"""
 WITH t AS ({_service_trips('green_trips', 'lpep_pickup_datetime', 'green')}
            UNION ALL {_service_trips('yellow_trips', 'tpep_pickup_datetime', 'yellow')})
 SELECT revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
-       {', '.join(f'SUM({c}) AS revenue_monthly_{c}' for c in _LOCATION_SUMS)},
+       {', '.join(f"SUM({c}) AS revenue_monthly_{'fare' if c == 'fare_amount' else c}" for c in _LOCATION_SUMS)},
        AVG(passenger_count) AS avg_monthly_passenger_count,
        AVG(trip_distance) AS avg_monthly_trip_distance
 FROM t GROUP BY 1, 2, 3

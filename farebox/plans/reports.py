@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.functions.time import hour_start, month_start, ntz_literal
 from farebox.operators.joins import bounded_broadcast, join_count_with_zeros
 from farebox.operators.sinks import read_parquet, write_parquet, write_sized
+from farebox.plans.warehouse import revenue_column
 from farebox.session import scratch_path
 from farebox.sources import tables
 
@@ -57,7 +58,7 @@ def monthly_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
         trips.withColumn("revenue_month", month_start("pickup_datetime"))
         .groupBy("revenue_zone", "revenue_month", "service_type")
         .agg(
-            *[F.sum(c).alias(f"revenue_monthly_{c}") for c in LOCATION_SUMS],
+            *[F.sum(c).alias(revenue_column(c)) for c in LOCATION_SUMS],
             F.avg("passenger_count").alias("avg_monthly_passenger_count"),
             F.avg("trip_distance").alias("avg_monthly_trip_distance"),
         )

@@ -123,7 +123,12 @@ FACT_CONTRACT = [
 ]
 FACT_COLUMNS = [name for name, _ in FACT_CONTRACT]
 
-MART_SUMS = [f"revenue_monthly_{m}" for m in MONEY_COLUMNS]
+def revenue_column(measure: str) -> str:
+    """Mart column of a summed measure: ``fare_amount`` -> ``revenue_monthly_fare``."""
+    return "revenue_monthly_fare" if measure == "fare_amount" else f"revenue_monthly_{measure}"
+
+
+MART_SUMS = [revenue_column(m) for m in MONEY_COLUMNS]
 
 
 def _as_int(df: DataFrame, name: str):
@@ -277,7 +282,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         "passenger_count",
         "trip_distance",
     )
-    sums = [F.sum(m).cast("decimal(38,3)").alias(f"revenue_monthly_{m}") for m in MONEY_COLUMNS]
+    sums = [F.sum(m).cast("decimal(38,3)").alias(revenue_column(m)) for m in MONEY_COLUMNS]
     return keyed.groupBy("pickup_zone", "revenue_month", "service_type").agg(
         *sums,
         F.count(F.lit(1)).alias("total_monthly_trips"),

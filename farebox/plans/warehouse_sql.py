@@ -153,7 +153,9 @@ SELECT vendor_id,
 FROM (SELECT DISTINCT vendor_id FROM f)
 """
 
-_MART_SUMS = ",\n       ".join(f"CAST(SUM({c}) AS DECIMAL(38,3)) AS revenue_monthly_{c}" for c in MONEY)
+_MART_SUMS = ",\n       ".join(
+    f"CAST(SUM({c}) AS DECIMAL(38,3)) AS revenue_monthly_{'fare' if c == 'fare_amount' else c}" for c in MONEY
+)
 
 MONTHLY_ZONE_REVENUE_SQL = f"""
 WITH f AS ({FACT_TRIPS_SQL})

@@ -36,3 +36,13 @@ def test_fact_schema_is_the_contract(spark, small_root):
     fact = wh.fact_trips_job(spark, small_root)
     got = [(f.name, f.dataType.simpleString()) for f in fact.schema.fields]
     assert got == wh.FACT_CONTRACT
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sql_models_match_dataframe_models(spark, small_root, odd_root, which):
+    from farebox.plans import warehouse_views
+
+    root = small_root if which == "small" else odd_root
+    built = warehouse_views.build_views(spark, root)
+    assert_same_rows(built["fct_trips"], root, sql.FACT_TRIPS_SQL)
+    assert_same_rows(built["fct_monthly_zone_revenue"], root, sql.MONTHLY_ZONE_REVENUE_SQL)
