@@ -28,8 +28,18 @@ def epoch() -> Column:
 
 
 def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since the epoch of a wall-clock timestamp, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _col(c))
+    """Microseconds since the epoch of a wall-clock timestamp, read as UTC.
+
+    Built from calendar fields (days since the epoch, hour, minute, seconds
+    with fraction), which timestamp_ntz yields without any zone; a timestamp
+    difference would pass through the session zone and shift times that fall
+    in a daylight-saving gap.
+    """
+    col = _col(c)
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(col).cast("bigint") * 3600 + F.minute(col).cast("bigint") * 60
+    micros_in_minute = (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + micros_in_minute
 
 
 def epoch_millis(c: str | Column) -> Column:
@@ -112,9 +122,15 @@ def minutes_crossed(start: str | Column, end: str | Column) -> Column:
     return (fe - fs).cast("bigint")
 
 
+def duration_seconds(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds elapsed from start to end (negative if end is earlier), zone-free."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))).otherwise(F.ceil(diff / F.lit(1_000_000))).cast("bigint")
+
+
 def duration_hours(start: str | Column, end: str | Column) -> Column:
     """Whole elapsed seconds from start to end divided by 3600."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("double") / F.lit(3600.0)
+    return duration_seconds(start, end).cast("double") / F.lit(3600.0)
 
 
 def month_range(month: str) -> tuple[str, str]:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.time import epoch_micros
 from farebox.operators.joins import bounded_broadcast
 
 REPORT_SCHEMA = "check_name string, column_name string, failures bigint, status string"
@@ -162,7 +163,7 @@ def check_custom(spark: SparkSession, name: str, value: Column | DataFrame, expe
 def check_freshness(df: DataFrame, column: str, as_of: str, warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
     """Age in hours of the newest ``column`` value against ``as_of``, graded pass/warn/error."""
     latest = df.agg(F.max(column).alias("latest"))
-    age = F.timestamp_diff("MICROSECOND", F.col("latest"), F.lit(as_of).cast("timestamp_ntz")).cast("double") / F.lit(3.6e9)
+    age = (epoch_micros(F.lit(as_of).cast("timestamp_ntz")) - epoch_micros("latest")).cast("double") / F.lit(3.6e9)
     graded = latest.select("latest", age.alias("age_hours"))
     return graded.withColumn(
         "status",

@@ -85,9 +85,9 @@ SELECT t.trip_id, t.vendor_id, t.service_type, t.rate_code_id,
        t.pickup_location_id, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
        t.dropoff_location_id, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
        t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count, t.trip_distance, t.trip_type,
-       CAST(floor(timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t.dropoff_datetime) / 60)
-          - floor(timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t.pickup_datetime) / 60) AS BIGINT)
-         AS trip_duration_minutes,
+       CAST(datediff(to_date(t.dropoff_datetime), to_date(t.pickup_datetime)) * 1440
+          + (hour(t.dropoff_datetime) * 60 + minute(t.dropoff_datetime))
+          - (hour(t.pickup_datetime) * 60 + minute(t.pickup_datetime)) AS BIGINT) AS trip_duration_minutes,
        t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee, t.improvement_surcharge,
        t.total_amount, t.payment_type, t.payment_type_description
 FROM int_trips t
