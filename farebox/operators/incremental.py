@@ -167,21 +167,36 @@ def _append(rows: DataFrame, path: str, partition_col: str | None) -> None:
         rows.write.mode("append").parquet(path)
 
 
-def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+def merge_upsert(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    keys: list[str],
+    partition_col: str,
+    partition_follows_key: bool = False,
+) -> None:
     """Replace target rows whose key is in the batch and insert the rest.
 
     Touched partitions are those the batch writes to plus those holding a
     batch key today (a key that moves to another day leaves its old day); only
     they are rewritten, and any left empty are removed. Rerunning the same
     batch changes nothing.
+
+    ``partition_follows_key`` states that the partition value is a function
+    of the key (a window's day, a trip's pickup day), so no key can sit in
+    another partition: only the batch's partitions are read and rewritten,
+    without scanning the rest of the table for moved keys.
     """
     target = read_table(spark, path)
     if target is None:
         create_partitioned(source, path, partition_col)
         return
     batch_keys = source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
-    moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col)
-    touched_df = source.select(partition_col).union(moved).distinct()
+    if partition_follows_key:
+        touched_df = source.select(partition_col).distinct()
+    else:
+        moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col)
+        touched_df = source.select(partition_col).union(moved).distinct()
     touched = _distinct_values(touched_df, partition_col)
     in_touched = target.where(F.col(partition_col).isin(touched)) if touched else target.limit(0)
     kept = _null_safe(in_touched, batch_keys, keys, "left_anti")

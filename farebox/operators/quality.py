@@ -82,7 +82,7 @@ def failing_rows(df: DataFrame, check: Check) -> DataFrame:
     if check.kind == "accepted_values":
         return df.where(c.isNotNull() & ~c.isin(check.values)).select(check.column).distinct()
     if check.kind == "relationships":
-        parent = bounded_broadcast(check.parent.select(F.col(check.parent_key).alias("__parent_key")).distinct())
+        parent = bounded_broadcast(check.parent.select(F.col(check.parent_key).alias("__parent_key")))
         return df.where(c.isNotNull()).join(parent, c == F.col("__parent_key"), "left_anti")
     raise ValueError(check.kind)
 

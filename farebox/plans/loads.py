@@ -240,7 +240,8 @@ def refresh_fact(
         write_partitioned(dated, fact_path, "pickup_date", mode="overwrite")
         return
     fresh = dated.where(F.col("pickup_datetime") > F.lit(mark).cast("timestamp_ntz"))
-    inc.merge_upsert(spark, fresh, fact_path, ["trip_id"], "pickup_date")
+    # trip_id is built from the pickup time, so a trip never changes pickup day.
+    inc.merge_upsert(spark, fresh, fact_path, ["trip_id"], "pickup_date", partition_follows_key=True)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

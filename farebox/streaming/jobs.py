@@ -39,16 +39,17 @@ def _trigger(writer, available_now: bool):
 def upsert_batches(sink_path: str, keys: list[str], day_col: str = "window_day") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch on ``keys``.
 
-    Rows are stored partitioned by ``day_col``; a batch rewrites only the days
-    it touches. The batch is cached while it is merged, since the merge reads
-    it more than once.
+    Rows are stored partitioned by ``day_col``, the day of the window start,
+    which is part of every key: a batch reads and rewrites only its own days.
+    The batch is cached while it is merged, since the merge reads it more
+    than once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.limit(1).count():
-                inc.merge_upsert(batch.sparkSession, batch, sink_path, keys, day_col)
+                inc.merge_upsert(batch.sparkSession, batch, sink_path, keys, day_col, partition_follows_key=True)
         finally:
             batch.unpersist()
 
