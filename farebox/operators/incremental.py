@@ -138,6 +138,20 @@ def rewrite_partitions(
     remove_own_scratch(spark, stage)
 
 
+def stage_batch(spark: SparkSession, batch: DataFrame, partition_col: str, label: str) -> tuple[DataFrame, str, list]:
+    """Write a batch once to the checkpoint folder and read it back.
+
+    Merges read their batch several times (its partitions, its keys, its
+    rows); staging computes it once and cuts its lineage. Returns the staged
+    rows, the staging path (removed by the caller when done) and the batch's
+    partition values.
+    """
+    path = scratch_path(spark, label)
+    write_partitioned(batch, path, partition_col)
+    staged = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+    return staged, path, _distinct_values(staged, partition_col)
+
+
 # ---------------------------------------------------------------------------
 # Write operators
 
@@ -191,17 +205,17 @@ def merge_upsert(
     if target is None:
         create_partitioned(source, path, partition_col)
         return
-    batch_keys = source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
-    if partition_follows_key:
-        touched_df = source.select(partition_col).distinct()
-    else:
-        moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col)
-        touched_df = source.select(partition_col).union(moved).distinct()
-    touched = _distinct_values(touched_df, partition_col)
+    staged, stage_path, batch_parts = stage_batch(spark, source, partition_col, "upsert_batch")
+    batch_keys = staged.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
+    touched = list(batch_parts)
+    if not partition_follows_key:
+        moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col).distinct()
+        touched += [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
     in_touched = target.where(F.col(partition_col).isin(touched)) if touched else target.limit(0)
     kept = _null_safe(in_touched, batch_keys, keys, "left_anti")
-    new_rows = kept.unionByName(source.select(*target.columns))
+    new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="upsert")
+    remove_own_scratch(spark, stage_path)
 
 
 def _null_safe(rows: DataFrame, batch_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -223,16 +237,18 @@ def delete_insert(spark: SparkSession, source: DataFrame, path: str, key: str, p
     if target is None:
         create_partitioned(source, path, partition_col)
         return
-    batch_keys = source.select(key).distinct()
+    staged, stage_path, batch_parts = stage_batch(spark, source, partition_col, "delete_insert_batch")
     if key == partition_col:
-        touched = _distinct_values(batch_keys, key)
-        new_rows = source.select(*target.columns)
+        touched = list(batch_parts)
+        new_rows = staged.select(*target.columns)
     else:
-        moved = target.join(batch_keys, [key], "left_semi").select(partition_col)
-        touched = _distinct_values(source.select(partition_col).union(moved).distinct(), partition_col)
+        batch_keys = staged.select(key).distinct()
+        moved = target.join(batch_keys, [key], "left_semi").select(partition_col).distinct()
+        touched = list(batch_parts) + [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
         kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, [key], "left_anti")
-        new_rows = kept.unionByName(source.select(*target.columns))
+        new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="delete_insert")
+    remove_own_scratch(spark, stage_path)
 
 
 def replace_time_interval(
@@ -257,10 +273,13 @@ def replace_time_interval(
     if target is None:
         create_partitioned(source, path, partition_col)
         return
-    touched = _distinct_values(target.where(in_interval).select(partition_col).union(source.select(partition_col)).distinct(), partition_col)
+    staged, stage_path, batch_parts = stage_batch(spark, source, partition_col, "replace_interval_batch")
+    old_parts = _distinct_values(target.where(in_interval).select(partition_col).distinct(), partition_col)
+    touched = list(batch_parts) + [v for v in old_parts if v not in set(batch_parts)]
     kept = target.where(F.col(partition_col).isin(touched) & ~in_interval) if touched else target.limit(0)
-    new_rows = kept.unionByName(source.select(*target.columns))
+    new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="replace_interval")
+    remove_own_scratch(spark, stage_path)
 
 
 def high_water_mark(spark: SparkSession, path: str, time_col: str):
