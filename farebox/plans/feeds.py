@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from farebox.operators.sinks import write_json
+from farebox.operators.transforms import conditional_share
 from farebox.session import scratch_path
 from farebox.sources import rest, tables
 
@@ -82,7 +83,7 @@ def feed_summary(trips: DataFrame) -> DataFrame:
     return trips.agg(
         F.min("trip_pickup_date_time").alias("start_date"),
         F.max("trip_dropoff_date_time").alias("end_date"),
-        F.avg(F.when(F.col("payment_type") == "Credit", 100.0).otherwise(0.0)).alias("credit_share"),
+        conditional_share(F.col("payment_type") == "Credit").alias("credit_share"),
         F.sum("tip_amt").alias("total_tips"),
     )
 

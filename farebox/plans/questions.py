@@ -7,14 +7,13 @@ single answer is wanted. Ties are broken explicitly so answers are repeatable.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.codes import base_code
-from farebox.functions.time import duration_hours, month_range, ntz_literal
+from farebox.functions.time import duration_hours, month_range
 from farebox.operators.joins import bounded_broadcast
+from farebox.operators.transforms import filter_dates, filter_time_range
 from farebox.sources import tables
 
 
@@ -23,23 +22,13 @@ def month_file(service: str, month: str) -> str:
     return f"{service}_tripdata_{month}.csv.gz"
 
 
-def _day_range(day: str) -> tuple[str, str]:
-    d = datetime.date.fromisoformat(day)
-    return f"{d} 00:00:00", f"{d + datetime.timedelta(days=1)} 00:00:00"
-
-
-def _between(col: str, start: str, end: str):
-    return (F.col(col) >= ntz_literal(start)) & (F.col(col) < ntz_literal(end))
-
-
 def short_trip_count(spark: SparkSession, root: str, month: str = "2024-11", max_miles: float = 1.0) -> DataFrame:
     """Green trips of a month's file, picked up in that month, of at most ``max_miles``."""
     start, end = month_range(month)
-    rows = tables.green(spark, root).where(
-        (F.col("source_file") == month_file("green", month))
-        & _between("lpep_pickup_datetime", start, end)
-        & (F.col("trip_distance") <= max_miles)
+    in_file = tables.green(spark, root).where(
+        (F.col("source_file") == month_file("green", month)) & (F.col("trip_distance") <= max_miles)
     )
+    rows = filter_time_range(in_file, "lpep_pickup_datetime", start, end)
     return rows.agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -58,8 +47,7 @@ def longest_distance_day(spark: SparkSession, root: str, month: str = "2024-11",
 
 def top_pickup_zone_day(spark: SparkSession, root: str, day: str = "2024-11-18") -> DataFrame:
     """Pickup zone name with the largest total amount of green trips on a day."""
-    start, end = _day_range(day)
-    trips = tables.green(spark, root).where(_between("lpep_pickup_datetime", start, end)).select("PULocationID", "total_amount")
+    trips = filter_dates(tables.green(spark, root), "lpep_pickup_datetime", day).select("PULocationID", "total_amount")
     zones = bounded_broadcast(tables.zones(spark, root).select("locationid", "zone"))
     per_zone = (
         trips.join(zones, trips["PULocationID"] == zones["locationid"], "inner")
@@ -77,8 +65,8 @@ def largest_tip_dropoff(
     zones = tables.zones(spark, root).select("locationid", "zone")
     pickup_ids = bounded_broadcast(zones.where(F.col("zone") == pickup_zone).select(F.col("locationid").alias("__pu")))
     dropoff = bounded_broadcast(zones.select(F.col("locationid").alias("__do"), F.col("zone").alias("dropoff_zone")))
-    trips = tables.green(spark, root).where(
-        _between("lpep_pickup_datetime", start, end) & F.col("tip_amount").isNotNull()
+    trips = filter_time_range(tables.green(spark, root), "lpep_pickup_datetime", start, end).where(
+        F.col("tip_amount").isNotNull()
     ).select("PULocationID", "DOLocationID", "tip_amount")
     picked = trips.join(pickup_ids, trips["PULocationID"] == pickup_ids["__pu"], "left_semi")
     labelled = picked.join(dropoff, picked["DOLocationID"] == dropoff["__do"], "inner")
@@ -118,10 +106,8 @@ def least_used_zones(spark: SparkSession, root: str, month: str = "2024-11") ->
 
 def daily_trip_count(spark: SparkSession, root: str, month: str = "2024-11", day: str = "2024-11-15") -> DataFrame:
     """Yellow trips of a month's file that started on a given day."""
-    start, end = _day_range(day)
-    rows = tables.yellow(spark, root).where(
-        (F.col("source_file") == month_file("yellow", month)) & _between("tpep_pickup_datetime", start, end)
-    )
+    in_file = tables.yellow(spark, root).where(F.col("source_file") == month_file("yellow", month))
+    rows = filter_dates(in_file, "tpep_pickup_datetime", day)
     return rows.agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.functions.time import hour_start, month_start, ntz_literal
 from farebox.operators.joins import bounded_broadcast, join_count_with_zeros
 from farebox.operators.sinks import read_parquet, write_parquet, write_sized
+from farebox.operators.transforms import union_common_columns
 from farebox.plans.warehouse import revenue_column
 from farebox.session import scratch_path
 from farebox.sources import tables
@@ -39,23 +40,26 @@ LOCATION_SUMS = [
 SERVICE_TIME = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime"}
 
 
-def _service_frame(raw: DataFrame, service: str) -> DataFrame:
-    """Common columns of one service's raw trips, tagged with the service."""
-    return raw.select(
-        F.col("PULocationID").alias("revenue_zone"),
-        F.col(SERVICE_TIME[service]).alias("pickup_datetime"),
-        *LOCATION_SUMS,
-        F.col("passenger_count").cast("double").alias("passenger_count"),
-        "trip_distance",
-        F.lit(service).alias("service_type"),
-    )
+def _with_common_times(raw: DataFrame, prefix: str) -> DataFrame:
+    return raw.withColumnsRenamed({f"{prefix}_pickup_datetime": "pickup_datetime", f"{prefix}_dropoff_datetime": "dropoff_datetime"})
 
 
 def monthly_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Monthly revenue per pickup zone id and service; repeats count each time."""
-    trips = _service_frame(green, "green").unionByName(_service_frame(yellow, "yellow"))
+    """Monthly revenue per pickup zone id and service; repeats count each time.
+
+    Both services are renamed to common time columns and stacked on the
+    columns they share; only the columns the report uses are read.
+    """
+    trips = union_common_columns({"green": _with_common_times(green, "lpep"), "yellow": _with_common_times(yellow, "tpep")})
     return (
-        trips.withColumn("revenue_month", month_start("pickup_datetime"))
+        trips.select(
+            F.col("PULocationID").alias("revenue_zone"),
+            month_start("pickup_datetime").alias("revenue_month"),
+            "service_type",
+            *LOCATION_SUMS,
+            F.col("passenger_count").cast("double").alias("passenger_count"),
+            "trip_distance",
+        )
         .groupBy("revenue_zone", "revenue_month", "service_type")
         .agg(
             *[F.sum(c).alias(revenue_column(c)) for c in LOCATION_SUMS],
