@@ -46,3 +46,15 @@ def test_sql_models_match_dataframe_models(spark, small_root, odd_root, which):
     built = warehouse_views.build_views(spark, root)
     assert_same_rows(built["fct_trips"], root, sql.FACT_TRIPS_SQL)
     assert_same_rows(built["fct_monthly_zone_revenue"], root, sql.MONTHLY_ZONE_REVENUE_SQL)
+
+
+def test_warehouse_build_writes_and_tests(spark, small_root):
+    import tempfile
+
+    from farebox.plans import warehouse_build
+
+    paths = warehouse_build.build_warehouse(spark, small_root, tempfile.mkdtemp(prefix="farebox-build-"))
+    assert_same_rows(spark.read.parquet(paths["fct_monthly_zone_revenue"]), small_root, sql.MONTHLY_ZONE_REVENUE_SQL)
+    assert_same_rows(spark.read.parquet(paths["dim_zones"]), small_root, sql.DIM_ZONES_SQL)
+    fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
+    assert_same_rows(fact, small_root, sql.FACT_TRIPS_SQL)
