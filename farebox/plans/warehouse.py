@@ -27,7 +27,7 @@ from farebox.functions.codes import vendor_name
 from farebox.functions.keys import surrogate_key
 from farebox.functions.time import minutes_crossed, month_first_day
 from farebox.operators.dedup import keep_first
-from farebox.operators.joins import bounded_broadcast, join_dimension_roles, join_lookup_default
+from farebox.operators.joins import join_dimension_roles, join_lookup_default
 from farebox.sources import tables
 
 MONEY_COLUMNS = [
