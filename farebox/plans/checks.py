@@ -128,8 +128,14 @@ def fact_tests(fact: DataFrame, zones_dim: DataFrame) -> list[q.Check]:
 
 
 def fact_trips_tests(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact's declared tests as one report (see ``enforce`` to fail a build)."""
-    fact = wh.build_fact(spark, root)
+    """The trip fact's declared tests as one report (see ``enforce`` to fail a build).
+
+    The fact is built once as a table and the tests read that table, so the
+    deduplication and joins are not re-run for every test.
+    """
+    from farebox.plans import warehouse_build
+
+    fact = warehouse_build.fact_trips_build(spark, root)
     zones_dim = wh.dim_zones(tables.zones(spark, root))
     return q.check_table(fact, fact_tests(fact, zones_dim))
 
@@ -137,48 +143,31 @@ def fact_trips_tests(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """Every declared test of the warehouse models, tagged with the model it tests.
 
-    Staging: vendor and pickup time not NULL. Cleaned trips: trip_id unique and
-    not NULL, service accepted. Zone dimension: id unique and not NULL. Fact:
-    as ``fact_trips_tests``. Mart: key columns, total and count not NULL,
-    service accepted, and the key unique as a combination.
+    The build writes the zone dimension, the fact and the mart as tables, and
+    the tests read those tables. Staging: vendor and pickup time not NULL.
+    Cleaned trips (as stored in the fact): trip_id unique and not NULL,
+    service accepted. Zone dimension: id unique and not NULL. Fact: as
+    ``fact_trips_tests``. Mart: key columns, total and count not NULL,
+    service accepted, and the key unique as a combination. The build itself
+    stops on a failing mart test.
     """
-    g, y = tables.green(spark, root), tables.yellow(spark, root)
-    zones_dim = wh.dim_zones(tables.zones(spark, root))
-    green_staged, yellow_staged = wh.stage_green(g), wh.stage_yellow(y)
-    clean = wh.trips_clean(wh.trips_unioned(green_staged, yellow_staged), tables.payment_types(spark, root))
-    fact = wh.fact_trips(clean, zones_dim)
-    mart = wh.monthly_zone_revenue(fact)
+    from farebox.plans import warehouse_build
+    from farebox.session import scratch_path
+
+    paths = warehouse_build.build_warehouse(spark, root, scratch_path(spark, "warehouse_tests"))
+    zones_dim = spark.read.parquet(paths["dim_zones"])
+    fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
+    mart = spark.read.parquet(paths["fct_monthly_zone_revenue"])
+    green_staged, yellow_staged = wh.stage_green(tables.green(spark, root)), wh.stage_yellow(tables.yellow(spark, root))
     suites = {
         "stg_green_tripdata": (green_staged, [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
         "stg_yellow_tripdata": (yellow_staged, [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
-        "int_trips": (clean, [q.unique("trip_id"), q.not_null("trip_id"), q.accepted_values("service_type", SERVICES)]),
+        "int_trips": (fact, [q.unique("trip_id"), q.not_null("trip_id"), q.accepted_values("service_type", SERVICES)]),
         "dim_zones": (zones_dim, [q.unique("location_id"), q.not_null("location_id")]),
         "fct_trips": (fact, fact_tests(fact, zones_dim)),
-        "fct_monthly_zone_revenue": (
-            mart,
-            [
-                q.not_null("pickup_zone"),
-                q.not_null("revenue_month"),
-                q.not_null("service_type"),
-                q.not_null("revenue_monthly_total_amount"),
-                q.not_null("total_monthly_trips"),
-                q.accepted_values("service_type", SERVICES),
-            ],
-        ),
     }
     parts = [q.check_table(df, checks).select(F.lit(model).alias("model_name"), "*") for model, (df, checks) in suites.items()]
-    grain = q.check_unique_combination(mart, ["pickup_zone", "revenue_month", "service_type"]).agg(
-        F.count(F.lit(1)).alias("failures")
-    )
-    parts.append(
-        grain.select(
-            F.lit("fct_monthly_zone_revenue").alias("model_name"),
-            F.lit("unique_combination").alias("check_name"),
-            F.lit("pickup_zone,revenue_month,service_type").alias("column_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-            q.status_of(F.col("failures")).alias("status"),
-        )
-    )
+    parts.append(warehouse_build.mart_tests(mart).select(F.lit("fct_monthly_zone_revenue").alias("model_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -100,14 +100,25 @@ def monthly_files(raw: DataFrame) -> list[str]:
     return sorted(names, key=lambda n: (FILE_MONTH.search(n).group(1) if FILE_MONTH.search(n) else "", n))
 
 
+def land_by_file(raw: DataFrame, landing: str) -> None:
+    """Stamp raw rows once and land them partitioned by delivered file name.
+
+    Each monthly load then reads only its own file's folder instead of
+    filtering the whole raw table again.
+    """
+    write_partitioned(stamp_rows(raw).withColumn("__file", F.col("filename")), landing, "__file")
+
+
 def monthly_trip_load_job(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     """Load every monthly yellow file in month order through staging into the trip table."""
     base = scratch_path(spark, "monthly_trip_load")
     target_path = target_path or f"{base}/trips"
     raw = tables.yellow(spark, root)
-    stamped = stamp_rows(raw)
-    for name in monthly_files(raw):
-        load_trip_month(spark, stamped.where(F.col("filename") == name), f"{base}/staging", target_path)
+    land_by_file(raw, f"{base}/landing")
+    landed = spark.read.parquet(f"{base}/landing")
+    for name in monthly_files(landed.select(F.col("__file").alias("source_file"))):
+        month_rows = landed.where(F.col("__file") == name).select(*LOADED_COLUMNS)
+        load_trip_month(spark, month_rows, f"{base}/staging", target_path)
     return spark.read.parquet(target_path).select(*LOADED_COLUMNS)
 
 

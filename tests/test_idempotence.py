@@ -66,3 +66,12 @@ def test_interval_rerun_leaves_staging_and_report(spark, small_root):
     assert _rows(spark.read.parquet(f"{base}/staging")) == staging
     assert _rows(spark.read.parquet(f"{base}/report")) == report
     assert spark.read.parquet(f"{base}/raw").count() == 2 * raw_count
+
+
+def test_monthly_job_equals_backfill_of_all_months(spark, small_root):
+    monthly = loads.monthly_trip_load_job(spark, small_root)
+    raw = tables.yellow(spark, small_root)
+    months = sorted({loads.FILE_MONTH.search(n).group(1) for n in loads.monthly_files(raw)})
+    target = tempfile.mkdtemp(prefix="farebox-idem-") + "/t"
+    loads.backfill_months(spark, raw, target, months[0], months[-1])
+    assert _rows(monthly) == _rows(spark.read.parquet(target).select(*loads.LOADED_COLUMNS))
