@@ -132,6 +132,9 @@ def zone_sessions(green: DataFrame, gap: str = "5 minutes", delay: str = "5 seco
     end. Each zone's sessions are kept by that zone's task.
     """
     valid = green.where(F.col("valid")).withWatermark("event_time", delay)
+    # Merge sessions inside each input partition before the shuffle, so a busy
+    # zone sends partial sessions rather than all of its messages to one task.
+    green.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     agg = valid.groupBy(F.session_window("event_time", gap), "PULocationID").agg(F.count(F.lit(1)).alias("num_trips"))
     return _with_window_columns(agg, "session_window")
 
