@@ -38,13 +38,27 @@ def dropped_rows(query) -> int:
     """Rows the watermark dropped over the query's recent progress."""
     total = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += op.get("numRowsDroppedByWatermark", 0)
+        operators = progress["stateOperators"] if isinstance(progress, dict) else progress.stateOperators
+        for op in operators:
+            total += op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark
     return total
 
 
-def run_late_corrections(spark: SparkSession, topic: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> DataFrame:
-    """Upsert late-tolerant window counts of yellow rides into ``sink``; returns the sink."""
-    agg = late_tolerant_counts(msg.decode_yellow(topic))
-    jobs.run_upsert(agg, sink, checkpoint, ["window_start", "PULocationID"], available_now)
+def start_late_corrections(
+    topic: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    size: str = "10 minutes",
+    delay_seconds: int = 5,
+    lateness_seconds: int = 3600,
+):
+    """Start upserting late-tolerant window counts of yellow rides into ``sink``; returns the query."""
+    agg = late_tolerant_counts(msg.decode_yellow(topic), size, delay_seconds, lateness_seconds)
+    return jobs.run_upsert(agg, sink, checkpoint, ["window_start", "PULocationID"], available_now)
+
+
+def run_late_corrections(spark: SparkSession, topic: DataFrame, sink: str, checkpoint: str, **options) -> DataFrame:
+    """Run the late-tolerant counts over what has arrived; returns the sink's rows."""
+    start_late_corrections(topic, sink, checkpoint, **options)
     return jobs.read_sink(spark, sink, LATE_COLUMNS, LATE_SCHEMA)

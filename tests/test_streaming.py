@@ -149,3 +149,28 @@ def test_running_counts(spark, small_root, topic_rows):
     events = ref.decode_green(topic_rows)
     row = jobs.running_trip_counts_stream(spark, small_root).collect()[0]
     assert (row.total_messages, row.long_trips) == (len(events), sum(1 for e in events if (e["trip_distance"] or 0) > 5.0))
+
+
+def test_late_rows_within_lateness_correct_and_later_ones_drop(spark, tmp_path):
+    from farebox.streaming import late
+
+    # Ride messages made up for the test: one zone, 10-second windows, 5 s delay + 10 s lateness.
+    base = dt.datetime(2024, 10, 1, 10, 0, 0)
+
+    def message(offset, second):
+        ms = int((base + dt.timedelta(seconds=second) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        value = f'{{"PULocationID":7,"DOLocationID":1,"trip_distance":1.0,"total_amount":5.0,"tpep_pickup_datetime":{ms}}}'
+        return ("yellow_rides", 0, offset, base, b"7", value.encode())
+
+    topic, sink, checkpoint = str(tmp_path / "topic"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    dropped = 0
+    for batch, second in enumerate([7, 20, 4, 40, 3]):
+        spark.createDataFrame([message(batch, second)], messages.ENVELOPE).write.parquet(f"{topic}/batch={batch}")
+        query = late.start_late_corrections(
+            messages.topic_stream(spark, topic), sink, checkpoint, size="10 seconds", delay_seconds=5, lateness_seconds=10
+        )
+        dropped += late.dropped_rows(query)
+    counts = {r.window_start.second: r.num_trips for r in jobs.read_sink(spark, sink, late.LATE_COLUMNS).collect()}
+    # 4 s arrives while the watermark is at 5 s: it corrects window [0, 10). 3 s arrives at 25 s: dropped.
+    assert counts == {0: 2, 20: 1, 40: 1}
+    assert dropped == 1
