@@ -100,7 +100,8 @@ def start_at(messages: DataFrame, position: str) -> DataFrame:
     """Start position over a file-backed topic: ``earliest``, or a broker time.
 
     A time keeps messages the broker appended at or after it (as a broker's
-    start-at-timestamp does).
+    start-at-timestamp does); give it with an offset (``...T00:00:00Z``) to
+    make it independent of the session zone.
     """
     if position == "earliest":
         return messages
