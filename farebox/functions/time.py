@@ -160,3 +160,13 @@ def parse_wall_clock(c: str | Column) -> Column:
 
 def format_wall_clock(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(_col(c), pattern)
+
+
+def date_parts(c: str | Column) -> list[Column]:
+    """Year, month and a ``yyyy-MM`` label of a wall-clock timestamp."""
+    col = _col(c)
+    return [
+        F.year(col).alias("year"),
+        F.month(col).alias("month"),
+        F.format_string("%04d-%02d", F.year(col), F.month(col)).alias("year_month"),
+    ]

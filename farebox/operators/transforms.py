@@ -121,3 +121,14 @@ def python_table_function(params: DataFrame, fn: Callable[..., pd.DataFrame], sc
                 yield fn(**record)
 
     return params.mapInPandas(run, schema)
+
+
+def sql_over_views(spark, frames: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Name DataFrames as temporary views and query them with Spark SQL (CTEs allowed).
+
+    ``args`` are bound as named parameters (``:name``) rather than pasted into
+    the text.
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args) if args else spark.sql(sql)

@@ -53,6 +53,21 @@ def write_csv(df: DataFrame, path: str, compression: str | None = "gzip", mode:
     writer.csv(path)
 
 
+def scan_json_records(spark: SparkSession, paths: list[str] | str, field: str | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Rows from JSON documents holding an array of records, top-level or under ``field``.
+
+    Each file is one JSON document (``multiLine``); with ``field`` the array is
+    taken from that key of the top-level object and exploded into rows.
+    """
+    reader = spark.read.option("multiLine", "true")
+    if field is None:
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.json(paths)
+    docs = reader.json(paths)
+    return docs.select(F.inline(F.col(field)))
+
+
 def scan_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str] | None = None) -> DataFrame:
     """Parquet files, folders or globs; ``columns`` prunes the scan."""
     df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))

@@ -7,7 +7,9 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from farebox.functions import time as time_fns
 from farebox.operators import transforms as t
+from farebox.sources import files
 
 
 def test_project_with_default(spark):
@@ -47,3 +49,41 @@ def test_python_table_function(spark):
 
     out = t.python_table_function(params, rows, "service string, i long")
     assert sorted(tuple(r) for r in out.collect()) == [("green", 0), ("yellow", 0), ("yellow", 1)]
+
+
+def test_scan_json_records(spark, tmp_path):
+    # A made-up product document with its records under a field.
+    (tmp_path / "doc.json").write_text('{"products": [{"id": 1, "brand": "A"}, {"id": 2}], "total": 2}')
+    rows = files.scan_json_records(spark, str(tmp_path / "doc.json"), field="products").collect()
+    assert sorted((r.id, r.brand) for r in rows) == [(1, "A"), (2, None)]
+    (tmp_path / "top.json").write_text('[{"id": 3}, {"id": 4}]')
+    assert sorted(r.id for r in files.scan_json_records(spark, str(tmp_path / "top.json")).collect()) == [3, 4]
+
+
+def test_sql_over_views_and_date_parts(spark):
+    trips = spark.createDataFrame([(dt.datetime(2024, 2, 3, 4, 5), 1.5), (dt.datetime(2024, 2, 9), 2.5)], "t timestamp_ntz, x double")
+    with_parts = trips.select("x", *time_fns.date_parts("t"))
+    out = t.sql_over_views(spark, {"trips": with_parts}, "SELECT year_month, sum(x) AS s FROM trips WHERE x > :lo GROUP BY year_month", {"lo": 1.0})
+    assert [tuple(r) for r in out.collect()] == [("2024-02", 4.0)]
+
+
+def test_assemble_context(spark):
+    from farebox.operators.retrieval import assemble_context
+
+    ranked = spark.createDataFrame([(1, 2, 10), (1, 1, 11), (2, 1, 10)], "question_id bigint, rank int, match_id bigint")
+    docs = spark.createDataFrame([(10, "ten"), (11, "eleven")], "doc_id bigint, text string")
+    got = {r.question_id: r.context for r in assemble_context(ranked, docs, sep=" | ").collect()}
+    assert got == {1: "eleven | ten", 2: "ten"}
+
+
+def test_scan_month_range_skips_missing_months(spark, tmp_path):
+    root = str(tmp_path)
+    jan = [(dt.datetime(2024, 1, 5), 1), (dt.datetime(2024, 1, 20), 2)]
+    feb = [(dt.datetime(2024, 2, 10), 3), (dt.datetime(2024, 2, 16), 4)]
+    for month, rows in (("2024-01", jan), ("2024-02", feb)):
+        spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, v int").write.parquet(f"{root}/yellow_tripdata_{month}.parquet")
+    got = files.scan_month_range(
+        spark, root, {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"},
+        ["2024-01", "2024-02", "2024-03"], "2024-01-10 00:00:00", "2024-02-15 00:00:00",
+    )
+    assert sorted((r.v, r.taxi_type) for r in got.collect()) == [(2, "yellow"), (3, "yellow")]
