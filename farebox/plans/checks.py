@@ -148,13 +148,13 @@ def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     Cleaned trips (as stored in the fact): trip_id unique and not NULL,
     service accepted. Zone dimension: id unique and not NULL. Fact: as
     ``fact_trips_tests``. Mart: key columns, total and count not NULL,
-    service accepted, and the key unique as a combination. The build itself
-    stops on a failing mart test.
+    service accepted, and the key unique as a combination. The report lists
+    failures instead of stopping; ``quality.enforce(report)`` fails the build.
     """
     from farebox.plans import warehouse_build
     from farebox.session import scratch_path
 
-    paths = warehouse_build.build_warehouse(spark, root, scratch_path(spark, "warehouse_tests"))
+    paths = warehouse_build.build_warehouse(spark, root, scratch_path(spark, "warehouse_tests"), enforce_tests=False)
     zones_dim = spark.read.parquet(paths["dim_zones"])
     fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
     mart = spark.read.parquet(paths["fct_monthly_zone_revenue"])

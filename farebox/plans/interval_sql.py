@@ -37,7 +37,8 @@ FROM r WHERE rn = 1
 DAILY_PAYMENT_REPORT_SQL = f"""
 WITH s AS ({INTERVAL_TRIP_STAGING_SQL})
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type,
-       COUNT(*) AS trip_count, SUM(fare_amount) AS total_fare, AVG(fare_amount) AS avg_fare
+       COUNT(*) AS trip_count, CAST(SUM(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_fare,
+       CAST(SUM(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) / COUNT(fare_amount) AS avg_fare
 FROM s GROUP BY 1, 2, 3
 """
 

@@ -20,7 +20,7 @@ LIMIT 1
 """
 
 TOP_PICKUP_ZONE_DAY_SQL = """
-SELECT z.zone, SUM(g.total_amount) AS total
+SELECT z.zone, CAST(SUM(CAST(g.total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total
 FROM green_trips g JOIN taxi_zones z ON g.PULocationID = z.locationid
 WHERE g.lpep_pickup_datetime >= TIMESTAMP '2024-11-18 00:00:00'
   AND g.lpep_pickup_datetime < TIMESTAMP '2024-11-19 00:00:00'
@@ -91,6 +91,11 @@ FROM taxi_zones z LEFT JOIN yellow_trips y ON y.PULocationID = z.locationid
 GROUP BY z.locationid, z.zone
 """
 
+def _xsum(c: str) -> str:
+    """Exact sum of a double column (decimal addition), as double."""
+    return f"CAST(SUM(CAST({c} AS DECIMAL(38,10))) AS DOUBLE)"
+
+
 _LOCATION_SUMS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge"]
 
 
@@ -106,9 +111,9 @@ MONTHLY_LOCATION_REVENUE_SQL = f"""
 WITH t AS ({_service_trips('green_trips', 'lpep_pickup_datetime', 'green')}
            UNION ALL {_service_trips('yellow_trips', 'tpep_pickup_datetime', 'yellow')})
 SELECT revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
-       {', '.join(f"SUM({c}) AS revenue_monthly_{'fare' if c == 'fare_amount' else c}" for c in _LOCATION_SUMS)},
-       AVG(passenger_count) AS avg_monthly_passenger_count,
-       AVG(trip_distance) AS avg_monthly_trip_distance
+       {', '.join(f"{_xsum(c)} AS revenue_monthly_{'fare' if c == 'fare_amount' else c}" for c in _LOCATION_SUMS)},
+       {_xsum('passenger_count')} / COUNT(passenger_count) AS avg_monthly_passenger_count,
+       {_xsum('trip_distance')} / COUNT(trip_distance) AS avg_monthly_trip_distance
 FROM t GROUP BY 1, 2, 3
 """
 
@@ -116,7 +121,7 @@ FROM t GROUP BY 1, 2, 3
 def _hourly(table: str, time_col: str, service: str) -> str:
     return (
         f"SELECT '{service}' AS service_type, date_trunc('hour', {time_col}) AS hour, PULocationID AS zone, "
-        f"SUM(total_amount) AS amount, COUNT(*) AS number_records FROM {table} "
+        f"{_xsum('total_amount')} AS amount, COUNT(*) AS number_records FROM {table} "
         f"WHERE {time_col} >= TIMESTAMP '2023-01-01 00:00:00' GROUP BY 1, 2, 3"
     )
 

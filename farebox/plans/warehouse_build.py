@@ -58,8 +58,12 @@ def mart_tests(mart: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Build dimension, fact and mart tables under ``target``; returns their paths."""
+def build_warehouse(spark: SparkSession, root: str, target: str, enforce_tests: bool = True) -> dict[str, str]:
+    """Build dimension, fact and mart tables under ``target``; returns their paths.
+
+    With ``enforce_tests`` a failing mart test stops the build
+    (``quality.ChecksFailed``); without it the tables are left for a report.
+    """
     paths = {name: f"{target}/{name}" for name in ("dim_zones", "fct_trips", "fct_monthly_zone_revenue")}
     zones_raw = spark.read.schema(ZONE_LOOKUP_SCHEMA).parquet(tables.table_path(root, "taxi_zones"))
     write_parquet(wh.dim_zones(zones_raw), paths["dim_zones"], mode="overwrite")
@@ -69,7 +73,8 @@ def build_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, st
     loads.refresh_fact(spark, green, yellow, tables.payment_types(spark, root), zones_raw, paths["fct_trips"])
     mart = wh.monthly_zone_revenue(loads.read_fact(spark, paths["fct_trips"]))
     write_parquet(mart, paths["fct_monthly_zone_revenue"], mode="overwrite")
-    q.enforce(mart_tests(spark.read.parquet(paths["fct_monthly_zone_revenue"])))
+    if enforce_tests:
+        q.enforce(mart_tests(spark.read.parquet(paths["fct_monthly_zone_revenue"])))
     return paths
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.casts import exact_sum
 from farebox.functions.time import to_wall_clock
 from farebox.operators import incremental as inc
 from farebox.session import scratch_path
@@ -102,7 +103,7 @@ def zone_window_revenue(yellow: DataFrame, size: str = "1 hour", watermark: str
     if watermark:
         valid = valid.withWatermark("event_time", watermark)
     agg = valid.groupBy(F.window("event_time", size), "PULocationID").agg(
-        F.count(F.lit(1)).alias("num_trips"), F.sum("total_amount").alias("total_revenue")
+        F.count(F.lit(1)).alias("num_trips"), exact_sum("total_amount").alias("total_revenue")
     )
     return _with_window_columns(agg)
 
@@ -120,7 +121,7 @@ def zone_window_counts(stream: DataFrame, size: str, slide: str | None = None, w
 def window_tips(green: DataFrame, size: str = "1 hour", delay: str = "5 seconds") -> DataFrame:
     """Total tips per tumbling window across zones, final once the watermark passes."""
     valid = green.where(F.col("valid")).withWatermark("event_time", delay)
-    agg = valid.groupBy(F.window("event_time", size)).agg(F.sum("tip_amount").alias("total_tip"))
+    agg = valid.groupBy(F.window("event_time", size)).agg(exact_sum("tip_amount").alias("total_tip"))
     return _with_window_columns(agg)
 
 

@@ -58,3 +58,15 @@ def test_warehouse_build_writes_and_tests(spark, small_root):
     assert_same_rows(spark.read.parquet(paths["dim_zones"]), small_root, sql.DIM_ZONES_SQL)
     fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
     assert_same_rows(fact, small_root, sql.FACT_TRIPS_SQL)
+
+
+def test_mart_build_stops_on_a_failing_test(spark, odd_root):
+    import tempfile
+
+    from farebox.operators.quality import ChecksFailed
+    from farebox.plans import checks, warehouse_build
+
+    with pytest.raises(ChecksFailed):
+        warehouse_build.build_warehouse(spark, odd_root, tempfile.mkdtemp(prefix="farebox-build-"))
+    report = {(r.model_name, r.check_name, r.column_name): r.status for r in checks.warehouse_tests(spark, odd_root).collect()}
+    assert report[("fct_monthly_zone_revenue", "not_null", "revenue_monthly_total_amount")] == "fail"
