@@ -15,6 +15,7 @@ from farebox.session import scratch_path
 BLOCK_BYTES = 2 << 20
 WORD_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
+THIRD_BASE = 0xD6E8FEB86659FD93
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -98,46 +99,76 @@ def arrow(**columns: np.ndarray) -> pa.RecordBatch:
 class KeyFilter:
     """A fixed-size bit filter of long keys: never misses a listed key, may pass others.
 
-    The bits are set by a Spark aggregation and sent to the executors. Their
-    size is ``bits / 8`` bytes whatever the number of keys; with more keys the
-    filter passes more, so callers follow it with an exact step.
+    Four bits of one 64-bit cell stand for a key. The cells are made by a Spark
+    aggregation and sent to the executors; they take ``cells * 8`` bytes
+    whatever the number of keys. With more keys the filter passes more, so
+    callers follow it with an exact step.
     """
 
-    def __init__(self, keys: DataFrame, column: str, bits: int = 1 << 26):
-        self.mask = bits - 1
-        mask = self.mask
+    def __init__(self, keys: DataFrame, column: str, cells: int = 1 << 20):
+        self.count = cells
 
         def slots(batches):
             for batch in batches:
-                slot = mix64(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64) & mask
-                yield arrow(cell=slot >> 6, bit=(slot & 63).astype(np.int32))
+                cell, bits = self._place(batch.column(0).to_numpy(zero_copy_only=False))
+                yield arrow(cell=cell, bits=bits)
 
-        cells = (
-            keys.select(F.col(column).cast("long"))
-            .where(F.col(column).isNotNull())
-            .mapInArrow(slots, "cell long, bit int")
+        rows = (
+            keys.select(F.col(column).cast("long").alias("key"))
+            .where("key is not null")
+            .mapInArrow(slots, "cell long, bits long")
             .groupBy("cell")
-            .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("word"))
+            .agg(F.expr("bit_or(bits)").alias("bits"))
             .toArrow()
         )
-        words = np.zeros(bits // 64, np.int64)
-        words[cells["cell"].to_numpy()] = cells["word"].to_numpy()
-        self.words = keys.sparkSession.sparkContext.broadcast(words)
+        table = np.zeros(cells, np.int64)
+        table[rows["cell"].to_numpy()] = rows["bits"].to_numpy()
+        self.table = keys.sparkSession.sparkContext.broadcast(table)
+
+    def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = mix64(keys.view(np.uint64))
+        bits = np.zeros(len(mixed), np.uint64)
+        for shift in (40, 46, 52, 58):
+            bits |= np.uint64(1) << ((mixed >> np.uint64(shift)) & np.uint64(63))
+        return (mixed & np.uint64(self.count - 1)).view(np.int64), bits.view(np.int64)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        slot = mix64(keys.view(np.uint64)).view(np.int64) & self.mask
-        return (self.words.value[slot >> 6] >> (slot & 63)) & 1 == 1
+        cell, bits = self._place(keys)
+        return self.table.value[cell] & bits == bits
 
     def test(self, column: str) -> Column:
-        """The filter as a Boolean column over a long column; null passes nothing."""
+        """The filter as a Boolean column over a long column without nulls."""
 
         @F.pandas_udf("boolean")
         def passes(keys):
             import pandas as pd
 
-            return pd.Series(self.passes(keys.fillna(0).to_numpy(np.int64)))
+            return pd.Series(self.passes(keys.to_numpy(np.int64)))
+
+        return passes(F.col(column).cast("long"))
+
+
+class IdSet:
+    """An exact set of ids among ``universe``, held in two key filters of fixed size.
+
+    The second lists the ids that the first passes by mistake. An id outside
+    the set is never in it; an id of the set is, unless the second filter
+    passes it, so use this only where treating a member as absent is harmless.
+    """
+
+    def __init__(self, members: DataFrame, universe: DataFrame, column: str):
+        self.listed = KeyFilter(members, column)
+        passed = universe.select(column).where(self.listed.test(column))
+        self.mistaken = KeyFilter(passed.join(members.select(column), column, "left_anti"), column)
+
+    def has(self, ids: np.ndarray) -> np.ndarray:
+        return self.listed.passes(ids) & ~self.mistaken.passes(ids)
+
 
-        return F.col(column).isNotNull() & passes(F.coalesce(F.col(column), F.lit(0)))
+def later_copies(digests: DataFrame) -> DataFrame:
+    """The rows of ``digests(doc_id, h1, h2, ...)`` whose digest a smaller ``doc_id`` has too."""
+    first = digests.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return digests.join(first.where("first_id < last_id"), ["h1", "h2"]).where("doc_id > first_id").drop("first_id", "last_id")
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

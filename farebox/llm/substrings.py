@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import SECOND_BASE, KeyFilter, arrow, byte_values, mix64, span_hashes, split_words, stage, text_blocks
+from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, span_hashes, split_words, stage, text_blocks
 
 WINDOW_WORDS = 50
 # A difference cover: every distance modulo 31 is a difference of two of these.
@@ -39,30 +39,42 @@ class _Words:
         return at, span_hashes(self.hashes, at, at + width)
 
 
-def _anchor_rows(window: int) -> Callable:
+def _digest_rows(batches) -> Iterator[pa.RecordBatch]:
+    for ids, texts in text_blocks(batches):
+        words = _Words(texts)
+        ends = np.cumsum(words.counts)
+        first, second = (span_hashes(words.hashes, ends - words.counts, ends, base) for base in (SECOND_BASE, THIRD_BASE))
+        yield arrow(doc_id=ids, h1=first, h2=second, n_words=words.counts)
+
+
+def _without(skipped: IdSet, ids: np.ndarray, texts: list[bytes]) -> list[bytes]:
+    return [b"" if skip else text for skip, text in zip(skipped.has(ids).tolist(), texts)]
+
+
+def _anchor_rows(window: int, copies: IdSet) -> Callable:
     def run(batches) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
-            words = _Words(texts)
+            words = _Words(_without(copies, ids, texts))
             at, keys = words.anchors(window)
             yield arrow(anchor=keys, doc_id=ids[words.text[at]])
 
     return run
 
 
-def _window_rows(window: int, shared: KeyFilter) -> Callable:
+def _window_rows(window: int, copies: IdSet, shared: KeyFilter) -> Callable:
     """Extend each anchor that several documents have to all windows around it."""
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
-            words = _Words(texts)
+            words = _Words(_without(copies, ids, texts))
             at, keys = words.anchors(window)
             at = at[shared.passes(keys)]
             marks = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(marks, np.maximum(at - (PERIOD - 1), at - words.place[at]), 1)
             np.add.at(marks, at + 1, -1)
             starts = np.flatnonzero((np.cumsum(marks)[:-1] > 0) & (words.left >= window))
-            first, second = (span_hashes(words.hashes, starts, starts + window, base) for base in (SECOND_BASE, 0xD6E8FEB86659FD93))
-            yield arrow(h1=first, h2=mix64(second), doc_id=ids[words.text[starts]], start=words.place[starts].astype(np.int32))
+            first, second = (span_hashes(words.hashes, starts, starts + window, base) for base in (SECOND_BASE, THIRD_BASE))
+            yield arrow(h1=first, h2=second, doc_id=ids[words.text[starts]], start=words.place[starts].astype(np.int32))
 
     return run
 
@@ -70,20 +82,28 @@ def _window_rows(window: int, shared: KeyFilter) -> Callable:
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, starts): the places of each document's windows that a smaller ``doc_id`` also has.
 
-    Two passes over the texts. The first finds anchors that occur in several
-    documents; the second extends them to windows of ``window`` words, compared
-    by 128-bit hashes. Both sides are reduced to a minimum per key before they
-    meet, so a passage that many documents share costs one row for each.
+    Documents with the word sequence of an earlier one are settled first: all
+    their windows repeat. Over the others go two passes. One finds anchors that
+    occur in several documents; the next extends them to windows of ``window``
+    words, compared by 128-bit hashes. Keys are reduced to their smallest
+    document before they meet the windows, so a passage that many documents
+    share costs one row for each. ``starts`` need not list every repeated
+    window, but covers the same words.
     """
     if window < PERIOD + 1:
         raise ValueError(f"window must be over {PERIOD} words")
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    anchors = rows.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
+    digests = stage(rows.mapInArrow(_digest_rows, "doc_id long, h1 long, h2 long, n_words long").where(F.col("n_words") >= window), "word-digests")
+    copied = stage(later_copies(digests), "word-copies")
+    copies = IdSet(copied, digests, "doc_id")
+    anchors = rows.mapInArrow(_anchor_rows(window, copies), "anchor long, doc_id long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    windows = rows.mapInArrow(_window_rows(window, KeyFilter(shared, "anchor")), "h1 long, h2 long, doc_id long, start int")
+    windows = rows.mapInArrow(_window_rows(window, copies, KeyFilter(shared, "anchor")), "h1 long, h2 long, doc_id long, start int")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeats = windows.join(first.where("first_id < last_id"), ["h1", "h2"]).where("doc_id > first_id")
-    return repeats.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    last = (F.col("n_words") - window).cast("int")
+    whole = copied.select("doc_id", F.explode(F.array_append(F.sequence(F.lit(0), last, F.lit(window)), last)).alias("start"))
+    return repeats.select("doc_id", "start").union(whole).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
 def kept_words(text: bytes, starts: np.ndarray, window: int = WINDOW_WORDS) -> tuple[int, list[bytes]]:

@@ -5,10 +5,13 @@ Each function takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import simhash, substrings
+from farebox.llm import pieces, simhash, substrings, url_rules, warc
 from farebox.llm.common import corpus_table
+from farebox.session import scratch_path
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +22,32 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def substring_removals(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document loses to passages of earlier documents."""
     return substrings.substring_report(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of every document's piece ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.piece_report(corpus_table(spark, folder, "documents").select("doc_id", "text"), model)
+
+
+# Host, path and verdict of the crawl's site rules.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(corpus_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list the records read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_pages(corpus_table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
