@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from farebox.session import scratch_path
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+BATCH_ROWS = 512
 WORD_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 THIRD_BASE = 0xD6E8FEB86659FD93
@@ -30,12 +31,18 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that few texts at a time become Python objects."""
+    for batch in batches:
+        yield from (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Regroup (id, text) batches into blocks of about ``most`` bytes; a null text is empty."""
     ids: list[int] = []
     texts: list[bytes] = []
     held = 0
-    for batch in batches:
+    for batch in small_batches(batches):
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
             text = text or b""
             if texts and held + len(text) >= most:

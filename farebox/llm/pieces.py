@@ -12,9 +12,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.common import small_batches
+
 SPACE = "▁"
-CACHED_PARTS = 400_000
-ROWS_AT_ONCE = 256
+CACHED_PARTS = 1_000_000
 
 
 class PieceCodec:
@@ -109,10 +110,6 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _texts(batch: pa.RecordBatch, column: int) -> list[str]:
-    return [text or "" for text in batch.column(column).to_pylist()]
-
-
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, decoded) of every document.
 
@@ -126,13 +123,10 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        for batch in batches:
-            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
-                codec = _codec(model.value)
-                ids = codec.encode(_texts(part, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.string())], names=["doc_id", "ids", "decoded"]
-                )
+        codec = _codec(model.value)
+        for batch in small_batches(batches):
+            ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.string())], names=["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
 

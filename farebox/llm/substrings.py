@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, span_hashes, split_words, stage, text_blocks
+from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, small_batches, span_hashes, split_words, stage, text_blocks
 
 WINDOW_WORDS = 50
 # A difference cover: every distance modulo 31 is a difference of two of these.
@@ -136,12 +136,12 @@ def substring_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for key, text, starts in zip(*(c.to_pylist() for c in (batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)))):
                 total, kept = kept_words(text or b"", np.array(starts or [], np.int64), window)
                 out.append((key, total, total - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)] if out else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     hit, rest = _with_starts(docs.where("doc_id is not null"), window)
     rows = hit.select("doc_id", "text", "starts").union(rest.select("doc_id", "text", F.lit(None).cast("array<int>")))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import pieces, simhash, substrings, url_rules, warc
+from farebox.llm import licences, pieces, simhash, substrings, suffixes, url_rules, vectors, warc
 from farebox.llm.common import corpus_table
 from farebox.session import scratch_path
 
@@ -51,3 +51,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     warc.write_pages(corpus_table(spark, folder, "pages"), path)
     return warc.page_records(warc.read_archives(spark, path))
+
+
+def suffix_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each document loses to strings that occur more than once."""
+    return suffixes.suffix_report(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-copy group of every embedding."""
+    return vectors.near_vectors(corpus_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in every document."""
+    return licences.scan_licences(corpus_table(spark, folder, "documents").select("doc_id", "text"))
