@@ -98,6 +98,14 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return buffer, starts, ends, np.searchsorted(starts, offsets)
 
 
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain_words(text: bytes) -> bytes:
+    """The text with A-Z lower-cased and ASCII punctuation as spaces."""
+    return text.translate(_PLAIN)
+
+
 def arrow(**columns: np.ndarray) -> pa.RecordBatch:
     """A record batch of the named numpy columns; unsigned 64-bit hashes become signed longs."""
     return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})

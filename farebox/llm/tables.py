@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import licences, pieces, simhash, substrings, suffixes, url_rules, vectors, warc
+from farebox.llm import decontaminate, licences, pieces, simhash, substrings, suffixes, toxicity, url_rules, vectors, warc
 from farebox.llm.common import corpus_table
 from farebox.session import scratch_path
 
@@ -66,3 +66,14 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in every document."""
     return licences.scan_licences(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontaminate.benchmark_leaks(corpus_table(spark, folder, "documents").select("doc_id", "text"), corpus_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity probabilities of every document, by a chain trained on the labelled ones."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_documents(docs, toxicity.train_chain(docs, corpus_table(spark, folder, "labels")))
