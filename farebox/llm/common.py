@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.session import scratch_path
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BATCH_ROWS = 512
 WORD_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F

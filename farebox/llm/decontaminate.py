@@ -17,7 +17,8 @@ OVERLAP = 0.8
 SHINGLE = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
-ITEMS_AT_ONCE = 5_000
+ITEMS_AT_ONCE = 2_000
+PASSAGES_AT_ONCE = 2_000
 
 
 def _hashed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +71,10 @@ class ItemIndex:
         self.blocks = np.zeros((len(self.terms) + 1, len(ids) // BLOCK_ITEMS + 1), np.float32)  # the last row is for other words
         np.maximum.at(self.blocks, (rows, items_ // BLOCK_ITEMS), weights)
         self.most = self.blocks.max(axis=1)
+        self.lengths = np.diff(self.bounds)
+        common = self.lengths > len(ids) / 8
+        self.rare = ~common
+        self.common_weight = np.bincount(items_, weights * common[rows], minlength=len(ids)) if entries else np.zeros(len(ids))
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """Every item that the distinct terms score at least ``threshold``, by block-max WAND.
@@ -112,13 +117,30 @@ class ItemIndex:
             lists = [e for e in lists if e[1] < e[2]]
         return found
 
+    def _within_reach(self, passage: np.ndarray, term: np.ndarray, threshold: float) -> np.ndarray:
+        """The passages that some item could score ``threshold`` for.
+
+        Adds up the rarer words' weights for all passages and items at once,
+        and grants each item all of its common words.
+        """
+        reached = []
+        for low in range(int(passage[0]), int(passage[-1]) + 1, PASSAGES_AT_ONCE):
+            own = slice(*np.searchsorted(passage, (low, low + PASSAGES_AT_ONCE)))
+            here = self.rare[term[own]]
+            row, terms = passage[own][here] - low, term[own][here]
+            lengths = self.lengths[terms]
+            entry = np.arange(lengths.sum()) + np.repeat(self.bounds[terms] - np.cumsum(lengths) + lengths, lengths)
+            cells = np.repeat(row, lengths) * len(self.ids) + self.items[entry]
+            sums = np.bincount(cells, self.weights[entry], PASSAGES_AT_ONCE * len(self.ids)).reshape(PASSAGES_AT_ONCE, -1)
+            reached.append(np.flatnonzero((sums + self.common_weight >= threshold - 1e-6).any(axis=1)) + low)
+        return np.concatenate(reached)
+
     def leaks(self, words: np.ndarray, first: np.ndarray, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of the items that passages of the texts contain.
 
         A passage is twice as long as the longest item and starts every such
-        length, so each item lies whole in one. Block maxima are first summed
-        for all passages at once; only those that could reach the threshold are
-        searched.
+        length, so each item lies whole in one. Passages that no item's weights
+        could lift over the threshold are left out before the search.
         """
         step = max(1, self.longest)
         terms = np.minimum(np.searchsorted(self.terms, words), max(0, len(self.terms) - 1))
@@ -132,12 +154,10 @@ class ItemIndex:
             return
         passage, term = np.divmod(pairs, len(self.terms))
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        possible = np.add.reduceat(self.most[term], starts) >= threshold - 1e-4
+        possible = np.isin(passage[starts], self._within_reach(passage, term, threshold))
         ends = np.r_[starts[1:], len(term)]
         for start, end in zip(starts[possible].tolist(), ends[possible].tolist()):
             own_terms = term[start:end]
-            if self.blocks[own_terms].sum(axis=0).max() < threshold - 1e-4:
-                continue
             number = int(np.searchsorted(base, passage[start], "right")) - 1
             place = first[number] + (passage[start] - base[number] - 1) * step
             passage_words = words[max(place, first[number]) : min(place + 2 * step, first[number + 1])]
