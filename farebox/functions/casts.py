@@ -59,6 +59,7 @@ def round_money(c: str | Column, scale: int = 2) -> Column:
 
 # Scale used to add floating-point measures exactly.
 EXACT_SUM = "decimal(38,10)"
+LARGEST_EXACT = 1e15
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -66,9 +67,12 @@ def exact_sum(c: str | Column) -> Column:
 
     Floating-point addition depends on the order rows arrive in; the decimal
     sum does not, so the result is the same under any partitioning. NULL when
-    every value is NULL.
+    every value is NULL. A group with NaN, or with a value too large for the
+    decimal, gets the plain floating-point sum.
     """
-    return F.sum(_col(c).cast(EXACT_SUM)).cast("double")
+    value = _col(c).cast("double")
+    odd = F.isnan(value) | (F.abs(value) >= LARGEST_EXACT)
+    return F.when(F.bool_or(odd), F.sum(value)).otherwise(F.sum(F.when(~odd, _col(c)).cast(EXACT_SUM)).cast("double"))
 
 
 def exact_avg(c: str | Column) -> Column:

@@ -35,7 +35,12 @@ def decode_json(text: str | Column, schema: StructType) -> Column:
     return F.from_json(
         col,
         with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": CORRUPT,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
 
 

@@ -10,12 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 
 def _field_text(c: Column, dtype: DataType | None = None) -> Column:
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+    if isinstance(dtype, TimestampNTZType):
+        # Written without the session zone, in which clock changes would merge hours.
+        plain = c.cast("string")
+        text = F.concat(F.substring(plain, 1, 19), F.lit("."), F.rpad(F.substring(plain, 21, 6), 6, "0"))
+    elif isinstance(dtype, TimestampType):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    elif isinstance(dtype, (DoubleType, FloatType)):
+        text = (c + F.lit(0.0).cast(dtype)).cast("string")  # -0.0 becomes 0.0
     else:
         text = c.cast("string")
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -107,6 +107,12 @@ def _distinct_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def _in_partitions(col: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions; None stands for the NULL partition."""
+    known = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(col).isNull() if None in values else known
+
+
 def rewrite_partitions(
     spark: SparkSession,
     path: str,
@@ -211,7 +217,7 @@ def merge_upsert(
     if not partition_follows_key:
         moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col).distinct()
         touched += [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
-    in_touched = target.where(F.col(partition_col).isin(touched)) if touched else target.limit(0)
+    in_touched = target.where(_in_partitions(partition_col, touched))
     kept = _null_safe(in_touched, batch_keys, keys, "left_anti")
     new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="upsert")
@@ -245,7 +251,7 @@ def delete_insert(spark: SparkSession, source: DataFrame, path: str, key: str, p
         batch_keys = staged.select(key).distinct()
         moved = target.join(batch_keys, [key], "left_semi").select(partition_col).distinct()
         touched = list(batch_parts) + [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
-        kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, [key], "left_anti")
+        kept = target.where(_in_partitions(partition_col, touched)).join(batch_keys, [key], "left_anti")
         new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="delete_insert")
     remove_own_scratch(spark, stage_path)
@@ -276,18 +282,21 @@ def replace_time_interval(
     staged, stage_path, batch_parts = stage_batch(spark, source, partition_col, "replace_interval_batch")
     old_parts = _distinct_values(target.where(in_interval).select(partition_col).distinct(), partition_col)
     touched = list(batch_parts) + [v for v in old_parts if v not in set(batch_parts)]
-    kept = target.where(F.col(partition_col).isin(touched) & ~in_interval) if touched else target.limit(0)
+    kept = target.where(_in_partitions(partition_col, touched) & ~F.coalesce(in_interval, F.lit(False)))
     new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="replace_interval")
     remove_own_scratch(spark, stage_path)
 
 
 def high_water_mark(spark: SparkSession, path: str, time_col: str):
-    """The largest ``time_col`` in the table, or None for an absent or empty table."""
+    """The largest ``time_col`` in the table as text, or None for an absent or empty table.
+
+    Text keeps the wall-clock time whatever the zone of the host.
+    """
     target = read_table(spark, path)
     if target is None:
         return None
-    return target.agg(F.max(time_col)).first()[0]
+    return target.agg(F.max(time_col).cast("string")).first()[0]
 
 
 def load_after_high_water(

@@ -66,8 +66,8 @@ def zone_relationship_check(spark: SparkSession, root: str) -> DataFrame:
     One scan per trip table: both id columns probe a broadcast set of zone ids
     and the misses are counted in one aggregate.
     """
-    # Repeated ids in the lookup cannot turn a miss into a hit, so no distinct is needed.
-    ids = bounded_broadcast(tables.zones(spark, root).select(F.col("locationid").alias("__zone_id")))
+    # A repeated id would count a trip more than once.
+    ids = bounded_broadcast(tables.zones(spark, root).select(F.col("locationid").alias("__zone_id")).distinct())
     parts = []
     for table, pu, do in ZONE_ID_COLUMNS:
         t = tables.read_table(spark, root, table, [pu, do])

@@ -81,12 +81,14 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
+    root = fs.makeQualified(path).toUri().getPath()
     it = fs.listFiles(path, True)
     out = []
     while it.hasNext():
         p = it.next().getPath()
-        name = p.getName()
-        if name.startswith(("_", ".")) or not name.endswith(suffix):
+        # Files under hidden folders are leftovers of unfinished writes.
+        below = p.toUri().getPath()[len(root) :].strip("/").split("/")
+        if any(part.startswith(("_", ".")) for part in below) or not p.getName().endswith(suffix):
             continue
         out.append(p.toString())
     return sorted(out)

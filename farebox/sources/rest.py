@@ -48,16 +48,17 @@ def _page_array(body: str = "body"):
 def pages_until_empty(pages: DataFrame) -> DataFrame:
     """Per feed, the pages numbered below its first empty page (all pages if none).
 
-    A body that is not a JSON array fails the load.
+    A kept page whose body is not a JSON array fails the load; later pages are
+    never looked at.
     """
     parsed = pages.withColumn("__records", _page_array())
-    bad = parsed.where(F.col("__records").isNull()).select("feed", "page_number").limit(1).collect()
-    if bad:
-        raise PageReadError(f"page {bad[0]['page_number']} of feed {bad[0]['feed']} is not a JSON array")
     first_empty = parsed.where(F.size("__records") == 0).groupBy("feed").agg(F.min("page_number").alias("__stop"))
     kept = parsed.join(first_empty, "feed", "left").where(
         F.col("__stop").isNull() | (F.col("page_number") < F.col("__stop"))
     )
+    bad = kept.where(F.col("__records").isNull()).select("feed", "page_number").limit(1).collect()
+    if bad:
+        raise PageReadError(f"page {bad[0]['page_number']} of feed {bad[0]['feed']} is not a JSON array")
     return kept.drop("__stop")
 
 
@@ -155,13 +156,13 @@ def fetch_requests(
     transport_factory: Callable[[], Transport] = lambda: http_transport,
     token: str | None = None,
     follow_links: bool = True,
-    max_pages: int = 100_000,
 ) -> DataFrame:
     """Fetch JSON for each (request_key, url) row on the executors.
 
     Each request's ``Link: <...>; rel="next"`` chain is followed within one
     task; requests are spread over tasks by Spark. A non-2xx status fails the
-    task (and so the job) instead of being skipped.
+    task (and so the job) instead of being skipped, and so does a chain of links
+    that comes back to a page it has read.
     """
     headers = {"Accept": "application/json"}
     if token:
@@ -172,8 +173,11 @@ def fetch_requests(
         for batch in batches:
             out = []
             for key, url in zip(batch["request_key"], batch["url"]):
-                page = 1
-                while url and page <= max_pages:
+                page, seen = 1, set()
+                while url:
+                    if url in seen:
+                        raise PageReadError(f"{url} links back to itself")
+                    seen.add(url)
                     status, resp_headers, body = transport(url, headers)
                     if not 200 <= status < 300:
                         raise PageReadError(f"{url} returned {status}")
