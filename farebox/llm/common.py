@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from farebox.session import scratch_path
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 BATCH_ROWS = 512
+KEPT_POWERS = 1 << 19
 WORD_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 THIRD_BASE = 0xD6E8FEB86659FD93
@@ -63,8 +64,17 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and of its inverse. Tables for very long texts are not kept."""
+    return _kept_powers(base) if size <= KEPT_POWERS else _count_powers(base, size)
+
+
+@lru_cache(maxsize=4)
+def _kept_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _count_powers(base, KEPT_POWERS)
+
+
+def _count_powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, base, np.uint64)
     down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -73,7 +83,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = WORD_BASE) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span, equal for equal contents wherever they lie."""
-    up, down = _powers(base, 1 << max(10, (len(values) - 1).bit_length()))
+    up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix64((sums[ends] - sums[starts]) * down[starts])

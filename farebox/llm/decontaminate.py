@@ -125,13 +125,14 @@ class ItemIndex:
         """
         reached = []
         for low in range(int(passage[0]), int(passage[-1]) + 1, PASSAGES_AT_ONCE):
-            own = slice(*np.searchsorted(passage, (low, low + PASSAGES_AT_ONCE)))
+            size = min(PASSAGES_AT_ONCE, int(passage[-1]) + 1 - low)
+            own = slice(*np.searchsorted(passage, (low, low + size)))
             here = self.rare[term[own]]
             row, terms = passage[own][here] - low, term[own][here]
             lengths = self.lengths[terms]
             entry = np.arange(lengths.sum()) + np.repeat(self.bounds[terms] - np.cumsum(lengths) + lengths, lengths)
             cells = np.repeat(row, lengths) * len(self.ids) + self.items[entry]
-            sums = np.bincount(cells, self.weights[entry], PASSAGES_AT_ONCE * len(self.ids)).reshape(PASSAGES_AT_ONCE, -1)
+            sums = np.bincount(cells, self.weights[entry], size * len(self.ids)).reshape(size, -1)
             reached.append(np.flatnonzero((sums + self.common_weight >= threshold - 1e-6).any(axis=1)) + low)
         return np.concatenate(reached)
 

@@ -34,9 +34,22 @@ def _pieces(batches, length: int, copies: IdSet | None = None) -> Iterator[tuple
     for ids, texts in text_blocks(batches):
         if copies is not None:
             texts = [b"" if skip else text for skip, text in zip(copies.has(ids).tolist(), texts)]
-        cut = [(i, at, text[at : at + BLOCK_BYTES + length - 1]) for i, text in zip(ids.tolist(), texts) for at in range(0, max(1, len(text) - length + 1), BLOCK_BYTES)]
-        keys, offsets, parts = zip(*cut)
-        yield np.array(keys, np.int64), np.array(offsets, np.int64), list(parts)
+        held: list[tuple[int, int, bytes]] = []
+        size = 0
+        for i, text in zip(ids.tolist(), texts):
+            for at in range(0, max(1, len(text) - length + 1), BLOCK_BYTES):
+                part = text[at : at + BLOCK_BYTES + length - 1]
+                if held and size + len(part) > 2 * BLOCK_BYTES:
+                    yield _columns(held)
+                    held, size = [], 0
+                held.append((i, at, part))
+                size += len(part)
+        yield _columns(held)
+
+
+def _columns(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    keys, offsets, parts = zip(*pieces)
+    return np.array(keys, np.int64), np.array(offsets, np.int64), list(parts)
 
 
 class _Anchored:
@@ -74,10 +87,8 @@ class _Anchored:
 
 def _digests(batches):
     for ids, texts in text_blocks(batches):
-        values = byte_values()[np.frombuffer(b"".join(texts), np.uint8)]
-        ends = np.cumsum([len(t) for t in texts])
-        starts = np.r_[0, ends[:-1]]
-        yield arrow(doc_id=ids, h1=span_hashes(values, starts, ends, SECOND_BASE), h2=span_hashes(values, starts, ends, THIRD_BASE), size=ends - starts)
+        halves = np.frombuffer(b"".join(hashlib.blake2b(t, digest_size=16).digest() for t in texts), np.int64).reshape(-1, 2)
+        yield arrow(doc_id=ids, h1=halves[:, 0], h2=halves[:, 1], size=np.array([len(t) for t in texts]))
 
 
 def _lcp(a: bytes, b: bytes) -> int:
@@ -329,18 +340,28 @@ def suffix_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the removed runs. Null texts are empty. Other columns are ignored.
     """
 
-    def run(batches):
-        for batch in small_batches(batches):
-            out = []
-            for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
-                text = text or b""
-                kept, removed, runs = cut_spans(text, spans or [])
-                out.append((key, len(text), removed, runs, hashlib.sha256(kept).hexdigest()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     found = stage(repeated_spans(docs, length), "repeated-spans")
-    may_change = KeyFilter(found, "doc_id").test("doc_id")
-    hit = docs.where(may_change).join(found, "doc_id", "left").select("doc_id", "text", "spans")
-    rest = docs.where(~may_change).select("doc_id", "text", F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
-    return hit.union(rest).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    listed = KeyFilter(found, "doc_id")
+
+    def row(key: int, text: bytes | None, spans: list[dict]) -> tuple:
+        kept, removed, runs = cut_spans(text or b"", spans)
+        return key, len(text or b""), removed, runs, hashlib.sha256(kept).hexdigest()
+
+    def changed(batches):
+        for batch in small_batches(batches):
+            yield _report(row(key, text, spans or []) for key, text, spans in zip(*(c.to_pylist() for c in (batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)))))
+
+    def unchanged(batches):
+        for batch in small_batches(batches):
+            batch = batch.filter(pa.array(~listed.passes(batch.column(0).to_numpy())))
+            yield _report(row(key, text, []) for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()))
+
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    hit = docs.where(listed.test("doc_id")).join(found, "doc_id", "left").select("doc_id", "text", "spans")
+    return hit.mapInArrow(changed, schema).union(docs.mapInArrow(unchanged, schema))
+
+
+def _report(rows: Iterator[tuple]) -> pa.RecordBatch:
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    return pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([(n, pa.int64()) for n in names[:4]] + [(names[4], pa.string())]))
