@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class PieceCodec:
         size = library.get_piece_size()
         special = [library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i) for i in range(size)]
         self.ids = {library.id_to_piece(i): i for i in range(size) if not special[i]}
-        self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
+        self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         longer = [piece for piece in self.ids if len(piece) > 1]
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in longer):
@@ -49,25 +50,27 @@ class PieceCodec:
     def merge(self, part: str) -> list[int]:
         """Piece ids of one part, by merging the best-scored adjacent pair again and again."""
         symbols = list(part)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        scores = self.scores
-        agenda = [(-scores[pair], i, pair) for i in range(len(symbols) - 1) if (pair := symbols[i] + symbols[i + 1]) in scores]
+        size = len(symbols)
+        after = list(range(1, size + 1))
+        before = list(range(-1, size - 1))
+        costs = self.costs
+        agenda = [(costs[pair], i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in costs]
         heapq.heapify(agenda)
         while agenda:
             _, left, joined = heapq.heappop(agenda)
             right = after[left]
-            if not symbols[left] or right >= len(symbols) or len(symbols[left]) + len(symbols[right]) != len(joined) or symbols[left] + symbols[right] != joined:
+            if right == size or symbols[left] + symbols[right] != joined:
                 continue  # one of the two has merged since
             symbols[left], symbols[right] = joined, ""
             after[left] = follower = after[right]
-            if follower < len(symbols):
+            after[right] = size  # a merged symbol has no neighbour
+            if follower < size:
                 before[follower] = left
-                if (pair := joined + symbols[follower]) in scores:
-                    heapq.heappush(agenda, (-scores[pair], left, pair))
+                if (pair := joined + symbols[follower]) in costs:
+                    heapq.heappush(agenda, (costs[pair], left, pair))
             leader = before[left]
-            if leader >= 0 and (pair := symbols[leader] + joined) in scores:
-                heapq.heappush(agenda, (-scores[pair], leader, pair))
+            if leader >= 0 and (pair := symbols[leader] + joined) in costs:
+                heapq.heappush(agenda, (costs[pair], leader, pair))
         out = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
