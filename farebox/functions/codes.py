@@ -37,5 +37,37 @@ def base_code(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     rest = F.substring(col, 2, 1 << 30)
     n = F.when(rest.rlike("^[0-9]{1,18}$"), rest.try_cast("bigint"))
-    prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
-    return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
+    n_mod_21 = F.when(n.isNotNull(), n % 21).otherwise(_mod_of_digits(rest, 21))
+    digits = F.when(n.isNotNull(), F.format_string("%03x", n)).otherwise(_hex_of_digits(rest))
+    prefix = F.when(n_mod_21 % 7 == 0, F.lit("s/")).when(n_mod_21 % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
+    return F.when(rest.rlike("^[0-9]+$"), F.concat(prefix, digits))
+
+
+def _digits(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit("([0-9])"), 1), lambda d: d.cast("bigint"))
+
+
+def _mod_of_digits(text: Column, divisor: int) -> Column:
+    """Remainder of a decimal number of any length."""
+    return F.aggregate(_digits(text), F.lit(0).cast("bigint"), lambda rest, d: (rest * 10 + d) % divisor)
+
+
+def _hex_of_digits(text: Column) -> Column:
+    """Lower-case hex, at least three digits, of a decimal number of any length.
+
+    The number is built digit by digit in parts of 32 bits, lowest first.
+    """
+    part = 1 << 32
+
+    def times_ten_plus(parts: Column, digit: Column) -> Column:
+        start = F.struct(F.array().cast("array<bigint>").alias("done"), digit.alias("carry"))
+        step = lambda state, value: F.struct(
+            F.array_append(state["done"], (value * 10 + state["carry"]) % part).alias("done"),
+            F.floor((value * 10 + state["carry"]) / part).cast("bigint").alias("carry"),
+        )
+        return F.aggregate(parts, start, step, lambda state: F.when(state["carry"] > 0, F.array_append(state["done"], state["carry"])).otherwise(state["done"]))
+
+    parts = F.aggregate(_digits(text), F.array().cast("array<bigint>"), times_ten_plus)
+    joined = F.array_join(F.transform(F.reverse(parts), lambda value: F.lpad(F.hex(value), 8, "0")), "")
+    plain = F.lower(F.regexp_replace(joined, "^0+", ""))
+    return F.when(F.length(plain) < 3, F.lpad(plain, 3, "0")).otherwise(plain)

@@ -40,12 +40,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if it does not exist yet."""
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The table at ``path``, or None if it does not exist yet; ``merge_schema`` reads the columns of all its files."""
     if not table_exists(spark, path):
         return None
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -200,14 +200,15 @@ def merge_upsert(
     Touched partitions are those the batch writes to plus those holding a
     batch key today (a key that moves to another day leaves its old day); only
     they are rewritten, and any left empty are removed. Rerunning the same
-    batch changes nothing.
+    batch changes nothing. Columns that only the batch has are added to the
+    table: rows written before read NULL there (read it with ``mergeSchema``).
 
     ``partition_follows_key`` states that the partition value is a function
     of the key (a window's day, a trip's pickup day), so no key can sit in
     another partition: only the batch's partitions are read and rewritten,
     without scanning the rest of the table for moved keys.
     """
-    target = read_table(spark, path)
+    target = read_table(spark, path, merge_schema=True)
     if target is None:
         create_partitioned(source, path, partition_col)
         return
@@ -219,7 +220,7 @@ def merge_upsert(
         touched += [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
     in_touched = target.where(_in_partitions(partition_col, touched))
     kept = _null_safe(in_touched, batch_keys, keys, "left_anti")
-    new_rows = kept.unionByName(staged.select(*target.columns))
+    new_rows = kept.unionByName(staged, allowMissingColumns=True)
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="upsert")
     remove_own_scratch(spark, stage_path)
 

@@ -127,6 +127,16 @@ def check_table(df: DataFrame, checks: list[Check]) -> DataFrame:
     )
 
 
+def keep_failing_rows(df: DataFrame, checks: list[Check], report: DataFrame, path: str) -> DataFrame:
+    """Write the failing rows of each failed check to ``<path>/<check>-<column>``; return the report, computed once."""
+    results = report.collect()
+    failed = {(r["check_name"], r["column_name"]) for r in results if r["status"] != "pass"}
+    for check in checks:
+        if (check.kind, check.column) in failed:
+            failing_rows(df, check).write.parquet(f"{path}/{check.kind}-{check.column}")
+    return df.sparkSession.createDataFrame(results, report.schema)
+
+
 class ChecksFailed(RuntimeError):
     """Raised when a check suite reports a failure."""
 

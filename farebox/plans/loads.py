@@ -40,6 +40,8 @@ FINGERPRINT_FIELDS = [
 # The shorter fingerprint of the scheduled cloud load: fare and distance left out.
 SHORT_FINGERPRINT_FIELDS = FINGERPRINT_FIELDS[:5]
 
+GREEN_FINGERPRINT_FIELDS = [c.replace("tpep_", "lpep_") for c in FINGERPRINT_FIELDS]
+
 # Id columns the monthly loads keep as decimal text.
 TEXT_ID_COLUMNS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"]
 
@@ -66,6 +68,31 @@ YELLOW_RAW_COLUMNS = [
 
 LOADED_COLUMNS = ["unique_row_id", "filename"] + YELLOW_RAW_COLUMNS
 
+GREEN_RAW_COLUMNS = [
+    "VendorID",
+    "lpep_pickup_datetime",
+    "lpep_dropoff_datetime",
+    "store_and_fwd_flag",
+    "RatecodeID",
+    "PULocationID",
+    "DOLocationID",
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "total_amount",
+    "payment_type",
+    "trip_type",
+    "congestion_surcharge",
+]
+# Green files deliver these whole numbers as floating-point values.
+GREEN_INT_COLUMNS = ["passenger_count", "payment_type", "trip_type"]
+
 FILE_MONTH = re.compile(r"(\d{4}-\d{2})")
 
 
@@ -84,6 +111,18 @@ def stamp_rows(raw: DataFrame, fields: list[str] | None = None, binary: bool = F
     )
 
 
+def stamp_green_rows(raw: DataFrame) -> DataFrame:
+    """Raw green rows with their fingerprint and file name first; ids as whole-number text, codes as int."""
+
+    def typed(name: str):
+        if name in TEXT_ID_COLUMNS:
+            return wh.as_int(raw, name).cast("string").alias(name)
+        return wh.as_int(raw, name).alias(name) if name in GREEN_INT_COLUMNS else F.col(name)
+
+    fingerprint = fingerprint_of(raw, GREEN_FINGERPRINT_FIELDS).alias("unique_row_id")
+    return raw.select(fingerprint, F.col("source_file").alias("filename"), *map(typed, GREEN_RAW_COLUMNS))
+
+
 def load_trip_month(spark: SparkSession, month_rows: DataFrame, staging_path: str, target_path: str) -> DataFrame:
     """Stage one month's file (truncate and reload) and merge it insert-only.
 
@@ -100,26 +139,35 @@ def monthly_files(raw: DataFrame) -> list[str]:
     return sorted(names, key=lambda n: (FILE_MONTH.search(n).group(1) if FILE_MONTH.search(n) else "", n))
 
 
-def land_by_file(raw: DataFrame, landing: str) -> None:
-    """Stamp raw rows once and land them partitioned by delivered file name.
+def land_by_file(stamped: DataFrame, landing: str) -> None:
+    """Land stamped rows once, partitioned by delivered file name.
 
     Each monthly load then reads only its own file's folder instead of
     filtering the whole raw table again.
     """
-    write_partitioned(stamp_rows(raw).withColumn("__file", F.col("filename")), landing, "__file")
+    write_partitioned(stamped.withColumn("__file", F.col("filename")), landing, "__file")
 
 
 def monthly_trip_load_job(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     """Load every monthly yellow file in month order through staging into the trip table."""
+    return load_files(spark, stamp_rows(tables.yellow(spark, root)), target_path)
+
+
+def monthly_green_trip_load_job(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
+    """Load every monthly green file in month order through staging into the green trip table."""
+    return load_files(spark, stamp_green_rows(tables.green(spark, root)), target_path)
+
+
+def load_files(spark: SparkSession, stamped: DataFrame, target_path: str | None = None) -> DataFrame:
+    """Load stamped rows file by file into the table at ``target_path`` (a new one if not given) and read it."""
     base = scratch_path(spark, "monthly_trip_load")
     target_path = target_path or f"{base}/trips"
-    raw = tables.yellow(spark, root)
-    land_by_file(raw, f"{base}/landing")
+    land_by_file(stamped, f"{base}/landing")
     landed = spark.read.parquet(f"{base}/landing")
     for name in monthly_files(landed.select(F.col("__file").alias("source_file"))):
-        month_rows = landed.where(F.col("__file") == name).select(*LOADED_COLUMNS)
+        month_rows = landed.where(F.col("__file") == name).select(*stamped.columns)
         load_trip_month(spark, month_rows, f"{base}/staging", target_path)
-    return spark.read.parquet(target_path).select(*LOADED_COLUMNS)
+    return spark.read.parquet(target_path).select(*stamped.columns)
 
 
 def earliest_file_rows(stamped: DataFrame) -> DataFrame:
@@ -232,6 +280,7 @@ def refresh_fact(
     payment_types: DataFrame,
     zones_raw: DataFrame,
     fact_path: str,
+    extra_money: tuple[str, ...] = (),
 ) -> None:
     """Build or refresh the trip fact at ``fact_path``.
 
@@ -239,10 +288,12 @@ def refresh_fact(
     written. The first run writes the whole fact partitioned by pickup date;
     later runs read the fact's latest pickup first, take only trips picked up
     strictly after it, and upsert them on trip_id, rewriting only the days
-    they touch.
+    they touch. ``extra_money`` names raw amount columns that the source has
+    gained: the fact gains them too, and trips loaded before read NULL.
     """
-    fact = wh.fact_trips(wh.trips_clean(wh.trips_unioned(wh.stage_green(green_raw), wh.stage_yellow(yellow_raw)), payment_types), wh.dim_zones(zones_raw))
-    q.enforce(q.check_contract(fact, wh.FACT_CONTRACT).select(
+    unioned = wh.trips_unioned(wh.stage_green(green_raw, extra_money), wh.stage_yellow(yellow_raw, extra_money))
+    fact = wh.fact_trips(wh.trips_clean(unioned, payment_types), wh.dim_zones(zones_raw))
+    q.enforce(q.check_contract(fact.drop(*extra_money), wh.FACT_CONTRACT).select(
         F.lit("contract").alias("check_name"), "column_name", F.when(F.col("status") == "pass", 0).otherwise(1).cast("bigint").alias("failures"), "status"
     ))
     dated = fact.withColumn("pickup_date", F.to_date("pickup_datetime"))
@@ -255,5 +306,6 @@ def refresh_fact(
     inc.merge_upsert(spark, fresh, fact_path, ["trip_id"], "pickup_date", partition_follows_key=True)
 
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    return spark.read.parquet(fact_path).select(*wh.FACT_COLUMNS)
+def read_fact(spark: SparkSession, fact_path: str, added: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's declared columns, and the ``added`` ones that later refreshes brought."""
+    return spark.read.option("mergeSchema", bool(added)).parquet(fact_path).select(*wh.FACT_COLUMNS, *added)

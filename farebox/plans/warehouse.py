@@ -131,7 +131,7 @@ def revenue_column(measure: str) -> str:
 MART_SUMS = [revenue_column(m) for m in MONEY_COLUMNS]
 
 
-def _as_int(df: DataFrame, name: str):
+def as_int(df: DataFrame, name: str):
     dtype = df.schema[name].dataType
     if isinstance(dtype, (DoubleType, FloatType)):
         return to_int_from_double(name)
@@ -140,22 +140,23 @@ def _as_int(df: DataFrame, name: str):
     return F.col(name).try_cast("int")
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
-    """Typed, renamed green trips; rows without a vendor are dropped."""
+def stage_green(raw: DataFrame, extra_money: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, renamed green trips; rows without a vendor are dropped. ``extra_money`` as in ``stage_yellow``."""
     r = raw.where(F.col("VendorID").isNotNull())
     return r.select(
-        _as_int(r, "VendorID").alias("vendor_id"),
-        _as_int(r, "RatecodeID").alias("rate_code_id"),
-        _as_int(r, "PULocationID").alias("pickup_location_id"),
-        _as_int(r, "DOLocationID").alias("dropoff_location_id"),
+        as_int(r, "VendorID").alias("vendor_id"),
+        as_int(r, "RatecodeID").alias("rate_code_id"),
+        as_int(r, "PULocationID").alias("pickup_location_id"),
+        as_int(r, "DOLocationID").alias("dropoff_location_id"),
         F.col("lpep_pickup_datetime").alias("pickup_datetime"),
         F.col("lpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
-        _as_int(r, "passenger_count").alias("passenger_count"),
+        as_int(r, "passenger_count").alias("passenger_count"),
         to_money("trip_distance").alias("trip_distance"),
-        _as_int(r, "trip_type").alias("trip_type"),
+        as_int(r, "trip_type").alias("trip_type"),
         *[to_money(c).alias(c) for c in MONEY_COLUMNS],
-        _as_int(r, "payment_type").alias("payment_type"),
+        as_int(r, "payment_type").alias("payment_type"),
+        *[to_money(c).alias(c) for c in extra_money],
     )
 
 
@@ -167,17 +168,17 @@ def stage_yellow(raw: DataFrame, extra_money: tuple[str, ...] = ()) -> DataFrame
     """
     r = raw.where(F.col("VendorID").isNotNull())
     return r.select(
-        _as_int(r, "VendorID").alias("vendor_id"),
-        _as_int(r, "RatecodeID").alias("rate_code_id"),
-        _as_int(r, "PULocationID").alias("pickup_location_id"),
-        _as_int(r, "DOLocationID").alias("dropoff_location_id"),
+        as_int(r, "VendorID").alias("vendor_id"),
+        as_int(r, "RatecodeID").alias("rate_code_id"),
+        as_int(r, "PULocationID").alias("pickup_location_id"),
+        as_int(r, "DOLocationID").alias("dropoff_location_id"),
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
         F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
-        _as_int(r, "passenger_count").alias("passenger_count"),
+        as_int(r, "passenger_count").alias("passenger_count"),
         to_money("trip_distance").alias("trip_distance"),
         *[to_money(c).alias(c) for c in MONEY_COLUMNS if c != "ehail_fee"],
-        _as_int(r, "payment_type").alias("payment_type"),
+        as_int(r, "payment_type").alias("payment_type"),
         *[to_money(c).alias(c) for c in extra_money],
     )
 
@@ -193,14 +194,19 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
         F.col("Affiliated_base_number").alias("affiliated_base_number"),
         F.col("pickup_datetime"),
         F.col("dropOff_datetime").alias("dropoff_datetime"),
-        _as_int(r, "PUlocationID").alias("pickup_location_id"),
-        _as_int(r, "DOlocationID").alias("dropoff_location_id"),
+        as_int(r, "PUlocationID").alias("pickup_location_id"),
+        as_int(r, "DOlocationID").alias("dropoff_location_id"),
         F.col("SR_Flag").cast("string").alias("sr_flag"),
     )
 
 
 def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFrame:
-    """Green and yellow on one shape; yellow gets trip type 1 and e-hail fee 0."""
+    """Green and yellow on one shape; yellow gets trip type 1 and e-hail fee 0.
+
+    Further columns that both have are carried behind the 20 fixed ones, and on
+    into the cleaned trips and the fact.
+    """
+    carried = UNIONED_COLUMNS + [c for c in green_staged.columns if c in yellow_staged.columns and c not in UNIONED_COLUMNS]
     g = green_staged.withColumn("service_type", F.lit("Green"))
     y = yellow_staged.withColumns(
         {
@@ -209,7 +215,7 @@ def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFram
             "service_type": F.lit("Yellow"),
         }
     )
-    return g.select(*UNIONED_COLUMNS).unionByName(y.select(*UNIONED_COLUMNS))
+    return g.select(*carried).unionByName(y.select(*carried))
 
 
 def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
@@ -229,7 +235,7 @@ def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
         label_col="description",
         out_label="payment_type_description",
     )
-    return labelled.select(*CLEAN_COLUMNS)
+    return labelled.select(*CLEAN_COLUMNS, *[c for c in unioned.columns if c not in UNIONED_COLUMNS])
 
 
 def dim_zones(zones_raw: DataFrame) -> DataFrame:
@@ -259,7 +265,7 @@ def fact_trips(clean: DataFrame, zones_dim: DataFrame) -> DataFrame:
     with_duration = joined.withColumn(
         "trip_duration_minutes", minutes_crossed("pickup_datetime", "dropoff_datetime")
     )
-    return with_duration.select(*FACT_COLUMNS)
+    return with_duration.select(*FACT_COLUMNS, *[c for c in clean.columns if c not in CLEAN_COLUMNS])
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:
