@@ -130,12 +130,13 @@ def rewrite_partitions(
     if not touched:
         return
     stage = scratch_path(spark, label)
-    write_partitioned(new_rows, stage, partition_col)
+    new_rows.write.parquet(stage)
     staged = spark.read.schema(new_rows.schema).parquet(stage)
     present = set(_distinct_values(staged, partition_col))
     if present:
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)
@@ -153,8 +154,8 @@ def stage_batch(spark: SparkSession, batch: DataFrame, partition_col: str, label
     partition values.
     """
     path = scratch_path(spark, label)
-    write_partitioned(batch, path, partition_col)
-    staged = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+    batch.write.parquet(path)
+    staged = spark.read.schema(batch.schema).parquet(path)
     return staged, path, _distinct_values(staged, partition_col)
 
 
