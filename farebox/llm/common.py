@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +38,12 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS))
 
 
+def in_parts(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply ``function`` to a few rows of the columns at a time and join the results."""
+    starts = range(0, max(1, len(columns[0])), BATCH_ROWS)
+    return pa.concat_arrays([function(*(c.slice(i, BATCH_ROWS) for c in columns)) for i in starts])
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Regroup (id, text) batches into blocks of about ``most`` bytes; a null text is empty."""
     ids: list[int] = []
@@ -164,11 +170,9 @@ class KeyFilter:
     def test(self, column: str) -> Column:
         """The filter as a Boolean column over a long column without nulls."""
 
-        @F.pandas_udf("boolean")
+        @F.arrow_udf("boolean")
         def passes(keys):
-            import pandas as pd
-
-            return pd.Series(self.passes(keys.to_numpy(np.int64)))
+            return pa.array(self.passes(keys.to_numpy(zero_copy_only=False)))
 
         return passes(F.col(column).cast("long"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, small_batches, span_hashes, split_words, stage, text_blocks
+from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, in_parts, later_copies, small_batches, span_hashes, split_words, stage, text_blocks
 
 WINDOW_WORDS = 50
 # A difference cover: every distance modulo 31 is a difference of two of these.
@@ -117,13 +117,12 @@ def kept_words(text: bytes, starts: np.ndarray, window: int = WINDOW_WORDS) -> t
 
 
 def _with_starts(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The documents that may lose words, with their window starts; and the others."""
+    """The documents that may lose words, as (row, starts) with their window starts; and the others, as (row)."""
     found = stage(repeated_windows(docs, window), "repeated-windows")
-    may_change = KeyFilter(found, "doc_id").test("doc_id")
+    rows = docs.select(F.struct("*").alias("row"))
+    may_change = KeyFilter(found, "doc_id").test("row.doc_id")
     found = found.select(F.col("doc_id").alias("found_id"), "starts")
-    flagged = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    hit = flagged.where(may_change)
-    return hit.join(found, hit["doc_id"] == found["found_id"], "left").select("doc_id", "text", "row", "starts"), flagged.where(~may_change)
+    return rows.where(may_change).join(found, F.col("row.doc_id") == F.col("found_id"), "left").select("row", "starts"), rows.where(~may_change)
 
 
 def substring_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -144,8 +143,8 @@ def substring_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     hit, rest = _with_starts(docs.where("doc_id is not null"), window)
-    rows = hit.select("doc_id", "text", "starts").union(rest.select("doc_id", "text", F.lit(None).cast("array<int>")))
-    return rows.select(F.col("doc_id").cast("long"), "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    rows = hit.union(rest.select("row", F.lit(None).cast("array<int>")))
+    return rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "row.text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -155,13 +154,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     remain). Other columns and rows without an id are unchanged.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts, starts):
-        import pandas as pd
+    def kept_text(text: bytes | None, starts: list[int] | None) -> bytes | None:
+        return text if starts is None else b" ".join(kept_words(text, np.array(starts, np.int64), window)[1])
 
-        return pd.Series([b" ".join(kept_words(t.encode(), np.asarray(s, np.int64), window)[1]).decode() for t, s in zip(texts, starts)])
+    @F.arrow_udf("string")
+    def cut(texts, starts):
+        return in_parts(lambda t, s: pa.array(map(kept_text, t.cast(pa.binary()).to_pylist(), s.to_pylist()), pa.string()), texts, starts)
 
     hit, rest = _with_starts(docs.where("doc_id is not null"), window)
-    changed = hit.where("starts is not null").select("row", cut("text", "starts").alias("text")).select(F.col("row").withField("text", F.col("text")).alias("row"))
-    kept = changed.union(hit.where("starts is null").select("row")).union(rest.select("row"))
-    return kept.select("row.*").union(docs.where("doc_id is null"))
+    changed = hit.select(F.col("row").withField("text", cut("row.text", "starts")).alias("row"))
+    return changed.union(rest).select("row.*").union(docs.where("doc_id is null"))

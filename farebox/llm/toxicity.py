@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import plain_words, small_batches
+from farebox.llm.common import in_parts, plain_words, small_batches
 
 SAMPLE_ROWS = 8_000
 FEATURES = 256
@@ -156,10 +156,8 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, reject_from: float = REJEC
     """``docs`` without those whose overall probability is at least ``reject_from``."""
     model = docs.sparkSession.sparkContext.broadcast(chain)
 
-    @F.pandas_udf("boolean")
+    @F.arrow_udf("boolean")
     def clean(texts):
-        import pandas as pd
-
-        return pd.Series(model.value.scores([t.encode() for t in texts])[:, -1] < reject_from)
+        return in_parts(lambda part: pa.array(model.value.scores(part.cast(pa.binary()).to_pylist())[:, -1] < reject_from), texts)
 
     return docs.where(clean(F.coalesce("text", F.lit(""))))
