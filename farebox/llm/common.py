@@ -14,6 +14,7 @@ from farebox.session import scratch_path
 
 BLOCK_BYTES = 1 << 18
 BATCH_ROWS = 512
+ARROW_BYTES = 1 << 22
 KEPT_POWERS = 1 << 19
 WORD_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
@@ -32,6 +33,21 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hold_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to ``ARROW_BYTES``.
+
+    By default a batch has ten thousand rows, which takes tens of megabytes of
+    whole texts several times over in every task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
+
+def text_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents, to be passed to Python in batches of bounded size."""
+    hold_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that few texts at a time become Python objects."""
     for batch in batches:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import arrow, byte_values, plain_words, span_hashes, split_words, text_blocks
+from farebox.llm.common import arrow, byte_values, plain_words, span_hashes, split_words, text_blocks, text_rows
 
 THRESHOLD = 0.6
 OVERLAP = 0.8
@@ -191,7 +191,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESH
 
     terms = items.mapInArrow(term_rows, "term long, times long").groupBy("term").agg(F.count("*").alias("found_in"), F.sum("times").alias("times")).persist()
     total, words = items.count(), terms.agg(F.sum("times")).first()[0] or 0
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = text_rows(docs.where("doc_id is not null"))
     shards = -(-total // ITEMS_AT_ONCE) or 1
     found = []
     for shard in range(shards):

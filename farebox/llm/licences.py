@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import small_batches
+from farebox.llm.common import small_batches, text_rows
 
 # Known licence sentences, normalised: lower case, words and numbers only. ``*`` stands for up to six words.
 SENTENCES = {
@@ -126,4 +126,4 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["doc_id", "licences", "sentences", "offsets"])
 
     schema = "doc_id long, licences array<string>, sentences array<string>, offsets array<int>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return text_rows(docs).mapInArrow(run, schema)

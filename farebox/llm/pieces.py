@@ -13,10 +13,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import small_batches
+from farebox.llm.common import small_batches, text_rows
 
 SPACE = "▁"
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 100_000
 
 
 class PieceCodec:
@@ -46,6 +46,7 @@ class PieceCodec:
         alone = "".join(c for c in "\n\t" if not any(c in piece for piece in longer))
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, part: str) -> list[int]:
         """Piece ids of one part, by merging the best-scored adjacent pair again and again."""
@@ -97,9 +98,11 @@ class PieceCodec:
         out = []
         for text in self.library.normalize(texts):
             parts = self.parts(text)
-            if len(self.known) > CACHED_PARTS:
-                self.known.clear()
-            self.known.update(self._learn({*parts}.difference(self.known)))
+            if len(self.known) > CACHED_PARTS:  # parts still in use come back from the older half
+                self.older, self.known = self.known, {}
+            if fresh := {*parts}.difference(self.known):
+                again = {part: self.older[part] for part in fresh & self.older.keys()}
+                self.known |= again | self._learn(fresh.difference(again))
             out.append(begin + b"".join(map(self.known.__getitem__, parts)) + end)
         return out
 
@@ -131,7 +134,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             ids = codec.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.string())], names=["doc_id", "ids", "decoded"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
+    return text_rows(docs).mapInArrow(run, "doc_id long, ids binary, decoded string")
 
 
 def piece_report(docs: DataFrame, model_file: str) -> DataFrame:

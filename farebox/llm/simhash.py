@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import stage, text_blocks
+from farebox.llm.common import stage, text_blocks, text_rows
 from farebox.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             prints = np.array([fingerprint(t, width) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_pydict({"doc_id": ids, "print": prints})
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = text_rows(docs.where("doc_id is not null"))
     return rows.mapInArrow(run, "doc_id long, print long")
 
 

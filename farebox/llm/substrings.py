@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, in_parts, later_copies, small_batches, span_hashes, split_words, stage, text_blocks
+from farebox.llm.common import SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, in_parts, later_copies, small_batches, span_hashes, split_words, stage, text_blocks, text_rows
 
 WINDOW_WORDS = 50
 # A difference cover: every distance modulo 31 is a difference of two of these.
@@ -92,7 +92,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     if window < PERIOD + 1:
         raise ValueError(f"window must be over {PERIOD} words")
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = text_rows(docs.where("doc_id is not null"))
     digests = stage(rows.mapInArrow(_digest_rows, "doc_id long, h1 long, h2 long, n_words long").where(F.col("n_words") >= window), "word-digests")
     copied = stage(later_copies(digests), "word-copies")
     copies = IdSet(copied, digests, "doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.common import (
-    BLOCK_BYTES, SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, small_batches, span_hashes, stage, text_blocks,
+    BLOCK_BYTES, SECOND_BASE, THIRD_BASE, IdSet, KeyFilter, arrow, byte_values, later_copies, small_batches, span_hashes, stage, text_blocks, text_rows,
 )
 
 LENGTH = 200
@@ -301,7 +301,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, firsts, ends): byte ranges of each document covered by repeated strings of ``length`` bytes."""
     if not ANCHOR < length <= 1 << 16:
         raise ValueError(f"length must be over {ANCHOR}")
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = text_rows(docs.where("doc_id is not null"))
     digests = stage(rows.mapInArrow(_digests, "doc_id long, h1 long, h2 long, size long").where(F.col("size") >= length), "text-digests")
     later = stage(later_copies(digests), "text-copies")
     copies = IdSet(later, digests, "doc_id")
@@ -340,7 +340,7 @@ def suffix_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the removed runs. Null texts are empty. Other columns are ignored.
     """
 
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = text_rows(docs.where("doc_id is not null"))
     found = stage(repeated_spans(docs, length), "repeated-spans")
     listed = KeyFilter(found, "doc_id")
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import in_parts, plain_words, small_batches
+from farebox.llm.common import hold_batches, in_parts, plain_words, small_batches, text_rows
 
 SAMPLE_ROWS = 8_000
 FEATURES = 256
@@ -99,7 +99,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(F.col("doc_id").alias("labelled_id"), "toxic")
-    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("labelled_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    sample = text_rows(docs).join(chosen, F.col("doc_id") == F.col("labelled_id")).select("labelled_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
 
     def word_rows(batches):
         for batch in small_batches(batches):
@@ -149,11 +149,12 @@ def score_documents(docs: DataFrame, chain: ToxicityChain, reject_from: float =
             scores = model.value.scores([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, scores.T), pa.array(scores[:, -1] >= reject_from)], names=["doc_id", *CATEGORIES, "rejected"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, " + ", ".join(f"{c} double" for c in CATEGORIES) + ", rejected boolean")
+    return text_rows(docs).mapInArrow(run, "doc_id long, " + ", ".join(f"{c} double" for c in CATEGORIES) + ", rejected boolean")
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, reject_from: float = REJECT_FROM) -> DataFrame:
     """``docs`` without those whose overall probability is at least ``reject_from``."""
+    hold_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(chain)
 
     @F.arrow_udf("boolean")
