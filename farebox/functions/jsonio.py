@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -20,21 +20,18 @@ def encode_json_bytes(columns: list[str | Column]) -> Column:
     return encode_json(columns).cast("binary")
 
 
-def with_corrupt_field(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
-
-
 def decode_json(text: str | Column, schema: StructType) -> Column:
     """Parse JSON text into a struct of ``schema`` plus ``_corrupt_record``.
 
-    A message that is not a JSON object, is cut off, or has a field whose JSON
+    A message that is not a JSON object, is cut off or followed by other text, or has a field whose JSON
     type does not fit the schema keeps its raw text in ``_corrupt_record``;
     absent fields and unknown fields are not errors.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(
-        col,
-        with_corrupt_field(schema),
+    # The parser stops after the first value; a field behind it shows that nothing else followed.
+    wrapped = F.from_json(
+        F.concat(F.lit('{"message":'), col, F.lit(',"complete":true}')),
+        StructType([StructField("message", schema), StructField("complete", BooleanType()), StructField(CORRUPT, StringType())]),
         {
             "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": CORRUPT,
@@ -42,6 +39,10 @@ def decode_json(text: str | Column, schema: StructType) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
+    message = wrapped.getField("message")
+    whole = wrapped.getField(CORRUPT).isNull() & message.isNotNull() & wrapped.getField("complete").isNotNull()
+    fields = [message.getField(f.name).alias(f.name) for f in schema.fields]
+    return F.when(col.isNotNull(), F.struct(*fields, F.when(~whole, col).alias(CORRUPT)))
 
 
 def split_valid(df: DataFrame, parsed: str, valid: Column) -> tuple[DataFrame, DataFrame]:

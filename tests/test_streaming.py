@@ -35,11 +35,14 @@ def test_decode_edge_cases(spark):
         b'{"lpep_pickup_datetime":"2024/10/01 10:00"}',
         b'{"passenger_count":null,"trip_distance":3}',
         b"\xff\xfe not text",
+        b'{"PULocationID":5} and more',
+        b'{"PULocationID":5}{"PULocationID":6}',
+        b'{"PULocationID":5}}',
     ]
     rows = [("green_rides", 0, i, dt.datetime(2024, 10, 1), None, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, messages.ENVELOPE)
     got = {r.offset: r.valid for r in messages.decode_green(df).collect()}
-    assert got == {0: True, 1: False, 2: False, 3: False, 4: False, 5: True, 6: False}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: False}
     with pytest.raises(messages.MalformedMessages):
         messages.green_rows(df, strict=True)
 
