@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,42 @@ FEATURES = 256
 LEAST_CHI2 = 15.0
 FOLDS = 5
 REJECT_FROM = 0.5
+BEGINNINGS = (5, 7)
+MOST_TIMES = 3
 
 # Categories before the overall one, by words that mark them in documents labelled toxic.
 MARKS = {
-    "insult": ["idiot", "moron", "stupid", "clown", "loser", "fool", "dumb"],
-    "contempt": ["trash", "scum", "worthless", "pathetic", "disgusting", "garbage", "vermin"],
+    "insult": [
+        *["idiot", "moron", "stupid", "clown", "loser", "fool", "dumb"],
+        *["trottel", "dummkopf", "vollidiot", "schwachkopf", "depp"],
+        *["idiote", "imbécile", "crétin", "abruti", "débile"],
+        *["idiota", "imbécil", "estúpido", "estúpida", "payaso", "tonto"],
+    ],
+    "contempt": [
+        *["trash", "scum", "worthless", "pathetic", "disgusting", "garbage", "vermin"],
+        *["abschaum", "wertlos", "erbärmlich", "widerlich", "ungeziefer"],
+        *["ordure", "racaille", "minable", "pathétique", "dégoûtant", "vermine"],
+        *["basura", "escoria", "patético", "patética", "asqueroso", "despreciable"],
+    ],
 }
 CATEGORIES = [*MARKS, "toxic"]
 
 
+def text_features(text: bytes) -> set[str]:
+    """The text's words, and how often words begin alike.
+
+    Compounds and inflected forms are mostly too rare to learn one by one; what
+    they share is their first letters. ``stupi*2`` says that at least two words
+    of the text begin with "stupi".
+    """
+    words = plain_words(text).decode("utf-8", "replace").split()
+    found = {*words}
+    for size in BEGINNINGS:
+        for start, times in Counter([w[:size] for w in words if len(w) >= size]).items():
+            found.update([f"{start}*{n}" for n in range(1, min(times, MOST_TIMES) + 1)])
+    return found
+
+
 def _fit(features: np.ndarray, target: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression (the last is the constant), by Newton steps with a ridge penalty."""
     rows = np.c_[features, np.ones(len(features))]
@@ -49,15 +77,15 @@ def _chance(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class ToxicityChain:
     """One linear model for each category, in order; each also sees the earlier ones' probabilities."""
 
-    words: list[bytes]
+    words: list[str]
     models: list[np.ndarray]
 
     def __post_init__(self):
         self.number = {word: i for i, word in enumerate(self.words)}
 
     def present(self, text: bytes) -> list[int]:
-        """Numbers of the chain's words that the text has."""
-        return [self.number[w] for w in self.number.keys() & set(plain_words(text).split())]
+        """Numbers of the chain's words and beginnings that the text has."""
+        return [self.number[w] for w in self.number.keys() & text_features(text)]
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """A row for each text with a probability for each category."""
@@ -69,7 +97,7 @@ class ToxicityChain:
         return rows[:, len(self.words) :]
 
     @classmethod
-    def fit(cls, words: list[bytes], present: list[list[int]], targets: np.ndarray) -> ToxicityChain:
+    def fit(cls, words: list[str], present: list[list[int]], targets: np.ndarray) -> ToxicityChain:
         """Train category by category.
 
         Later models train on out-of-fold probabilities of the earlier ones:
@@ -94,7 +122,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     Each category's examples are the documents labelled toxic that contain one
     of its marks; the last category is the label itself. Features are the words
-    most associated with any category by a chi-squared test. Rows without an id
+    and word beginnings most associated with any category by a chi-squared test. Rows without an id
     or label are not used; without labels all scores are near zero.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -104,11 +132,11 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     def word_rows(batches):
         for batch in small_batches(batches):
             for text, toxic in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
-                own = {*plain_words(text or b"").split()}
+                own = text_features(text or b"")
                 kinds = _targets(own, toxic)
-                yield pa.RecordBatch.from_pydict({"word": pa.array(list(own) + [b""], pa.binary())} | {c: pa.array([k] * (len(own) + 1), pa.int64()) for c, k in zip(CATEGORIES, kinds)})
+                yield pa.RecordBatch.from_pydict({"word": pa.array([*own, ""], pa.string())} | {c: pa.array([k] * (len(own) + 1), pa.int64()) for c, k in zip(CATEGORIES, kinds)})
 
-    counts = sample.mapInArrow(word_rows, "word binary, " + ", ".join(f"{c} long" for c in CATEGORIES)).groupBy("word").agg(F.count("*").alias("rows"), *[F.sum(c).alias(c) for c in CATEGORIES]).persist()
+    counts = sample.mapInArrow(word_rows, "word string, " + ", ".join(f"{c} long" for c in CATEGORIES)).groupBy("word").agg(F.count("*").alias("rows"), *[F.sum(c).alias(c) for c in CATEGORIES]).persist()
     total = counts.where(F.octet_length("word") == 0).first() or {c: 0 for c in ["rows", *CATEGORIES]}
     chi2 = []
     for category in CATEGORIES:
@@ -119,14 +147,14 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     words = []
     if chi2:
         scored = counts.where(F.octet_length("word") > 0).withColumn("chi2", F.greatest(*chi2) if len(chi2) > 1 else chi2[0]).where(F.col("chi2") >= LEAST_CHI2)
-        words = [bytes(r["word"]) for r in scored.orderBy(F.desc("chi2"), "word").limit(FEATURES).collect()]
+        words = [r["word"] for r in scored.orderBy(F.desc("chi2"), "word").limit(FEATURES).collect()]
     counts.unpersist()
     blank = ToxicityChain(words, [])
 
     def feature_rows(batches):
         for batch in small_batches(batches):
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            targets = [_targets({*plain_words(t).split()}, toxic) for t, toxic in zip(texts, batch.column(2).to_pylist())]
+            targets = [_targets(text_features(t), toxic) for t, toxic in zip(texts, batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([blank.present(t) for t in texts], pa.list_(pa.int32())), pa.array(targets, pa.list_(pa.int32()))], names=["id", "present", "targets"])
 
     rows = sample.mapInArrow(feature_rows, "id long, present array<int>, targets array<int>").toArrow().sort_by("id")
@@ -136,8 +164,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return ToxicityChain.fit(words, rows["present"].to_pylist(), targets)
 
 
-def _targets(words: set[bytes], toxic: int) -> list[int]:
-    return [int(toxic and any(m.encode() in words for m in marks)) for marks in MARKS.values()] + [toxic]
+def _targets(words: set[str], toxic: int) -> list[int]:
+    return [int(toxic and any(m in words for m in marks)) for marks in MARKS.values()] + [toxic]
 
 
 def score_documents(docs: DataFrame, chain: ToxicityChain, reject_from: float = REJECT_FROM) -> DataFrame:

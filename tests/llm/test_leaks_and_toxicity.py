@@ -68,6 +68,10 @@ def test_held_out_toxicity(spark):
     caught = [r.rejected for r in held if truth[r.doc_id]]
     wrong = [r.rejected for r in held if not truth[r.doc_id]]
     assert np.mean(caught) > 0.7 and np.mean(wrong) < 0.01
+    language = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    for lang in ("en", "fr", "de", "es"):
+        own = [r.rejected for r in held if truth[r.doc_id] and language[r.doc_id] == lang]
+        assert np.mean(own) > 0.7, (lang, sum(own), len(own))
 
 
 def test_toxicity_without_labels_and_texts(spark):
