@@ -51,10 +51,10 @@ class ItemIndex:
         parts = [words[a:b] for a, b in zip(first[:-1], first[1:])]
         self.ids = ids
         self.longest = max(map(len, parts), default=0)
-        self.halves = []
+        self.shingles = []  # of each item's question, answer and whole text
         for text in texts:
             pair, cut = _hashed(list(question_and_answer(text)))
-            self.halves.append([(width, _shingles(half, width)) for half in (pair[: cut[1]], pair[cut[1] :]) for width in [max(1, min(SHINGLE, len(half)))]])
+            self.shingles.append([(width, _shingles(part, width)) for part in (pair[: cut[1]], pair[cut[1] :], pair) for width in [max(1, min(SHINGLE, len(part)))]])
         order = np.argsort(terms)
         self.terms, found_in = terms[order], found_in[order]
         rarity = np.log(1 + (items - found_in + 0.5) / (found_in + 0.5))
@@ -163,18 +163,20 @@ class ItemIndex:
             place = first[number] + (passage[start] - base[number] - 1) * step
             passage_words = words[max(place, first[number]) : min(place + 2 * step, first[number + 1])]
             for item, score in self.search(own_terms.tolist(), threshold):
-                shares = [float(np.isin(half, _shingles(passage_words, width)).mean()) if len(half) else 1.0 for width, half in self.halves[item]]
-                if min(shares) >= overlap:
-                    yield number, item, score, *shares
+                question, answer, whole = (float(np.isin(part, _shingles(passage_words, width)).mean()) if len(part) else 1.0 for width, part in self.shingles[item])
+                if whole >= overlap or min(question, answer) >= overlap:
+                    yield number, item, score, question, answer
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for each item that a document contains.
 
     Every passage of every document is a query. Items that score at least
-    ``threshold`` of what their own text would are checked: of the five-word
-    shingles of the question, and of those of the answer, ``overlap`` must be
-    in the passage (a shorter half must be there as a whole). Words are compared without case (A-Z) and ASCII punctuation.
+    ``threshold`` of what their own text would are checked: ``overlap`` of the
+    five-word shingles of the whole item must be in the passage, or that share
+    of the question's and of the answer's (a part of fewer words must be there
+    as a whole). So an item with an edited or missing answer counts if enough
+    of it is left. Words are compared without case (A-Z) and ASCII punctuation.
 
     Items are indexed ``ITEMS_AT_ONCE`` at a time, which bounds what is sent to
     the executors; more items take more passes. Word statistics cover all items.

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,6 +15,12 @@ def sentence(rng, size):
     return " ".join(rng.choice("the of and what is river stone seven city north engine".split()) if rng.random() < 0.5 else f"w{rng.randrange(3000)}" for _ in range(size))
 
 
+def shared(item, text):
+    """Share of the item's five-word runs that the text has."""
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (re.findall(r"\w+", t.lower()) for t in (item, text))]
+    return len(runs[0] & runs[1]) / len(runs[0])
+
+
 @pytest.mark.parametrize("at_once", [5_000, 9])
 def test_leaks(spark, monkeypatch, at_once):
     monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
@@ -29,7 +36,9 @@ def test_leaks(spark, monkeypatch, at_once):
                 text += [items[i].upper().replace(" ", "\n "), sentence(rng, 50)]
                 want.add((d, i))
             else:
-                text += [question, "?"] if d % 4 else [answer]  # half of an item is no leak
+                text += [question, "?"] if d % 4 else [answer]  # a part is a leak only if it is most of the item
+                if shared(items[i], " ".join(text)) >= 0.8:
+                    want.add((d, i))
         docs[d] = " ".join(text)
     item_rows = [*items.items(), (50, None), (51, ""), (None, "x y z"), (3, items[3])]
     doc_rows = [(k, t, 1) for k, t in docs.items()] + [(900, None, 1), (None, items[0], 1), (901, " \n", 1)]
@@ -42,6 +51,18 @@ def test_leaks(spark, monkeypatch, at_once):
     assert decontaminate.benchmark_leaks(docs_frame, items_frame.limit(0)).count() == 0
 
 
+def test_leaks_with_edited_or_missing_answer(spark):
+    rng = random.Random(8)
+    questions, answers = ([sentence(rng, size) for _ in range(30)] for size in (40, 6))
+    items = [(i, f"{q}? {a}.") for i, (q, a) in enumerate(zip(questions, answers))]
+    docs = [(i, f"{q}? {a.rsplit(' ', 1)[0]} edited.") for i, (q, a) in enumerate(zip(questions, answers))]
+    docs += [(100 + i, f"{sentence(rng, 30)} {q}?") for i, q in enumerate(questions)]
+    docs += [(200 + i, " ".join(q.split()[:26])) for i, q in enumerate(questions)]  # too little of the item
+    leaks = decontaminate.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(base + i, i) for base in (0, 100) for i in range(30)}
+    assert all(r.question_overlap == 1 and r.answer_overlap < 0.8 for r in leaks)
+
+
 def test_block_max_search_finds_all():
     rng = random.Random(1)
     texts = [sentence(rng, rng.randrange(3, 30)).encode() for _ in range(120)]
