@@ -30,6 +30,41 @@ SENTENCES = {
     "cc-by-nc": ["licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
     "cc-by": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
     "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "apache-title": ["apache license version 2 0 january 2004", "apache license version 2 0 january 2004 http www apache org licenses"],
+    "lgpl-2.1-title": ["gnu lesser general public license version 2 1 february 1999"],
+    "lgpl-3-title": ["gnu lesser general public license version 3 29 june 2007"],
+    "agpl-3-title": ["gnu affero general public license version 3 19 november 2007"],
+    "isc-name": ["isc license", "the isc license", "isc license isc", "the isc license isc"],
+    "isc-grant": [f"permission to use copy modify {also}distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies" for also in ("and ", "and or ")],
+    "cc0-title": ["cc0 1 0 universal", "creative commons legal code cc0 1 0 universal"],
+    "cc0-waiver": ["to the extent possible under law * has waived all copyright and related or neighboring rights to *"],
+    "cc-by-title": ["attribution 4 0 international", "creative commons attribution 4 0 international public license"],
+    "cc-by-sa-title": ["attribution sharealike 4 0 international", "creative commons attribution sharealike 4 0 international public license"],
+    "cc-by-nc-title": ["attribution noncommercial 4 0 international", "creative commons attribution noncommercial 4 0 international public license"],
+}
+
+
+def _gnu(name: str, version: str) -> str:
+    return rf"(?:the )?(?:gnu )?(?:{name})(?: license)?(?: l?a?gpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?{version}(?: of the (?:gnu )?(?:{name}|license))?"
+
+
+GPL, LGPL, AGPL = "general public license|gpl", "(?:lesser|library) general public license|lgpl", "affero general public license|agpl"
+LATER = r" (?:or )?(?:at your option )?(?:any )?(?:later|newer)(?: versions?)?"
+GNU = {f"{title}-{number}": _gnu(name, version) for title, name, numbers in [("GPL", GPL, {"2.0": "2(?: 0)?", "3.0": "3(?: 0)?"}), ("LGPL", LGPL, {"2.1": "2 1", "2.0": "2(?: 0)?", "3.0": "3(?: 0)?"}), ("AGPL", AGPL, {"3.0": "3(?: 0)?"})] for number, version in numbers.items()}
+CC = {"": "", "-SA": " (?:sa|share ?alike)", "-ND": " (?:nd|no ?deriv(?:ative)?s?)", "-NC": " (?:nc|non ?commercial)", "-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)", "-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?)"}
+
+# Licences by the names that follow "licensed under" and the like; the first that fits counts.
+NAMES = {
+    **{f"{title}-or-later": form + LATER for title, form in GNU.items()},
+    **{title: form + "(?: only)?" for title, form in GNU.items()},
+    "Apache-2.0": r"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?(?: license)?",
+    "MIT": r"(?:mit|expat)(?: license)?",
+    "BSD-3-Clause": r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|new bsd|modified bsd)(?: license)?",
+    "BSD-2-Clause": r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)(?: license)?",
+    "ISC": r"isc(?: license)?",
+    "MPL-2.0": r"(?:mozilla public license|mpl)(?: version)? ?(?:v ?)?2(?: 0)?",
+    "CC0-1.0": r"(?:creative commons )?(?:cc0|cc zero|zero)(?: (?:v ?)?1 0)?(?: universal)?",
+    **{f"CC-BY{kind}-{v[0]}.{v[-1]}": rf"(?:creative commons|cc) (?:by|attribution){form} (?:v ?)?{v}" for kind, form in CC.items() for v in ("4 0", "3 0", "2 5", "2 0")},
 }
 
 # Licences by the sentences they consist of, in order; earlier rules win over later ones that they contain.
@@ -48,13 +83,62 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("MPL-2.0", ["mpl-2"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("LGPL-2.1", ["lgpl-2.1-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
+    ("ISC", ["isc-name"]),
+    ("ISC", ["isc-grant"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC-BY-4.0", ["cc-by-title"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-title"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-title"]),
+    *[(title, [title]) for title in NAMES],
 ]
 
+# Words that put something under the licences named next, whatever the subject before them.
+GRANT = re.compile(r"(?<![a-z0-9])(?:(?:licen[sc]ed|released|distributed|published|available|provided|modify\W+it|redistributed)\W+under|spdx\W+license\W+identifier)(?![a-z0-9])", re.I | re.A)
+DENIED = re.compile(r"\b(?:not|never|no longer)(?: \w+)?\W*$", re.I)
+NEXT_NAME = re.compile(r"(?:(?:the|a|an|terms|conditions|and|or|of|either|both|with) )*(?:" + "|".join(f"({form})" for form in NAMES.values()) + r")(?= |$)")
+NAME_REACH = 400
+
+# Marks that start the lines of a comment.
+LINE_MARK = re.compile(r"^[^\S\n]*(?://+|#+|--+|;+|%+|dnl\b|REM\b)", re.M)
+STAR = re.compile(r"^[^\S\n]*\*+", re.M)
+
 # A sentence ends at an end mark before white space, or at an empty line or list mark.
-BREAK = re.compile(r"[.;!?][\"')\]]*(?=\s)|:(?=[^\S\n]*\n)|\n\s*\n|\n\s*(?:[-*]|\d+\.|\(?[a-z]\))\s")
+BREAK = re.compile(r"[.!?][\"')\]]*(?=\s)|:(?=[^\S\n]*\n)|\n\s*\n|\n\s*(?:[-*]|\d+\.|\(?[a-z]\))\s")
 WORD = re.compile(r"[a-z0-9]+")
 
 
+def without_comment_marks(text: str) -> str:
+    """The text with blanks for the marks that start comment lines; all else keeps its place.
+
+    A star is such a mark only between ``/*`` and ``*/``; elsewhere it starts a list item.
+    """
+    text = LINE_MARK.sub(lambda m: " " * len(m[0]), text)
+    parts, at = [], 0
+    while (start := text.find("/*", at)) >= 0 and (end := text.find("*/", start + 2)) >= 0:
+        parts += [text[at:start], "  ", STAR.sub(lambda m: " " * len(m[0]), text[start + 2 : end]), "  "]
+        at = end + 2
+    return "".join([*parts, text[at:]])
+
+
+def named_licences(text: str) -> list[tuple[str, int]]:
+    """(licence, offset) of the licences that the text says something is under."""
+    found = []
+    for grant in GRANT.finditer(text):
+        if DENIED.search(text[max(0, grant.start() - 30) : grant.start()]):
+            continue
+        form = " ".join(WORD.findall(text[grant.end() : grant.end() + NAME_REACH].lower().replace("licence", "license")))
+        at = 0
+        while name := NEXT_NAME.match(form, at):
+            found.append((list(NAMES)[next(i for i, part in enumerate(name.groups()) if part)], grant.start()))
+            at = name.end() + 1
+    return found
+
+
 class SentenceRules:
     """Finds licences in texts from known sentences and the rules over them."""
 
@@ -65,15 +149,21 @@ class SentenceRules:
         self.rules = rules
 
     def known(self, text: str) -> list[tuple[str, int]]:
-        """(sentence name, offset) of the known sentences, in order. Line breaks inside a sentence don't matter."""
-        found, start = [], 0
+        """(sentence name, offset) of the known sentences, in order. Line breaks inside a sentence don't matter.
+
+        Where no known sentence is, licences named after "licensed under" and the like count.
+        """
+        text = without_comment_marks(text)
+        found, spans, start = [], [], 0
         ends = [(m.start(), m.end()) for m in BREAK.finditer(text)] + [(len(text), len(text))]
         for end, after in ends:
             for offset, part in self._lines(text, start, end):
                 if name := self._name(part):
                     found.append((name, offset))
+                    spans.append((offset, offset + len(part)))
             start = after
-        return found
+        named = [(name, at) for name, at in named_licences(text) if not any(low <= at < high for low, high in spans)]
+        return sorted(found + named, key=lambda f: f[1])
 
     def _lines(self, text: str, start: int, end: int):
         """A sentence as a whole; if it isn't known, its lines, as titles and tags have no end mark."""

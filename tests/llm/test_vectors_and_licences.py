@@ -59,3 +59,49 @@ def test_licences(spark):
     docs = spark.createDataFrame([(k, t, "en") for k, t in texts.items()], "doc_id long, text string, licences string")
     got = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
     assert got == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: ["CC-BY-NC-4.0", "Apache-2.0"], 5: [], 6: [], 7: [], 8: ["GPL-3.0"], 9: ["MIT"]}
+
+
+GPL = """This {0} is free software; you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation; either version {2} of the License, or
+(at your option) any later version."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+
+def commented(text, mark=" *"):
+    return "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+
+
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("This software is released under the MIT License.", ["MIT"]),
+        ("Our tool is licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        (GPL.format("program", "", 2), ["GPL-2.0-or-later"]),
+        (GPL.format("program", "", 3), ["GPL-3.0-or-later"]),
+        (GPL.format("library", "Lesser ", "2.1"), ["LGPL-2.1-or-later"]),
+        (GPL.format("program", "Affero ", 3), ["AGPL-3.0-or-later"]),
+        ("/*\n" + commented(GPL.format("program", "", 2)) + "\n */\nint x;", ["GPL-2.0-or-later"]),
+        ("/*\n" + commented(MIT) + "\n */\nint x;", ["MIT"]),
+        (commented(MIT, "#"), ["MIT"]),
+        ("/*\n" + commented(BSD + NAMES) + "\n */", ["BSD-3-Clause"]),
+        ("ISC License\n\nCopyright Example", ["ISC"]),
+        ("The data are available under CC0 1.0.", ["CC0-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
+        ("It is not licensed under the MIT License.", []),
+        ("Licensed under terms unlike the MIT License.", []),
+    ],
+)
+def test_licence_wordings(text, want):
+    assert licences.SentenceRules().match(text)[0] == want
