@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.llm import decontaminate, licences, pieces, simhash, substrings, suffixes, toxicity, url_rules, vectors, warc
+from farebox.llm import decontaminate, language, licences, pieces, ranking, simhash, substrings, suffixes, toxicity, url_rules, vectors, warc, whitening
 from farebox.llm.common import corpus_table
 from farebox.session import scratch_path
 
@@ -77,3 +78,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity probabilities of every document, by a chain trained on the labelled ones."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score_documents(docs, toxicity.train_chain(docs, corpus_table(spark, folder, "labels")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.best_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's value on each whitened component, one row for each."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return whitening.component_rows(vectors, whitening.fit_whitening(vectors))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a network that has not seen the held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = corpus_table(spark, folder, "documents")
+    network = language.train_network(docs.where(~held_out))
+    return language.predict_languages(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
