@@ -55,26 +55,3 @@ def fill_missing(c: str | Column, default) -> Column:
 def round_money(c: str | Column, scale: int = 2) -> Column:
     """Round through decimal so halves go away from zero, returned as double."""
     return F.round(_col(c).cast("decimal(38,9)"), scale).cast("double")
-
-
-# Scale used to add floating-point measures exactly.
-EXACT_SUM = "decimal(38,10)"
-LARGEST_EXACT = 1e15
-
-
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column computed exactly in decimal, returned as double.
-
-    Floating-point addition depends on the order rows arrive in; the decimal
-    sum does not, so the result is the same under any partitioning. NULL when
-    every value is NULL. A group with NaN, or with a value too large for the
-    decimal, gets the plain floating-point sum.
-    """
-    value = _col(c).cast("double")
-    odd = F.isnan(value) | (F.abs(value) >= LARGEST_EXACT)
-    return F.when(F.bool_or(odd), F.sum(value)).otherwise(F.sum(F.when(~odd, _col(c)).cast(EXACT_SUM)).cast("double"))
-
-
-def exact_avg(c: str | Column) -> Column:
-    """Mean of the non-NULL values from the exact sum; NULL when there are none."""
-    return exact_sum(c) / F.count(_col(c))

@@ -158,8 +158,9 @@ def parse_wall_clock(c: str | Column) -> Column:
     return F.when(col.rlike(WALL_CLOCK_TEXT), col.try_cast("timestamp_ntz"))
 
 
-def format_wall_clock(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    return F.date_format(_col(c), pattern)
+def format_wall_clock(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock timestamp, the same in every session zone."""
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def date_parts(c: str | Column) -> list[Column]:

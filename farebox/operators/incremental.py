@@ -19,6 +19,7 @@ This assumes a single writer per table and is not atomic across partitions.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +61,7 @@ def remove_own_scratch(spark: SparkSession, path: str) -> None:
 
 def _sql_literal(value) -> str:
     if value is None:
-        raise ValueError("a NULL partition value cannot be addressed")
+        return "NULL"
     if isinstance(value, datetime.datetime):
         return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
     if isinstance(value, datetime.date):
@@ -70,7 +71,7 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _ddl(df: DataFrame, exclude: str) -> str:
+def _ddl(df: DataFrame, exclude: str | None = None) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != exclude)
 
 
@@ -80,7 +81,6 @@ def empty_partitions(spark: SparkSession, path: str, partition_col: str, values:
     The table is registered for the statement only (an external table over
     ``path``; dropping the registration leaves the files).
     """
-    values = [v for v in values if v is not None]
     if not values:
         return
     current = spark.read.parquet(path)
@@ -168,17 +168,42 @@ def create_partitioned(df: DataFrame, path: str, partition_col: str, mode: str =
     write_partitioned(df, path, partition_col, mode=mode)
 
 
-def merge_insert_only(spark: SparkSession, source: DataFrame, path: str, key: str | list[str], partition_col: str | None = None) -> DataFrame:
+def merge_insert_only(
+    spark: SparkSession, source: DataFrame, path: str, key: str | list[str], partition_col: str | None = None, buckets: int | None = None
+) -> None:
     """Insert the source rows whose key is not yet in the table; never update.
 
     Rows of one batch sharing a new key all go in (the batch is not
-    deduplicated). The first run creates the table. Returns the rows inserted.
+    deduplicated). The first run creates the table.
+
+    Two layouts spare a load from shuffling all stored keys. A table partitioned
+    by ``partition_col``, which must be a function of the key, is compared only
+    in the source's partitions. With ``buckets`` the table is stored in so many
+    buckets by key: the source is dealt into the same ones and meets the stored
+    keys there. Their number is fixed for the life of a table.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    target = read_table(spark, path)
-    fresh = source if target is None else source.join(target.select(*keys), keys, "left_anti")
-    _append(fresh, path, partition_col)
-    return fresh
+    if partition_col:
+        target = read_table(spark, path)
+        if target is not None:
+            same_days = target.where(_in_partitions(partition_col, _distinct_values(source, partition_col)))
+            source = source.join(same_days.select(*keys), keys, "left_anti")
+        write_partitioned(source, path, partition_col, mode="append")
+        return
+    if not buckets:
+        target = read_table(spark, path)
+        fresh = source if target is None else source.join(target.select(*keys), keys, "left_anti")
+        fresh.write.mode("append").parquet(path)
+        return
+    table = f"farebox_buckets_{hashlib.md5(path.encode()).hexdigest()}"
+    clustered = ", ".join(f"`{k}`" for k in keys)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(source)}) USING parquet "
+        f"CLUSTERED BY ({clustered}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    stored = spark.table(table)
+    fresh = source.repartition(buckets, *keys).join(stored.select(*keys), keys, "left_anti")
+    fresh.select(*stored.columns).write.insertInto(table)
 
 
 def _append(rows: DataFrame, path: str, partition_col: str | None) -> None:

@@ -5,8 +5,6 @@
   lists to a child table) and append them to the trips table;
 * ``rest_feed_summary``: first pickup, last dropoff, credit-card share and
   total tips of the loaded feed, in one aggregate;
-* ``fetch_rest_resources``: fetch each feed's chain of pages through the
-  request fetcher, following ``Link`` headers on the executors;
 * ``product_brand_extract`` / ``brand_average_price``: products of the
   catalogue responses with chosen fields ('N/A' for an absent brand key),
   exported as JSON records, and the average price per brand.
@@ -18,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from farebox.functions.casts import exact_sum
 from farebox.operators.sinks import write_json
 from farebox.operators.transforms import conditional_share
 from farebox.session import scratch_path
@@ -59,6 +56,8 @@ TRIP_RECORD = StructType(
 )
 
 TRIP_TIMES = {"trip_pickup_date_time", "trip_dropoff_date_time"}
+# Fields that the endpoint declares but never fills.
+UNUSED_FIELDS = {"rate_code", "store_and_forward", "mta_tax"}
 
 
 def load_trip_feed(spark: SparkSession, pages: DataFrame, table_path: str) -> DataFrame:
@@ -67,7 +66,7 @@ def load_trip_feed(spark: SparkSession, pages: DataFrame, table_path: str) -> Da
     Returns the appended parent rows as read back. A rerun appends again.
     """
     recs = rest.records(rest.pages_until_empty(pages))
-    flat, children = rest.normalize(recs, TRIP_RECORD, timestamps=TRIP_TIMES)
+    flat, children = rest.normalize(recs, TRIP_RECORD, TRIP_TIMES, UNUSED_FIELDS)
     flat.write.mode("append").parquet(f"{table_path}/trips")
     for name, child in children.items():
         child.write.mode("append").parquet(f"{table_path}/trips__{name}")
@@ -85,7 +84,7 @@ def feed_summary(trips: DataFrame) -> DataFrame:
         F.min("trip_pickup_date_time").alias("start_date"),
         F.max("trip_dropoff_date_time").alias("end_date"),
         conditional_share(F.col("payment_type") == "Credit").alias("credit_share"),
-        exact_sum("tip_amt").alias("total_tips"),
+        F.sum("tip_amt").alias("total_tips"),
     )
 
 
@@ -93,19 +92,6 @@ def rest_feed_summary(spark: SparkSession, root: str) -> DataFrame:
     return feed_summary(rest_trip_load(spark, root))
 
 
-def fetch_rest_resources(spark: SparkSession, root: str, token: str | None = None) -> DataFrame:
-    """Fetch every feed's pages from its first page, following Link headers.
-
-    The request table holds one row per feed of the page store; the transport
-    serves the stored pages, so the same code runs against a live endpoint by
-    swapping in ``rest.http_transport``.
-    """
-    store = tables.table_path(root, "api_trip_pages")
-    feeds = tables.read_table(spark, root, "api_trip_pages", ["feed"]).distinct()
-    requests = feeds.select(F.col("feed").alias("request_key"), F.concat(F.lit("pages://"), "feed", F.lit("/1")).alias("url"))
-    return rest.fetch_requests(requests, lambda: rest.StoredPageTransport(store), token=token)
-
-
 # ---------------------------------------------------------------------------
 # Product catalogue
 

@@ -18,6 +18,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.functions.keys import fingerprint_of
 from farebox.operators import incremental as inc
@@ -26,6 +27,7 @@ from farebox.operators.sinks import write_partitioned
 from farebox.plans import warehouse as wh
 from farebox.session import scratch_path
 from farebox.sources import tables
+from farebox.sources.files import external_table
 
 # Fields whose equality makes two yellow rows the same delivered record.
 FINGERPRINT_FIELDS = [
@@ -93,6 +95,9 @@ GREEN_RAW_COLUMNS = [
 # Green files deliver these whole numbers as floating-point values.
 GREEN_INT_COLUMNS = ["passenger_count", "payment_type", "trip_type"]
 
+# Buckets of the trip tables by fingerprint; about one for each 128 MB of stored keys.
+KEY_BUCKETS = 8
+
 FILE_MONTH = re.compile(r"(\d{4}-\d{2})")
 
 
@@ -123,14 +128,10 @@ def stamp_green_rows(raw: DataFrame) -> DataFrame:
     return raw.select(fingerprint, F.col("source_file").alias("filename"), *map(typed, GREEN_RAW_COLUMNS))
 
 
-def load_trip_month(spark: SparkSession, month_rows: DataFrame, staging_path: str, target_path: str) -> DataFrame:
-    """Stage one month's file (truncate and reload) and merge it insert-only.
-
-    Returns the rows inserted by this run.
-    """
+def load_trip_month(spark: SparkSession, month_rows: DataFrame, staging_path: str, target_path: str) -> None:
+    """Stage one month's file (truncate and reload) and merge it insert-only."""
     month_rows.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    return inc.merge_insert_only(spark, staged, target_path, "unique_row_id")
+    inc.merge_insert_only(spark, spark.read.parquet(staging_path), target_path, "unique_row_id", buckets=KEY_BUCKETS)
 
 
 def monthly_files(raw: DataFrame) -> list[str]:
@@ -193,24 +194,12 @@ def months_between(first: str, last: str) -> list[str]:
     return out
 
 
-def backfill_months(
-    spark: SparkSession,
-    raw: DataFrame,
-    target_path: str,
-    first: str,
-    last: str,
-    service: str = "yellow",
-    fields: list[str] | None = None,
-    binary: bool = False,
-    partition_col: str | None = None,
-) -> DataFrame:
-    """Load the files of months ``first``..``last`` in one read, idempotently."""
+def backfill_months(spark: SparkSession, raw: DataFrame, target_path: str, first: str, last: str, service: str = "yellow") -> None:
+    """Load a service's files of months ``first``..``last`` in one read, idempotently."""
     names = [f"{service}_tripdata_{m}.csv.gz" for m in months_between(first, last)]
-    span = raw.where(F.col("source_file").isin(names))
-    kept = earliest_file_rows(stamp_rows(span, fields, binary))
-    if partition_col:
-        kept = kept.withColumn(partition_col, F.to_date("tpep_pickup_datetime"))
-    return inc.merge_insert_only(spark, kept, target_path, "unique_row_id", partition_col=partition_col)
+    stamp = {"yellow": stamp_rows, "green": stamp_green_rows}[service]
+    kept = earliest_file_rows(stamp(raw.where(F.col("source_file").isin(names))))
+    inc.merge_insert_only(spark, kept, target_path, "unique_row_id", buckets=KEY_BUCKETS)
 
 
 def backfill_trip_months_job(spark: SparkSession, root: str, first: str = "2023-03", last: str = "2023-08") -> DataFrame:
@@ -220,16 +209,29 @@ def backfill_trip_months_job(spark: SparkSession, root: str, first: str = "2023-
     return spark.read.parquet(target).select(*LOADED_COLUMNS)
 
 
-def partitioned_monthly_trip_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled cloud load: five-field binary fingerprint into a table partitioned by pickup date."""
-    raw = tables.yellow(spark, root)
-    months = sorted({FILE_MONTH.search(n).group(1) for n in monthly_files(raw) if FILE_MONTH.search(n)})
-    target = scratch_path(spark, "partitioned_monthly_trip_load") + "/trips"
-    if months:
-        backfill_months(
-            spark, raw, target, months[0], months[-1], fields=SHORT_FINGERPRINT_FIELDS, binary=True, partition_col="pickup_date"
-        )
-    return spark.read.parquet(target).select(*LOADED_COLUMNS)
+def load_month_by_day(spark: SparkSession, location: str, schema: StructType, names: str, staging_path: str, target_path: str) -> None:
+    """Load one month's yellow file into the table partitioned by pickup date, for a monthly schedule.
+
+    The file is declared as the external table ``<names>_files`` where it lies.
+    Its rows go to the catalog table ``<names>_staging``, emptied first, with a
+    short binary fingerprint and the file name. Those whose fingerprint the trip
+    table lacks are then inserted, so loading a month again adds nothing.
+    """
+    delivered = external_table(spark, f"{names}_files", location, "parquet", schema)
+    stamped = stamp_rows(delivered, SHORT_FINGERPRINT_FIELDS, binary=True)
+    inc.reload_staging(spark, stamped.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")), f"{names}_staging", staging_path)
+    # The fingerprint covers the pickup time, so equal ones share a pickup date.
+    inc.merge_insert_only(spark, spark.table(f"{names}_staging"), target_path, "unique_row_id", partition_col="pickup_date")
+
+
+def partitioned_monthly_trip_load_job(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
+    """Load every monthly yellow file in month order into the table partitioned by pickup date."""
+    raw, base = tables.yellow(spark, root), scratch_path(spark, "partitioned_monthly_trip_load")
+    target_path, names = target_path or f"{base}/trips", f"yellow_{base.rsplit('-', 1)[-1]}"
+    write_partitioned(raw.withColumn("file", F.col("source_file")), f"{base}/delivered", "file")
+    for file in monthly_files(raw):
+        load_month_by_day(spark, f"{base}/delivered/file={file}", raw.schema, names, f"{base}/staging", target_path)
+    return spark.read.parquet(target_path).select(*LOADED_COLUMNS)
 
 
 def write_fingerprinted_by_day(raw: DataFrame, path: str) -> None:

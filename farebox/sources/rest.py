@@ -10,13 +10,11 @@ position.
 
 ``fetch_requests`` fetches URLs on executors (``mapInPandas``): each request
 row's ``Link``-header chain is followed inside one task, with an optional
-bearer token. The transport is pluggable, so tests and offline runs serve
-pages from a stored page table instead of the network.
+bearer token. The transport can be replaced, for other protocols and in tests.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -88,17 +86,17 @@ def normalize(
     recs: DataFrame,
     schema: StructType,
     timestamps: set[str] | None = None,
-    drop_empty: bool = True,
+    left_out: set[str] | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Tabular records and child tables from record JSON parsed with ``schema``.
 
     Returns (parent rows, {list field: child rows}). ``timestamps`` names
-    output columns of ``yyyy-MM-dd HH:mm:ss`` text to parse. With
-    ``drop_empty``, columns that are
-    NULL in every record are left out (found with one aggregate).
+    output columns of ``yyyy-MM-dd HH:mm:ss`` text to parse. Output columns in
+    ``left_out`` are not kept; all others are, whatever the records hold.
     """
     parsed = recs.withColumn("__r", F.from_json("record", schema))
     cols, lists = _flatten(schema, [], [])
+    cols = [(name, path) for name, path in cols if name not in (left_out or ())]
     timestamps = timestamps or set()
     keys = ["feed", "page_number", "record_index"]
 
@@ -111,9 +109,6 @@ def normalize(
         return c.alias(name)
 
     flat = parsed.select(*keys, *[value(n, p) for n, p in cols])
-    if drop_empty and cols:
-        counts = flat.agg(*[F.count(n).alias(n) for n, _ in cols]).first().asDict()
-        flat = flat.select(*keys, *[n for n, _ in cols if counts[n] > 0])
     children = {}
     for name, path in lists:
         c = F.col("__r")
@@ -187,28 +182,3 @@ def fetch_requests(
             yield pd.DataFrame(out, columns=["request_key", "url", "page", "status", "body"])
 
     return requests.select("request_key", "url").mapInPandas(run, FETCH_SCHEMA)
-
-
-class StoredPageTransport:
-    """Serves ``pages://<feed>/<n>`` from a stored page table (Parquet), with Link headers.
-
-    Each lookup reads only the matching row group data through a pyarrow
-    filter, inside the task. A page with an empty JSON array has no next link.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, url: str, headers: dict) -> tuple[int, dict, str]:
-        import pyarrow.parquet as pq
-
-        m = re.match(r"^pages://([^/]+)/(\d+)$", url)
-        if not m:
-            return 404, {}, ""
-        feed, number = m.group(1), int(m.group(2))
-        table = pq.read_table(self.path, columns=["body"], filters=[("feed", "=", feed), ("page_number", "=", number)])
-        if table.num_rows == 0:
-            return 404, {}, ""
-        body = table.column("body")[0].as_py()
-        link = {} if json.loads(body) == [] else {"Link": f'<pages://{feed}/{number + 1}>; rel="next"'}
-        return 200, link, body

@@ -63,15 +63,18 @@ def test_rest_trip_load(spark, small_root, odd_root, which):
     assert summary.credit_share == pytest.approx(100.0 * sum(r.get("Payment_Type") == "Credit" for r in recs) / len(recs))
 
 
-def test_fetch_follows_links(spark, small_root):
-    fetched = feeds.fetch_rest_resources(spark, small_root).collect()
-    pages = _pages(spark, small_root)
-    for feed in {p["feed"] for p in pages}:
-        mine = sorted((r.page, r.body) for r in fetched if r.request_key == feed)
-        numbered = {p["page_number"]: p["body"] for p in pages if p["feed"] == feed}
-        # Pages are followed up to and including the first empty one, never past it.
-        assert [b for _, b in mine][-1] == "[]"
-        assert mine == [(n, numbered[n]) for n in range(1, len(mine) + 1)]
+def test_fetch_follows_links(spark):
+    # Pages and their links are made up for the test.
+    pages = {"u1": ("[1]", "u2"), "u2": ("[2]", None), "v1": ("[3]", None)}
+
+    def transport(url, headers):
+        assert headers["Authorization"] == "Bearer made-up"
+        body, following = pages[url]
+        return 200, {"link": f'<{following}>; rel="next"'} if following else {}, body
+
+    requests = spark.createDataFrame([("u", "u1"), ("v", "v1")], "request_key string, url string")
+    fetched = rest.fetch_requests(requests, lambda: transport, token="made-up").collect()
+    assert sorted((r.request_key, r.page, r.body) for r in fetched) == [("u", 1, "[1]"), ("u", 2, "[2]"), ("v", 1, "[3]")]
 
 
 def test_brand_average_price(spark, small_root):

@@ -1,14 +1,15 @@
 """Rows that table writes must keep, and keys and sums that must not depend on the session."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from farebox.functions.casts import exact_avg, exact_sum
 from farebox.functions.keys import fingerprint_of
+from farebox.functions.time import format_wall_clock
 from farebox.operators import incremental
+from farebox.plans import loads
 from farebox.session import scratch_path
+from farebox.sources import tables
 from farebox.sources.files import path_exists
 
 
@@ -33,11 +34,60 @@ def test_keys_ignore_the_session_zone_and_the_sign_of_zero(spark):
     assert before == after and before[0] == before[2] != before[1]
 
 
-def test_sums_carry_nan_and_huge_values(spark):
-    frame = spark.createDataFrame([("a", math.nan), ("a", 4.0), ("b", 1e30), ("b", 1.0), ("c", 0.1), ("c", 0.2), ("c", None), ("d", None)], "k string, v double")
-    got = {r.k: (r.s, r.m) for r in frame.groupBy("k").agg(exact_sum("v").alias("s"), exact_avg("v").alias("m")).collect()}
-    assert all(map(math.isnan, got["a"]))
-    assert (got["b"], got["c"], got["d"]) == ((1e30, 5e29), (0.3, 0.15), (None, None))
+def test_upsert_moves_the_last_row_out_of_the_null_partition(spark):
+    path = scratch_path(spark, "null-partition")
+    schema = "id int, day string, v int"
+    incremental.merge_upsert(spark, spark.createDataFrame([(1, None, 1), (3, "a", 3)], schema), path, ["id"], "day")
+    incremental.merge_upsert(spark, spark.createDataFrame([(1, "a", 10)], schema), path, ["id"], "day")
+    assert sorted((r.id, r.day, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a", 10), (3, "a", 3)]
+    incremental.delete_insert(spark, spark.createDataFrame([(3, None, 30)], schema), path, "id", "day")
+    assert sorted((r.id, r.day, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a", 10), (3, None, 30)]
+
+
+def test_insert_only_merge_leaves_stored_rows_in_their_buckets(spark, capsys):
+    path = scratch_path(spark, "buckets")
+    rows = spark.range(5000).selectExpr("md5(cast(id AS string)) AS k", "id AS v")
+    for most in (3000, 5000, 5000):
+        incremental.merge_insert_only(spark, rows.where(F.col("v") < most), path, "k", buckets=8)
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == list(range(5000))
+    table = next(t.name for t in spark.catalog.listTables() if spark.sql(f"DESCRIBE EXTENDED {t.name}").where(F.col("data_type").contains(path)).count())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows.repartition(8, "k").join(spark.table(table).select("k"), "k", "left_anti").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_wall_clock_text_ignores_the_session_zone(spark):
+    frame = spark.createDataFrame([(datetime(2024, 3, 31, 2, 30),)], "t timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert frame.select(format_wall_clock("t")).first()[0] == "2024-03-31 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_green_backfill(spark, small_root):
+    path = scratch_path(spark, "green-backfill")
+    green = tables.green(spark, small_root)
+    for last in ("2023-04", "2023-05"):
+        loads.backfill_months(spark, green, path, "2023-03", last, service="green")
+    kept = loads.earliest_file_rows(loads.stamp_green_rows(green.where(loads.file_month().between("2023-03", "2023-05"))))
+    assert spark.read.parquet(path).exceptAll(kept.select(*spark.read.parquet(path).columns)).count() == 0
+    assert spark.read.parquet(path).count() == kept.count() > 0
+
+
+def test_loading_months_by_day_again_adds_nothing(spark, odd_root):
+    base, raw = scratch_path(spark, "by-day"), tables.yellow(spark, odd_root)
+    files = [f"yellow_tripdata_2023-0{m}.csv.gz" for m in (1, 2)]
+    for file in files:
+        raw.where(F.col("source_file") == file).write.parquet(f"{base}/{file}")
+    for file in files * 2:
+        loads.load_month_by_day(spark, f"{base}/{file}", raw.schema, "monthly_test", f"{base}/staging", f"{base}/trips")
+    want = loads.earliest_file_rows(loads.stamp_rows(raw.where(F.col("source_file").isin(files)), loads.SHORT_FINGERPRINT_FIELDS, binary=True))
+    got = spark.read.parquet(f"{base}/trips").select(*loads.LOADED_COLUMNS)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*loads.LOADED_COLUMNS).collect()))
 
 
 def test_high_water_mark_is_wall_clock_text(spark):
