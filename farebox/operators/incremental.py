@@ -251,6 +251,33 @@ def merge_upsert(
     remove_own_scratch(spark, stage_path)
 
 
+def merge_totals(
+    spark: SparkSession, source: DataFrame, path: str, keys: list[str], totals: dict[str, str], partition_col: str, batch: str
+) -> None:
+    """Fold a batch's partial totals into the table's rows with the same keys.
+
+    ``totals`` gives each measure's aggregate (``sum``, ``min`` or ``max``).
+    ``partition_col`` must be a function of the keys. Every partition records
+    the last ``batch`` folded into it in the column ``applied``, written together
+    with the totals, so a batch that is replayed after a failure counts once.
+    """
+    source = source.select(*dict.fromkeys([*keys, *totals, partition_col])).withColumn("applied", F.lit(batch))
+    target = read_table(spark, path)
+    if target is None:
+        write_partitioned(source, path, partition_col, mode="append")
+        return
+    staged, stage_path, touched = stage_batch(spark, source, partition_col, "totals_batch")
+    stored = target.where(_in_partitions(partition_col, touched))
+    done = set(_distinct_values(stored.where(F.col("applied") == batch), partition_col))
+    left = [v for v in touched if v not in done]
+    if left:
+        both = stored.unionByName(staged).where(_in_partitions(partition_col, left))
+        measures = [F.expr(f"{how}(`{name}`)").cast(source.schema[name].dataType).alias(name) for name, how in totals.items()]
+        merged = both.groupBy(*dict.fromkeys([*keys, partition_col])).agg(*measures, F.lit(batch).alias("applied"))
+        rewrite_partitions(spark, path, partition_col, left, merged.select(*source.columns), label="totals")
+    remove_own_scratch(spark, stage_path)
+
+
 def _null_safe(rows: DataFrame, batch_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Semi or anti join on ``keys`` where NULL matches NULL (keys prefixed ``__key_`` on the right)."""
     cond = None

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import epoch_micros
 from farebox.operators.joins import bounded_broadcast
+from farebox.operators.sinks import write_parquet
 
 REPORT_SCHEMA = "check_name string, column_name string, failures bigint, status string"
 
@@ -30,7 +31,7 @@ class Check:
     kind: str
     column: str
     values: list = field(default_factory=list)
-    parent: DataFrame | None = None
+    parent: DataFrame | str | None = None
     parent_key: str | None = None
 
 
@@ -38,15 +39,16 @@ def not_null(column: str) -> Check:
     return Check("not_null", column)
 
 
-def unique(column: str) -> Check:
-    return Check("unique", column)
+def unique(*columns: str) -> Check:
+    """No two rows share a value of the column, or of all the columns together; NULLs don't count."""
+    return Check("unique", ",".join(columns))
 
 
 def accepted_values(column: str, values: list) -> Check:
     return Check("accepted_values", column, values=list(values))
 
 
-def relationships(column: str, parent: DataFrame, parent_key: str) -> Check:
+def relationships(column: str, parent: DataFrame | str, parent_key: str) -> Check:
     return Check("relationships", column, parent=parent, parent_key=parent_key)
 
 
@@ -74,11 +76,10 @@ def failing_rows(df: DataFrame, check: Check) -> DataFrame:
     cond = _row_failure(check)
     if cond is not None:
         return df.where(cond)
-    c = F.col(check.column)
     if check.kind == "unique":
-        return df.where(c.isNotNull()).groupBy(check.column).agg(F.count(F.lit(1)).alias("occurrences")).where(
-            F.col("occurrences") > 1
-        )
+        columns = check.column.split(",")
+        return df.dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    c = F.col(check.column)
     if check.kind == "accepted_values":
         return df.where(c.isNotNull() & ~c.isin(check.values)).select(check.column).distinct()
     if check.kind == "relationships":
@@ -127,6 +128,27 @@ def check_table(df: DataFrame, checks: list[Check]) -> DataFrame:
     )
 
 
+def write_checked(df: DataFrame, checks: list[Check], path: str) -> tuple[int, list[int]]:
+    """Write ``df`` to ``path`` and test it: the number of rows, and of failures for each check.
+
+    Tests of single rows are counted while the rows are written; only key tests
+    read the table again. Values outside an accepted list count once a row.
+    """
+
+    def failing(check: Check) -> Column | None:
+        if check.kind == "accepted_values":
+            return ~F.col(check.column).isin(check.values)
+        return _row_failure(check)
+
+    counted = [i for i, c in enumerate(checks) if failing(c) is not None]
+    seen = Observation()
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(failing(checks[i])).alias(str(i)) for i in counted])
+    write_parquet(observed, path, mode="overwrite")
+    table = df.sparkSession.read.parquet(path)
+    failures = [seen.get[str(i)] if i in counted else failing_rows(table, c).count() for i, c in enumerate(checks)]
+    return seen.get["rows"], failures
+
+
 def keep_failing_rows(df: DataFrame, checks: list[Check], report: DataFrame, path: str) -> DataFrame:
     """Write the failing rows of each failed check to ``<path>/<check>-<column>``; return the report, computed once."""
     results = report.collect()

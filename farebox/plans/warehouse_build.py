@@ -1,92 +1,110 @@
-"""The warehouse build: models in order, tables written, tests enforced.
-
-``build_warehouse`` runs the models the way a scheduled build does:
-
-1. the zone lookup is loaded with declared types and written as the zone
-   dimension;
-2. staged trips and cleaned trips are published as views;
-3. the fact is checked against its contract and written (or refreshed)
-   partitioned by pickup date (``loads.refresh_fact``);
-4. the monthly mart is written from the fact table;
-5. the mart's tests run (key unique and not NULL, total and count not NULL,
-   service accepted) and any failure stops the build.
+"""Builds of the warehouse tables.
+
+``build_warehouse`` builds every model in order and runs its declared tests; what
+depends on a failed model is skipped. From a shell, which gets exit code 1 if any
+model failed:
+
+    python -m farebox.plans.warehouse_build <folder of raw tables> <target folder>
+
+``refresh_warehouse`` keeps existing tables current instead: the fact takes only
+trips newer than its latest, and the report is written anew.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from farebox.operators import quality as q
-from farebox.operators.sinks import materialize_view, write_parquet
+from farebox.operators.models import Model, build_models
+from farebox.operators.sinks import write_parquet
 from farebox.plans import loads
 from farebox.plans import warehouse as wh
-from farebox.session import scratch_path
+from farebox.session import build_session, scratch_path
 from farebox.sources import tables
-
-# Declared types of the zone lookup.
-ZONE_LOOKUP_SCHEMA = StructType(
-    [
-        StructField("locationid", IntegerType()),
-        StructField("borough", StringType()),
-        StructField("zone", StringType()),
-        StructField("service_zone", StringType()),
+from farebox.sources.files import load_seed, path_exists
+
+# Declared types of the lookups.
+LOOKUPS = {
+    "taxi_zones": "locationid int, borough string, zone string, service_zone string",
+    "payment_types": "payment_type int, description string",
+}
+
+SERVICE_TEST = q.accepted_values("service_type", ["Green", "Yellow"])
+TRIP_TESTS = [
+    q.unique("trip_id"),
+    *map(q.not_null, ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]),
+    SERVICE_TEST,
+]
+STAGING_TESTS = [q.not_null("vendor_id"), q.not_null("pickup_datetime")]
+REVENUE_KEY = ["pickup_zone", "revenue_month", "service_type"]
+REVENUE_TESTS = [
+    q.unique(*REVENUE_KEY),
+    *map(q.not_null, [*REVENUE_KEY, "revenue_monthly_total_amount", "total_monthly_trips"]),
+    SERVICE_TEST,
+]
+
+
+def lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A lookup with its declared types, from ``<name>.csv`` if it was delivered so, else from the table."""
+    delivered = f"{root}/{name}.csv"
+    return load_seed(spark, delivered if path_exists(spark, delivered) else tables.table_path(root, name), LOOKUPS[name])
+
+
+def warehouse_models(spark: SparkSession, root: str) -> list[Model]:
+    """Every model after those it needs, over a folder of raw tables."""
+    return [
+        Model("taxi_zones", lambda: lookup(spark, root, "taxi_zones")),
+        Model("payment_types", lambda: lookup(spark, root, "payment_types"), tests=[q.unique("payment_type"), q.not_null("payment_type")]),
+        Model("stage_green_trips", lambda: wh.stage_green_trips(spark, root), tests=STAGING_TESTS),
+        Model("stage_yellow_trips", lambda: wh.stage_yellow_trips(spark, root), tests=STAGING_TESTS),
+        Model("stage_fhv_trips", lambda: wh.stage_fhv_trips(spark, root)),
+        Model("trips_unioned", wh.trips_unioned, ["stage_green_trips", "stage_yellow_trips"]),
+        Model("trips_clean", wh.trips_clean, ["trips_unioned", "payment_types"], TRIP_TESTS),
+        Model("dim_zones", wh.dim_zones, ["taxi_zones"], [q.unique("location_id"), q.not_null("location_id")]),
+        Model(
+            "fact_trips",
+            wh.fact_trips,
+            ["trips_clean", "dim_zones"],
+            [*TRIP_TESTS, *[q.relationships(f"{role}_location_id", "dim_zones", "location_id") for role in ("pickup", "dropoff")]],
+        ),
+        Model("dim_vendors", wh.dim_vendors, ["fact_trips"], [q.unique("vendor_id"), q.not_null("vendor_id")]),
+        Model("monthly_zone_revenue", wh.monthly_zone_revenue, ["fact_trips"], REVENUE_TESTS),
     ]
-)
-
-MART_KEY = ["pickup_zone", "revenue_month", "service_type"]
 
 
-def mart_tests(mart: DataFrame) -> DataFrame:
-    checks = [
-        q.not_null("pickup_zone"),
-        q.not_null("revenue_month"),
-        q.not_null("service_type"),
-        q.not_null("revenue_monthly_total_amount"),
-        q.not_null("total_monthly_trips"),
-        q.accepted_values("service_type", ["Green", "Yellow"]),
-    ]
-    grain = q.check_unique_combination(mart, MART_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    return q.check_table(mart, checks).unionByName(
-        grain.select(
-            F.lit("unique_combination").alias("check_name"),
-            F.lit(",".join(MART_KEY)).alias("column_name"),
-            "failures",
-            q.status_of(F.col("failures")).alias("status"),
-        )
-    )
+def build_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build and test every model under ``target``; one row for each with its rows, tests and status."""
+    return build_models(spark, warehouse_models(spark, root), target or scratch_path(spark, "warehouse"))
 
 
-def build_warehouse(spark: SparkSession, root: str, target: str, enforce_tests: bool = True) -> dict[str, str]:
-    """Build dimension, fact and mart tables under ``target``; returns their paths.
-
-    With ``enforce_tests`` a failing mart test stops the build
-    (``quality.ChecksFailed``); without it the tables are left for a report.
-    """
-    paths = {name: f"{target}/{name}" for name in ("dim_zones", "fct_trips", "fct_monthly_zone_revenue")}
-    zones_raw = spark.read.schema(ZONE_LOOKUP_SCHEMA).parquet(tables.table_path(root, "taxi_zones"))
-    write_parquet(wh.dim_zones(zones_raw), paths["dim_zones"], mode="overwrite")
-    green, yellow = tables.green(spark, root), tables.yellow(spark, root)
-    materialize_view(wh.stage_green(green), "stg_green_tripdata")
-    materialize_view(wh.stage_yellow(yellow), "stg_yellow_tripdata")
-    loads.refresh_fact(spark, green, yellow, tables.payment_types(spark, root), zones_raw, paths["fct_trips"])
-    mart = wh.monthly_zone_revenue(loads.read_fact(spark, paths["fct_trips"]))
-    write_parquet(mart, paths["fct_monthly_zone_revenue"], mode="overwrite")
-    if enforce_tests:
-        q.enforce(mart_tests(spark.read.parquet(paths["fct_monthly_zone_revenue"])))
+def refresh_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Bring the zone dimension, the fact and the revenue report under ``target`` up to date; returns their paths."""
+    paths = {name: f"{target}/{name}" for name in ("dim_zones", "fact_trips", "monthly_zone_revenue")}
+    zones = lookup(spark, root, "taxi_zones")
+    write_parquet(wh.dim_zones(zones), paths["dim_zones"], mode="overwrite")
+    loads.refresh_fact(spark, tables.green(spark, root), tables.yellow(spark, root), lookup(spark, root, "payment_types"), zones, paths["fact_trips"])
+    write_report(spark, loads.read_fact(spark, paths["fact_trips"]), target)
     return paths
 
 
+def write_report(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
+    """Write the revenue report and, beside it, the results of its tests; returns the report whatever they are."""
+    _, failures = q.write_checked(wh.monthly_zone_revenue(fact), REVENUE_TESTS, f"{target}/monthly_zone_revenue")
+    results = [(t.kind, t.column, count, "fail" if count else "pass") for t, count in zip(REVENUE_TESTS, failures)]
+    write_parquet(spark.createDataFrame(results, q.REPORT_SCHEMA).coalesce(1), f"{target}/monthly_zone_revenue_tests", mode="overwrite")
+    return spark.read.parquet(f"{target}/monthly_zone_revenue")
+
+
 def monthly_zone_revenue_build(spark: SparkSession, root: str) -> DataFrame:
-    """Full build over a warehouse folder; returns the mart table."""
-    paths = build_warehouse(spark, root, scratch_path(spark, "warehouse"))
-    return spark.read.parquet(paths["fct_monthly_zone_revenue"])
+    """The revenue report of a folder of raw tables, written and tested."""
+    return write_report(spark, wh.build_fact(spark, root), scratch_path(spark, "monthly_zone_revenue"))
 
 
 def fact_trips_build(spark: SparkSession, root: str) -> DataFrame:
     """First build of the fact table (contract checked, written by pickup date), read back."""
-    path = scratch_path(spark, "fact_trips") + "/fct_trips"
+    path = scratch_path(spark, "fact_trips") + "/fact_trips"
     loads.refresh_fact(
         spark, tables.green(spark, root), tables.yellow(spark, root), tables.payment_types(spark, root), tables.zones(spark, root), path
     )
@@ -96,6 +114,16 @@ def fact_trips_build(spark: SparkSession, root: str) -> DataFrame:
 def dim_zones_build(spark: SparkSession, root: str) -> DataFrame:
     """The zone lookup loaded with declared types and written as the dimension table."""
     path = scratch_path(spark, "dim_zones")
-    zones_raw = spark.read.schema(ZONE_LOOKUP_SCHEMA).parquet(tables.table_path(root, "taxi_zones"))
-    write_parquet(wh.dim_zones(zones_raw), path)
+    write_parquet(wh.dim_zones(lookup(spark, root, "taxi_zones")), path)
     return spark.read.parquet(path)
+
+
+def main(root: str, target: str) -> int:
+    """Build the warehouse, print the report, and return 1 if any model failed or was skipped."""
+    report = build_warehouse(build_session(), root, target)
+    report.show(100, truncate=False)
+    return int(report.where("status != 'pass'").count() > 0)
+
+
+if __name__ == "__main__":
+    sys.exit(main(*sys.argv[1:]))

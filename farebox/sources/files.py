@@ -204,8 +204,9 @@ def external_table(
 
 
 def load_seed(spark: SparkSession, path: str, schema: StructType | str, name: str | None = None) -> DataFrame:
-    """A typed lookup CSV; saved as a catalog table when ``name`` is given."""
-    df = spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
+    """A lookup file (CSV with a header, or Parquet) with declared types; saved as a catalog table when ``name`` is given."""
+    reader = spark.read.schema(schema)
+    df = reader.option("header", "true").option("mode", "FAILFAST").csv(path) if path.endswith(".csv") else reader.parquet(path)
     if name:
         df.write.mode("overwrite").saveAsTable(name)
         return spark.table(name)

@@ -3,10 +3,11 @@
 Every job reads the topic from the earliest message, decodes it, aggregates
 with Structured Streaming and writes through a sink that survives restarts:
 
-* keyed results (zone windows, sliding windows, sessions) are upserted into
-  a table partitioned by window day, inside ``foreachBatch``; replaying a
-  micro-batch after a failure rewrites the same rows, so the sink is
-  idempotent, and the checkpoint keeps offsets and window state;
+* window totals (zone windows, sliding windows) are counted within each
+  micro-batch and added to a table partitioned by window day. The stream keeps
+  no state, so it can run for ever, a message corrects its window however late
+  it is, and the table records the batches it holds, so none counts twice;
+* sessions are upserted into such a table once they are closed;
 * final results (hourly tips) are appended once per window when the
   watermark passes its end;
 * running totals use complete mode.
@@ -18,6 +19,7 @@ in the topic and stops, which is how the query functions run them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,34 @@ def upsert_batches(sink_path: str, keys: list[str], day_col: str = "window_day")
     return apply
 
 
+def run_window_totals(
+    events: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    sink_path: str,
+    checkpoint: str,
+    keys: list[str],
+    totals: dict[str, str],
+    available_now: bool = True,
+    after: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Add each micro-batch's window totals to the table at ``sink_path``.
+
+    ``count`` turns a batch's events into rows of ``keys``, ``totals`` (see
+    ``merge_totals``) and ``window_day``. ``after`` is called with each batch
+    once its totals are stored.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        inc.merge_totals(batch.sparkSession, count(batch), sink_path, keys, totals, "window_day", f"{checkpoint}:{batch_id}")
+        if after:
+            after(batch)
+
+    query = _trigger(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), available_now).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def _with_window_columns(agg: DataFrame, window_col: str = "window") -> DataFrame:
     start = to_wall_clock(F.col(f"{window_col}.start"))
     end = to_wall_clock(F.col(f"{window_col}.end"))
@@ -89,29 +119,20 @@ def read_sink(spark: SparkSession, sink_path: str, columns: list[str], schema: s
 
 
 # ---------------------------------------------------------------------------
-# Aggregations (streaming DataFrames in, streaming DataFrames out)
+# Aggregations of decoded messages
 
 
-def zone_window_revenue(yellow: DataFrame, size: str = "1 hour", watermark: str | None = None) -> DataFrame:
-    """Trips and revenue per pickup zone per tumbling event-time window.
-
-    Without a watermark every late message still corrects its window (state is
-    kept for all windows); with one, state older than it is dropped.
-    """
-    valid = yellow.where(F.col("valid"))
-    if watermark:
-        valid = valid.withWatermark("event_time", watermark)
-    agg = valid.groupBy(F.window("event_time", size), "PULocationID").agg(
+def zone_window_revenue(yellow: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Trips and revenue per pickup zone per tumbling event-time window."""
+    agg = yellow.where(F.col("valid")).groupBy(F.window("event_time", size), "PULocationID").agg(
         F.count(F.lit(1)).alias("num_trips"), F.sum("total_amount").alias("total_revenue")
     )
     return _with_window_columns(agg)
 
 
-def zone_window_counts(stream: DataFrame, size: str, slide: str | None = None, watermark: str | None = None) -> DataFrame:
+def zone_window_counts(stream: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Message counts per pickup zone per tumbling (or sliding) event-time window."""
     valid = stream.where(F.col("valid"))
-    if watermark:
-        valid = valid.withWatermark("event_time", watermark)
     window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     agg = valid.groupBy(window, "PULocationID").agg(F.count(F.lit(1)).alias("num_trips"))
     return _with_window_columns(agg)
@@ -176,9 +197,9 @@ ZONE_REVENUE_SCHEMA = "window_start timestamp_ntz, PULocationID int, num_trips b
 
 
 def run_zone_hourly_revenue(spark: SparkSession, topic: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
-    """Hourly trips and revenue per zone, upserted on (window_start, zone)."""
-    agg = zone_window_revenue(msg.decode_yellow(topic)).select(*ZONE_REVENUE_COLUMNS, "window_day")
-    return run_upsert(agg, sink_path, checkpoint, ["window_start", "PULocationID"], available_now)
+    """Hourly trips and revenue per zone, kept by (window_start, zone)."""
+    totals = {"num_trips": "sum", "total_revenue": "sum"}
+    return run_window_totals(msg.decode_yellow(topic), zone_window_revenue, sink_path, checkpoint, ["window_start", "PULocationID"], totals, available_now)
 
 
 def zone_hourly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -188,24 +209,20 @@ def zone_hourly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_pickups_5min_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per pickup zone per five-minute window of green rides, upserted."""
-    base = scratch_path(spark, "zone_pickups_5min_stream")
-    agg = zone_window_counts(msg.decode_green(_topic(spark, root)), "5 minutes").select(
-        "window_start", "PULocationID", "num_trips", "window_day"
-    )
-    run_upsert(agg, f"{base}/sink", f"{base}/checkpoint", ["window_start", "PULocationID"])
+    """Trips per pickup zone per five-minute window of green rides."""
+    base, events = scratch_path(spark, "zone_pickups_5min_stream"), msg.decode_green(_topic(spark, root))
+    count = partial(zone_window_counts, size="5 minutes")
+    run_window_totals(events, count, f"{base}/sink", f"{base}/checkpoint", ["window_start", "PULocationID"], {"num_trips": "sum"})
     return read_sink(
         spark, f"{base}/sink", ["window_start", "PULocationID", "num_trips"], "window_start timestamp_ntz, PULocationID int, num_trips bigint"
     )
 
 
 def zone_sliding_peaks_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per pickup zone in one-hour windows sliding every 15 minutes (yellow), upserted."""
-    base = scratch_path(spark, "zone_sliding_peaks_stream")
-    agg = zone_window_counts(msg.decode_yellow(_topic(spark, root)), "1 hour", "15 minutes").select(
-        "window_start", "window_end", "PULocationID", "num_trips", "window_day"
-    )
-    run_upsert(agg, f"{base}/sink", f"{base}/checkpoint", ["window_start", "PULocationID"])
+    """Trips per pickup zone in one-hour windows sliding every 15 minutes (yellow)."""
+    base, events = scratch_path(spark, "zone_sliding_peaks_stream"), msg.decode_yellow(_topic(spark, root))
+    count, keys = partial(zone_window_counts, size="1 hour", slide="15 minutes"), ["window_start", "window_end", "PULocationID"]
+    run_window_totals(events, count, f"{base}/sink", f"{base}/checkpoint", keys, {"num_trips": "sum"})
     return read_sink(
         spark,
         f"{base}/sink",

@@ -3,8 +3,7 @@
 Windows are updated in place while the watermark (latest event time minus
 ``delay + lateness``) has not passed their end: a row arriving late but within
 the lateness corrects its window's count in the sink. Rows older than the
-watermark are dropped by Spark and counted in the query progress
-(``numRowsDroppedByWatermark``); windows behind the watermark leave the
+watermark are dropped by Spark and counted by ``DroppedRows``; windows behind the watermark leave the
 state, so it stays bounded for a long-running job.
 """
 
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from farebox.functions.time import to_wall_clock
 from farebox.streaming import jobs
@@ -34,14 +34,27 @@ def late_tolerant_counts(yellow: DataFrame, size: str = "10 minutes", delay_seco
     ).withColumn("window_day", F.to_date("window_start"))
 
 
-def dropped_rows(query) -> int:
-    """Rows the watermark dropped over the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        operators = progress["stateOperators"] if isinstance(progress, dict) else progress.stateOperators
-        for op in operators:
-            total += op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark
-    return total
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that watermarks drop, over all triggers of the session's streams.
+
+    Register it with ``spark.streams.addListener`` before the stream starts. A
+    query's own progress reports reach back a limited number of triggers only.
+    """
+
+    def __init__(self):
+        self.total = 0
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.total += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def start_late_corrections(

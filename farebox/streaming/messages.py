@@ -10,7 +10,9 @@ of NULLs. Decoding is a column expression, so batch and streaming share it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -25,6 +27,7 @@ from pyspark.sql.types import (
 
 from farebox.functions.jsonio import CORRUPT, decode_json
 from farebox.functions.time import from_epoch_millis, parse_wall_clock, to_instant
+from farebox.sources.files import path_exists
 
 YELLOW_TOPIC = "yellow_rides"
 GREEN_TOPIC = "green_rides"
@@ -89,28 +92,57 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """The same envelope read from a broker (needs the Kafka connector on the classpath)."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .load()
-        .select(*[f.name for f in ENVELOPE.fields])
-    )
+def kafka_stream(spark: SparkSession, servers: str, topic: str, position: str = "earliest") -> DataFrame:
+    """The same envelope read from a broker (needs the Kafka connector on the classpath).
 
+    ``position`` is as for ``start_offsets`` and counts only without a checkpoint.
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    if position in ("earliest", "latest"):
+        reader = reader.option("startingOffsets", position)
+    else:
+        millis = int(datetime.datetime.fromisoformat(position).timestamp() * 1000)
+        reader = reader.option("startingTimestamp", millis).option("startingOffsetsByTimestampStrategy", "latest")
+    return reader.load().select(*[f.name for f in ENVELOPE.fields])
 
-def start_at(messages: DataFrame, position: str) -> DataFrame:
-    """Start position over a file-backed topic: ``earliest``, or a broker time.
 
-    A time keeps messages the broker appended at or after it (as a broker's
-    start-at-timestamp does); give it with an offset (``...T00:00:00Z``) to
-    make it independent of the session zone.
+def start_offsets(messages: DataFrame, position: str) -> DataFrame:
+    """(topic, partition, offset) of the first message to read in each partition of a stored topic.
+
+    ``position`` is ``earliest``, ``latest`` (whatever arrives from now on) or a
+    time with its zone (``2024-10-08T00:00:00Z``): the first message appended at
+    or after it, or the next to arrive if there is none.
     """
+    following = F.max("offset") + 1
     if position == "earliest":
-        return messages
-    return messages.where(F.col("timestamp") >= F.lit(position).cast("timestamp"))
+        first = F.min("offset")
+    elif position == "latest":
+        first = following
+    else:
+        first = F.coalesce(F.min(F.when(F.col("timestamp") >= F.lit(position).cast("timestamp"), F.col("offset"))), following)
+    return messages.groupBy("topic", "partition").agg(first.alias("offset"))
+
+
+def before(offsets: list[Row]) -> Column:
+    """Whether a message precedes the given offsets; partitions not among them have nothing before."""
+    column = F.lit(False)
+    for o in offsets:
+        column = column | ((F.col("topic") == o["topic"]) & (F.col("partition") == o["partition"]) & (F.col("offset") < o["offset"]))
+    return column
+
+
+def topic_stream_from(spark: SparkSession, table_path: str, position: str, checkpoint: str) -> DataFrame:
+    """The stored topic as a stream that starts at ``position`` (see ``start_offsets``).
+
+    The position is resolved once and kept beside the checkpoint: a restart goes
+    on from the checkpoint, and only a new checkpoint takes a new position. The
+    condition reaches the Parquet scan, which skips what lies before the start.
+    """
+    saved = f"{checkpoint}/start"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        start_offsets(spark.read.schema(ENVELOPE).parquet(table_path), position).coalesce(1).write.mode("overwrite").parquet(saved)
+    offsets = spark.read.schema("topic string, partition int, offset long").parquet(saved).collect()
+    return topic_stream(spark, table_path).where(~before(offsets))
 
 
 def _utf8_text(value: str = "value") -> Column:
@@ -120,7 +152,7 @@ def _utf8_text(value: str = "value") -> Column:
 
 def _decoded(messages: DataFrame, topic: str, schema: StructType) -> DataFrame:
     parsed = decode_json(_utf8_text("value"), schema)
-    return messages.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "value", parsed.alias("m"))
+    return messages.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "key", "value", parsed.alias("m"))
 
 
 def decode_yellow(messages: DataFrame) -> DataFrame:
@@ -132,6 +164,7 @@ def decode_yellow(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
+        "key",
         "value",
         valid.alias("valid"),
         F.col("m.PULocationID").alias("PULocationID"),
@@ -156,6 +189,7 @@ def decode_green(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
+        "key",
         "value",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         pickup.alias("lpep_pickup_datetime"),

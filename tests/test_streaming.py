@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -166,14 +167,18 @@ def test_late_rows_within_lateness_correct_and_later_ones_drop(spark, tmp_path):
         return ("yellow_rides", 0, offset, base, b"7", value.encode())
 
     topic, sink, checkpoint = str(tmp_path / "topic"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
-    dropped = 0
+    dropped = late.DroppedRows()
+    spark.streams.addListener(dropped)
     for batch, second in enumerate([7, 20, 4, 40, 3]):
         spark.createDataFrame([message(batch, second)], messages.ENVELOPE).write.parquet(f"{topic}/batch={batch}")
-        query = late.start_late_corrections(
+        late.start_late_corrections(
             messages.topic_stream(spark, topic), sink, checkpoint, size="10 seconds", delay_seconds=5, lateness_seconds=10
         )
-        dropped += late.dropped_rows(query)
     counts = {r.window_start.second: r.num_trips for r in jobs.read_sink(spark, sink, late.LATE_COLUMNS).collect()}
     # 4 s arrives while the watermark is at 5 s: it corrects window [0, 10). 3 s arrives at 25 s: dropped.
     assert counts == {0: 2, 20: 1, 40: 1}
-    assert dropped == 1
+    deadline = time.monotonic() + 30
+    while not dropped.total and time.monotonic() < deadline:
+        time.sleep(0.1)
+    spark.streams.removeListener(dropped)
+    assert dropped.total == 1
