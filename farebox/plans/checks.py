@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farebox.operators import quality as q
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.sinks import write_parquet
 from farebox.plans import warehouse as wh
 from farebox.session import scratch_path
 from farebox.sources import tables
@@ -142,45 +141,3 @@ def fact_trips_tests(spark: SparkSession, root: str, failures_path: str | None =
     fact = warehouse_build.fact_trips_build(spark, root)
     tests = fact_tests(fact, wh.dim_zones(tables.zones(spark, root)))
     return q.keep_failing_rows(fact, tests, q.check_table(fact, tests), failures_path or scratch_path(spark, "fact_test_failures"))
-
-
-def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared test of the warehouse models, tagged with the model it tests.
-
-    The build writes the zone dimension, the fact and the mart as tables, and
-    the tests read those tables. Staging: vendor and pickup time not NULL.
-    Cleaned trips: trip_id unique, five columns not NULL, service accepted.
-    Zone and vendor dimensions and payment lookup: id unique and not NULL. Fact: as
-    ``fact_trips_tests``. Mart: key columns, total and count not NULL,
-    service accepted, and the key unique as a combination. The report lists
-    failures instead of stopping; ``quality.enforce(report)`` fails the build.
-    """
-    from farebox.plans import warehouse_build
-
-    target = scratch_path(spark, "warehouse_tests")
-    paths = warehouse_build.build_warehouse(spark, root, target, enforce_tests=False)
-    write_parquet(wh.build_clean(spark, root), f"{target}/int_trips")
-    clean = spark.read.parquet(f"{target}/int_trips")
-    zones_dim = spark.read.parquet(paths["dim_zones"])
-    fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
-    mart = spark.read.parquet(paths["fct_monthly_zone_revenue"])
-    green_staged, yellow_staged = wh.stage_green(tables.green(spark, root)), wh.stage_yellow(tables.yellow(spark, root))
-    suites = {
-        "stg_green_tripdata": (green_staged, [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
-        "stg_yellow_tripdata": (yellow_staged, [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
-        "int_trips": (
-            clean,
-            [q.unique("trip_id"), q.accepted_values("service_type", SERVICES)]
-            + [q.not_null(c) for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")],
-        ),
-        "payment_type_lookup": (tables.payment_types(spark, root), [q.unique("payment_type"), q.not_null("payment_type")]),
-        "dim_vendors": (wh.dim_vendors(fact), [q.unique("vendor_id"), q.not_null("vendor_id")]),
-        "dim_zones": (zones_dim, [q.unique("location_id"), q.not_null("location_id")]),
-        "fct_trips": (fact, fact_tests(fact, zones_dim)),
-    }
-    parts = [q.check_table(df, checks).select(F.lit(model).alias("model_name"), "*") for model, (df, checks) in suites.items()]
-    parts.append(warehouse_build.mart_tests(mart).select(F.lit("fct_monthly_zone_revenue").alias("model_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

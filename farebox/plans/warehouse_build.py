@@ -76,7 +76,12 @@ def warehouse_models(spark: SparkSession, root: str) -> list[Model]:
 
 def build_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build and test every model under ``target``; one row for each with its rows, tests and status."""
-    return build_models(spark, warehouse_models(spark, root), target or scratch_path(spark, "warehouse"))
+    return build_models(spark, warehouse_models(spark, root), target or scratch_path(spark, "warehouse"))[0]
+
+
+def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared test of the warehouse models with its failures, those of models behind a failed one too."""
+    return build_models(spark, warehouse_models(spark, root), scratch_path(spark, "warehouse_tests"), use_failed=True)[1]
 
 
 def refresh_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, str]:

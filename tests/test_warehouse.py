@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans import warehouse as wh
+from farebox.plans import warehouse_build
 from farebox.plans import warehouse_sql as sql
+from farebox.session import scratch_path
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -48,25 +51,44 @@ def test_sql_models_match_dataframe_models(spark, small_root, odd_root, which):
     assert_same_rows(built["fct_monthly_zone_revenue"], root, sql.MONTHLY_ZONE_REVENUE_SQL)
 
 
-def test_warehouse_build_writes_and_tests(spark, small_root):
-    import tempfile
-
-    from farebox.plans import warehouse_build
-
-    paths = warehouse_build.build_warehouse(spark, small_root, tempfile.mkdtemp(prefix="farebox-build-"))
-    assert_same_rows(spark.read.parquet(paths["fct_monthly_zone_revenue"]), small_root, sql.MONTHLY_ZONE_REVENUE_SQL)
+def test_refreshed_warehouse(spark, small_root):
+    paths = warehouse_build.refresh_warehouse(spark, small_root, scratch_path(spark, "refresh"))
+    assert_same_rows(spark.read.parquet(paths["monthly_zone_revenue"]), small_root, sql.MONTHLY_ZONE_REVENUE_SQL)
     assert_same_rows(spark.read.parquet(paths["dim_zones"]), small_root, sql.DIM_ZONES_SQL)
-    fact = spark.read.parquet(paths["fct_trips"]).select(*wh.FACT_COLUMNS)
-    assert_same_rows(fact, small_root, sql.FACT_TRIPS_SQL)
-
-
-def test_mart_build_stops_on_a_failing_test(spark, odd_root):
-    import tempfile
-
-    from farebox.operators.quality import ChecksFailed
-    from farebox.plans import checks, warehouse_build
-
-    with pytest.raises(ChecksFailed):
-        warehouse_build.build_warehouse(spark, odd_root, tempfile.mkdtemp(prefix="farebox-build-"))
-    report = {(r.model_name, r.check_name, r.column_name): r.status for r in checks.warehouse_tests(spark, odd_root).collect()}
-    assert report[("fct_monthly_zone_revenue", "not_null", "revenue_monthly_total_amount")] == "fail"
+    assert_same_rows(spark.read.parquet(paths["fact_trips"]).select(*wh.FACT_COLUMNS), small_root, sql.FACT_TRIPS_SQL)
+
+
+def test_report_is_whole_though_a_test_fails(spark, odd_root):
+    assert_same_rows(warehouse_build.monthly_zone_revenue_build(spark, odd_root), odd_root, sql.MONTHLY_ZONE_REVENUE_SQL)
+
+
+def _deliver(spark, root, folder, bad_zone=False):
+    """Copy the raw tables, with the zones as CSV; ``bad_zone`` gives two of them one id."""
+    for name in ("green_trips", "yellow_trips", "fhv_trips", "payment_types"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    zones = spark.read.parquet(f"{root}/taxi_zones.parquet")
+    if bad_zone:
+        zones = zones.withColumn("locationid", F.when(F.col("locationid") == 7, 8).otherwise(F.col("locationid")))
+    zones.write.option("header", True).csv(f"{folder}/taxi_zones.csv")
+
+
+def test_whole_build(spark, small_root):
+    folder = scratch_path(spark, "delivered")
+    _deliver(spark, small_root, folder)
+    report = {r.model: r for r in warehouse_build.build_warehouse(spark, folder, f"{folder}/built").collect()}
+    assert sum(r.tests for r in report.values()) == 33 and {r.status for r in report.values()} == {"pass"}
+    assert report["taxi_zones"].row_count == 265
+    assert_same_rows(spark.read.parquet(f"{folder}/built/monthly_zone_revenue"), small_root, sql.MONTHLY_ZONE_REVENUE_SQL)
+    assert_same_rows(spark.read.parquet(f"{folder}/built/fact_trips"), small_root, sql.FACT_TRIPS_SQL)
+
+
+def test_models_behind_a_failed_one_are_skipped(spark, odd_root):
+    folder = scratch_path(spark, "delivered")
+    _deliver(spark, odd_root, folder, bad_zone=True)
+    assert warehouse_build.main(folder, f"{folder}/built") == 1
+    report = {r.model: r for r in warehouse_build.build_warehouse(spark, folder, f"{folder}/built").collect()}
+    assert (report["dim_zones"].status, report["dim_zones"].failed_tests) == ("fail", 1)
+    assert [r.location_id for r in spark.read.parquet(f"{folder}/built/failures/dim_zones/unique-location_id").collect()] == [8]
+    for name in ("fact_trips", "dim_vendors", "monthly_zone_revenue"):
+        assert (report[name].status, report[name].row_count, report[name].failed_tests) == ("skipped", None, None)
+    assert report["stage_fhv_trips"].status == "pass"
