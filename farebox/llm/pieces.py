@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -17,6 +18,11 @@ from farebox.llm.common import small_batches, text_rows
 
 SPACE = "▁"
 CACHED_PARTS = 100_000
+# Longer parts are merged one by one, others so many at once.
+LONG_PART = 48
+MERGED_AT_ONCE = 4096
+# Characters of the texts whose parts are looked up together.
+TEXTS_AT_ONCE = 1 << 19
 
 
 class PieceCodec:
@@ -45,6 +51,15 @@ class PieceCodec:
             raise ValueError("the vocabulary has pieces that span words")
         alone = "".join(c for c in "\n\t" if not any(c in piece for piece in longer))
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")).findall
+        # For each piece that two other pieces join to: their ids as one number, and its id.
+        joins = [(self.ids[piece[:i]] * size + self.ids[piece[i:]], self.ids[piece]) for piece in longer for i in range(1, len(piece)) if piece[:i] in self.ids and piece[i:] in self.ids]
+        self.pairs, self.joined = np.array(sorted(joins) or [(-1, 0)], np.int64).T.copy()
+        self.cost = np.full(size, np.inf, np.float32)
+        self.cost[list(self.ids.values())] = list(self.costs.values())
+        singles = {piece: i for piece, i in self.ids.items() if len(piece) == 1}
+        self.strange = re.compile(f"[^{re.escape(''.join(singles))}]").search
+        self.single = np.zeros(0x110000, np.int64)
+        self.single[[*map(ord, singles)]] = [*singles.values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -80,31 +95,86 @@ class PieceCodec:
                 out.extend(self.bytes[b] for b in symbol.encode())
         return out
 
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ids of the pieces that pairs of pieces join to, 0 where there is none."""
+        wanted = left * len(self.cost) + right
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == wanted, self.joined[found], 0)
+
+    def merge_many(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Joined piece ids and their number for each part, merging the best pair of every part in each step.
+
+        All characters of the parts must be pieces. Column ``i`` of the agenda
+        has the cost of joining symbol ``i`` with the one after it. The last column
+        stands for the ends of a part and joins with nothing.
+        """
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        width = int(lengths.max())
+        symbols = np.zeros((len(parts), width + 1), np.int64)
+        symbols[np.arange(width + 1) < lengths[:, None]] = self.single[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
+        after = np.tile(np.arange(1, width + 2), (len(parts), 1))
+        before = after - 2
+        joins = np.zeros_like(symbols)
+        joins[:, :-1] = self._join(symbols[:, :-1], symbols[:, 1:])
+        agenda, rows = self.cost[joins], np.arange(len(parts))
+        while len(rows):
+            left = agenda[rows].argmin(axis=1)
+            merging = agenda[rows, left] < np.inf
+            rows, left = rows[merging], left[merging]
+            right = after[rows, left]
+            follower, leader = after[rows, right], before[rows, left]
+            symbols[rows, left], symbols[rows, right] = joins[rows, left], 0
+            after[rows, left], before[rows, follower], agenda[rows, right] = follower, left, np.inf
+            for first, second in ((left, follower), (leader, left)):
+                joins[rows, first] = joined = self._join(symbols[rows, first], symbols[rows, second])
+                agenda[rows, first] = self.cost[joined]
+        return symbols[symbols > 0], (symbols > 0).sum(axis=1)
+
     def _learn(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of parts not seen before, merged here and compared with the library's."""
-        fresh = list(parts)
         found = {}
-        # A leading line break takes the space mark that the library puts first; both come off again.
-        for part, expected in zip(fresh, self.library.encode(["\n" + part for part in fresh], num_threads=1)):
-            ids = self.merge(part)
-            if ids != expected[2:]:
+        plain = [part for part in parts if len(part) <= LONG_PART and not self.strange(part)]
+        for part, expected in zip(odd := list(parts.difference(plain)), self._expected(odd)):
+            if (ids := self.merge(part)) != expected[2:]:
                 raise ValueError(f"ids differ from the sentencepiece library for {part[:80]!r}")
             found[part] = np.array(ids, "<u4").tobytes()
+        plain.sort(key=len)
+        for i in range(0, len(plain), MERGED_AT_ONCE):
+            some = plain[i : i + MERGED_AT_ONCE]
+            ids, sizes = self.merge_many(some)
+            expected = self._expected(some)
+            ends = np.cumsum(sizes + 2)
+            flat = np.fromiter(chain.from_iterable(expected), np.int64)
+            if [*map(len, expected)] != (sizes + 2).tolist() or (np.delete(flat, np.r_[ends - sizes - 2, ends - sizes - 1]) != ids).any():
+                raise ValueError("ids differ from the sentencepiece library")
+            packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+            found |= {part: packed[start:end] for part, start, end in zip(some, [0, *ends], ends)}
         return found
 
+    def _expected(self, parts: list[str]) -> list[list[int]]:
+        """The library's ids of parts: a line break before each takes the space mark that it puts first, so two more ids."""
+        return self.library.encode(["\n" + part for part in parts], num_threads=1)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with begin and end ids, as little-endian unsigned 32-bit integers."""
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        out = []
+        out, group, held = [], [], 0
         for text in self.library.normalize(texts):
-            parts = self.parts(text)
-            if len(self.known) > CACHED_PARTS:  # parts still in use come back from the older half
-                self.older, self.known = self.known, {}
-            if fresh := {*parts}.difference(self.known):
-                again = {part: self.older[part] for part in fresh & self.older.keys()}
-                self.known |= again | self._learn(fresh.difference(again))
-            out.append(begin + b"".join(map(self.known.__getitem__, parts)) + end)
-        return out
+            group.append(self.parts(text))
+            held += len(text)
+            if held >= TEXTS_AT_ONCE:
+                out += self._look_up(group)
+                group, held = [], 0
+        return [begin + ids + end for ids in out + self._look_up(group)]
+
+    def _look_up(self, group: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as parts; parts not known yet are merged together."""
+        if len(self.known) > CACHED_PARTS:  # parts still in use come back from the older half
+            self.older, self.known = self.known, {}
+        if fresh := set().union(*group).difference(self.known):
+            again = {part: self.older[part] for part in fresh & self.older.keys()}
+            self.known |= again | self._learn(fresh.difference(again))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in group]
 
     def decode(self, ids: list[bytes]) -> list[str]:
         """The library's text for each sequence of packed ids."""
