@@ -100,8 +100,12 @@ RULES = [
 # Words that put something under the licences named next, whatever the subject before them.
 GRANT = re.compile(r"(?<![a-z0-9])(?:(?:licen[sc]ed|released|distributed|published|available|provided|modify\W+it|redistributed)\W+under|spdx\W+license\W+identifier)(?![a-z0-9])", re.I | re.A)
 DENIED = re.compile(r"\b(?:not|never|no longer)(?: \w+)?\W*$", re.I)
+TITLES = list(NAMES)
 NEXT_NAME = re.compile(r"(?:(?:the|a|an|terms|conditions|and|or|of|either|both|with) )*(?:" + "|".join(f"({form})" for form in NAMES.values()) + r")(?= |$)")
 NAME_REACH = 400
+LONGEST_NAME = 150
+# Other things that start like a short licence name, such as a publisher.
+OTHER_NAME = re.compile(r"\W*(?:the\W+)?(?:mit|isc|expat|zero)[^\S\n]+(?!licen[sc]e|and\b|or\b|with\b|terms\b|see\b|v?\d)[a-z]", re.I)
 
 # Marks that start the lines of a comment.
 LINE_MARK = re.compile(r"^[^\S\n]*(?://+|#+|--+|;+|%+|dnl\b|REM\b)", re.M)
@@ -129,14 +133,24 @@ def named_licences(text: str) -> list[tuple[str, int]]:
     """(licence, offset) of the licences that the text says something is under."""
     found = []
     for grant in GRANT.finditer(text):
-        if DENIED.search(text[max(0, grant.start() - 30) : grant.start()]):
+        if DENIED.search(text[max(0, grant.start() - 30) : grant.start()]) or OTHER_NAME.match(text, grant.end()):
             continue
-        form = " ".join(WORD.findall(text[grant.end() : grant.end() + NAME_REACH].lower().replace("licence", "license")))
-        at = 0
+        found += [(name, grant.start()) for name in next_names(text, grant.end())]
+    return found
+
+
+def next_names(text: str, start: int) -> list[str]:
+    """Licences named one after another from ``start`` on, however many."""
+    reach = NAME_REACH
+    while True:
+        form = " ".join(WORD.findall(text[start : start + reach].lower().replace("licence", "license")))
+        names, at = [], 0
         while name := NEXT_NAME.match(form, at):
-            found.append((list(NAMES)[next(i for i, part in enumerate(name.groups()) if part)], grant.start()))
+            names.append(TITLES[next(i for i, part in enumerate(name.groups()) if part)])
             at = name.end() + 1
-    return found
+        if at + LONGEST_NAME < len(form) or start + reach >= len(text):
+            return names
+        reach *= 2  # the names may go on behind the part read
 
 
 class SentenceRules:

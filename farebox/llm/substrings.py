@@ -41,10 +41,10 @@ class _Words:
 
 def _digest_rows(batches) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_blocks(batches):
-        words = _Words(texts)
-        ends = np.cumsum(words.counts)
-        first, second = (span_hashes(words.hashes, ends - words.counts, ends, base) for base in (SECOND_BASE, THIRD_BASE))
-        yield arrow(doc_id=ids, h1=first, h2=second, n_words=words.counts)
+        words = [text.split() for text in texts]
+        digests = b"".join(hashlib.blake2b(b" ".join(own), digest_size=16).digest() for own in words)
+        first, second = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        yield arrow(doc_id=ids, h1=first, h2=second, n_words=np.array([*map(len, words)], np.int64))
 
 
 def _without(skipped: IdSet, ids: np.ndarray, texts: list[bytes]) -> list[bytes]:

@@ -100,6 +100,15 @@ def test_substring_report(docs, texts):
     assert got == {k: (n, gone, hashlib.sha256(kept).hexdigest()) for k, (n, gone, kept) in want.items()}
 
 
+def test_regular_texts_are_no_copies(spark):
+    # Texts whose two words swap by the parity of the place's bits collide under hashes modulo a power of two.
+    odd = [i.bit_count() % 2 for i in range(4096)]
+    rows = [(1, " ".join("ab"[o] for o in odd)), (2, " ".join("ba"[o] for o in odd)), (3, "  ".join("ab"[o] for o in odd))]
+    digests = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(substrings._digest_rows, "doc_id long, h1 long, h2 long, n_words long")
+    found = {r.doc_id: (r.h1, r.h2, r.n_words) for r in digests.collect()}
+    assert found[1] == found[3] != found[2]
+
+
 def test_passages_are_cut_from_the_text(spark, docs, texts):
     extra = spark.createDataFrame([(None, "no id", "z", None)], docs.schema)
     out = substrings.remove_repeated_passages(docs.union(extra))

@@ -82,6 +82,23 @@ def commented(text, mark=" *"):
     return "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
 
 
+SPELT_OUT = {
+    "the GNU General Public License version 2 or any later version": "GPL-2.0-or-later",
+    "the GNU General Public License version 3 or any later version": "GPL-3.0-or-later",
+    "the GNU Lesser General Public License version 2.1 or any later version": "LGPL-2.1-or-later",
+    "the GNU Lesser General Public License version 3 or any later version": "LGPL-3.0-or-later",
+    "the GNU Affero General Public License version 3 or any later version": "AGPL-3.0-or-later",
+    "the Apache License version 2.0": "Apache-2.0",
+    "the MIT License": "MIT",
+    "the BSD 3-Clause License": "BSD-3-Clause",
+    "the BSD 2-Clause License": "BSD-2-Clause",
+    "the ISC License": "ISC",
+    "the Mozilla Public License 2.0": "MPL-2.0",
+    "Creative Commons Attribution 4.0": "CC-BY-4.0",
+    "Creative Commons Attribution-ShareAlike 4.0": "CC-BY-SA-4.0",
+}
+
+
 @pytest.mark.parametrize(
     "text, want",
     [
@@ -101,6 +118,10 @@ def commented(text, mark=" *"):
         ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
         ("It is not licensed under the MIT License.", []),
         ("Licensed under terms unlike the MIT License.", []),
+        ("Published under MIT Press, 2020.", []),
+        ("The gas is released under zero pressure.", []),
+        ("Released under MIT.", ["MIT"]),
+        ("Parts are licensed under " + ", ".join(SPELT_OUT) + ".", [*SPELT_OUT.values()]),
     ],
 )
 def test_licence_wordings(text, want):
