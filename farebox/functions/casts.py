@@ -55,3 +55,14 @@ def fill_missing(c: str | Column, default) -> Column:
 def round_money(c: str | Column, scale: int = 2) -> Column:
     """Round through decimal so halves go away from zero, returned as double."""
     return F.round(_col(c).cast("decimal(38,9)"), scale).cast("double")
+
+
+def steady_sum(c: str | Column) -> Column:
+    """Sum of a double column to 14 significant digits, so that the order of the rows doesn't show."""
+    total = F.sum(c)
+    return F.when(total.isNotNull(), F.format_string("%.13e", total).cast("double"))
+
+
+def steady_avg(c: str | Column) -> Column:
+    """Mean of the non-NULL values from ``steady_sum``; NULL when there are none."""
+    return steady_sum(c) / F.nullif(F.count(c), F.lit(0))

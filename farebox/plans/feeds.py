@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from farebox.functions.casts import steady_sum
 from farebox.operators.sinks import write_json
 from farebox.operators.transforms import conditional_share
 from farebox.session import scratch_path
@@ -84,7 +85,7 @@ def feed_summary(trips: DataFrame) -> DataFrame:
         F.min("trip_pickup_date_time").alias("start_date"),
         F.max("trip_dropoff_date_time").alias("end_date"),
         conditional_share(F.col("payment_type") == "Credit").alias("credit_share"),
-        F.sum("tip_amt").alias("total_tips"),
+        steady_sum("tip_amt").alias("total_tips"),
     )
 
 

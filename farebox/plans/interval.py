@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from farebox.functions.casts import to_int_from_double
+from farebox.functions.casts import steady_avg, steady_sum, to_int_from_double
 from farebox.functions.time import ntz_literal
 from farebox.operators import incremental as inc
 from farebox.operators import quality as q
@@ -115,8 +115,8 @@ def daily_report(staged: DataFrame) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.sum("fare_amount").alias("total_fare"),
-            F.avg("fare_amount").alias("avg_fare"),
+            steady_sum("fare_amount").alias("total_fare"),
+            steady_avg("fare_amount").alias("avg_fare"),
         )
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.casts import steady_sum
 from farebox.functions.codes import base_code
 from farebox.functions.time import duration_hours, month_range
 from farebox.operators.joins import bounded_broadcast
@@ -52,7 +53,7 @@ def top_pickup_zone_day(spark: SparkSession, root: str, day: str = "2024-11-18")
     per_zone = (
         trips.join(zones, trips["PULocationID"] == zones["locationid"], "inner")
         .groupBy("zone")
-        .agg(F.sum("total_amount").alias("total"))
+        .agg(steady_sum("total_amount").alias("total"))
     )
     return per_zone.orderBy(F.col("total").desc_nulls_last(), F.col("zone").asc()).limit(1)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.casts import steady_avg, steady_sum
 from farebox.functions.time import hour_start, month_start, ntz_literal
 from farebox.operators.joins import bounded_broadcast, join_count_with_zeros
 from farebox.operators.sinks import read_parquet, write_parquet, write_sized
@@ -62,9 +63,9 @@ def monthly_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
         )
         .groupBy("revenue_zone", "revenue_month", "service_type")
         .agg(
-            *[F.sum(c).alias(revenue_column(c)) for c in LOCATION_SUMS],
-            F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-            F.avg("trip_distance").alias("avg_monthly_trip_distance"),
+            *[steady_sum(c).alias(revenue_column(c)) for c in LOCATION_SUMS],
+            steady_avg("passenger_count").alias("avg_monthly_passenger_count"),
+            steady_avg("trip_distance").alias("avg_monthly_trip_distance"),
         )
     )
 
@@ -105,7 +106,7 @@ def hourly_revenue(raw: DataFrame, service: str, since: str) -> DataFrame:
         raw.where(F.col(time_col) >= ntz_literal(since))
         .select(hour_start(time_col).alias("hour"), F.col("PULocationID").alias("zone"), "total_amount")
         .groupBy("hour", "zone")
-        .agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("number_records"))
+        .agg(steady_sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("number_records"))
     )
 
 

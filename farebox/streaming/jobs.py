@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.casts import steady_sum
 from farebox.functions.time import to_wall_clock
 from farebox.operators import incremental as inc
 from farebox.session import scratch_path
@@ -141,7 +142,7 @@ def zone_window_counts(stream: DataFrame, size: str, slide: str | None = None) -
 def window_tips(green: DataFrame, size: str = "1 hour", delay: str = "5 seconds") -> DataFrame:
     """Total tips per tumbling window across zones, final once the watermark passes."""
     valid = green.where(F.col("valid")).withWatermark("event_time", delay)
-    agg = valid.groupBy(F.window("event_time", size)).agg(F.sum("tip_amount").alias("total_tip"))
+    agg = valid.groupBy(F.window("event_time", size)).agg(steady_sum("tip_amount").alias("total_tip"))
     return _with_window_columns(agg)
 
 

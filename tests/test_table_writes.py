@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from farebox.functions.casts import steady_avg, steady_sum
 from farebox.functions.keys import fingerprint_of
 from farebox.functions.time import format_wall_clock
 from farebox.operators import incremental
@@ -59,6 +60,14 @@ def test_insert_only_merge_leaves_stored_rows_in_their_buckets(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_sums_carry_nan_tiny_and_huge_values(spark):
+    groups = {"a": [float("nan"), 4.0], "b": [1e30, 1.0], "c": [0.1, 0.2, None], "d": [None], "e": [4e-11] * 1000}
+    frame = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    got = {r.k: (r.s, r.m) for r in frame.groupBy("k").agg(steady_sum("v").alias("s"), steady_avg("v").alias("m")).collect()}
+    assert all(x != x for x in got.pop("a"))
+    assert got == {"b": (1e30, 5e29), "c": (0.3, 0.15), "d": (None, None), "e": (4e-8, 4e-11)}
+
+
 def test_wall_clock_text_ignores_the_session_zone(spark):
     frame = spark.createDataFrame([(datetime(2024, 3, 31, 2, 30),)], "t timestamp_ntz")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
