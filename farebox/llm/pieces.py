@@ -53,12 +53,13 @@ class PieceCodec:
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")).findall
         # For each piece that two other pieces join to: their ids as one number, and its id.
         joins = [(self.ids[piece[:i]] * size + self.ids[piece[i:]], self.ids[piece]) for piece in longer for i in range(1, len(piece)) if piece[:i] in self.ids and piece[i:] in self.ids]
-        self.pairs, self.joined = np.array(sorted(joins) or [(-1, 0)], np.int64).T.copy()
+        self.kind = np.int32 if size * size < 1 << 31 else np.int64
+        self.pairs, self.joined = np.array(sorted(joins) or [(-1, 0)], self.kind).T.copy()
         self.cost = np.full(size, np.inf, np.float32)
         self.cost[list(self.ids.values())] = list(self.costs.values())
         singles = {piece: i for piece, i in self.ids.items() if len(piece) == 1}
         self.strange = re.compile(f"[^{re.escape(''.join(singles))}]").search
-        self.single = np.zeros(0x110000, np.int64)
+        self.single = np.zeros(0x110000, self.kind)
         self.single[[*map(ord, singles)]] = [*singles.values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -97,9 +98,9 @@ class PieceCodec:
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ids of the pieces that pairs of pieces join to, 0 where there is none."""
-        wanted = left * len(self.cost) + right
-        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[found] == wanted, self.joined[found], 0)
+        wanted = left * self.kind(len(self.cost)) + right
+        found = np.searchsorted(self.pairs[:-1], wanted)
+        return self.joined[found] * (self.pairs[found] == wanted)
 
     def merge_many(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Joined piece ids and their number for each part, merging the best pair of every part in each step.
@@ -110,9 +111,9 @@ class PieceCodec:
         """
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         width = int(lengths.max())
-        symbols = np.zeros((len(parts), width + 1), np.int64)
+        symbols = np.zeros((len(parts), width + 1), self.kind)
         symbols[np.arange(width + 1) < lengths[:, None]] = self.single[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
-        after = np.tile(np.arange(1, width + 2), (len(parts), 1))
+        after = np.tile(np.arange(1, width + 2, dtype=np.int16), (len(parts), 1))
         before = after - 2
         joins = np.zeros_like(symbols)
         joins[:, :-1] = self._join(symbols[:, :-1], symbols[:, 1:])
@@ -171,10 +172,13 @@ class PieceCodec:
         """Packed ids of texts given as parts; parts not known yet are merged together."""
         if len(self.known) > CACHED_PARTS:  # parts still in use come back from the older half
             self.older, self.known = self.known, {}
-        if fresh := set().union(*group).difference(self.known):
+        found = [list(map(self.known.get, parts)) for parts in group]
+        fresh = {part for parts, ids in zip(group, found) if None in ids for part, own in zip(parts, ids) if own is None}
+        if fresh:
             again = {part: self.older[part] for part in fresh & self.older.keys()}
             self.known |= again | self._learn(fresh.difference(again))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in group]
+            found = [list(map(self.known.__getitem__, parts)) if None in ids else ids for parts, ids in zip(group, found)]
+        return list(map(b"".join, found))
 
     def decode(self, ids: list[bytes]) -> list[str]:
         """The library's text for each sequence of packed ids."""
