@@ -6,7 +6,6 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farebox.llm.common import small_batches, text_rows
 
