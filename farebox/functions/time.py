@@ -81,10 +81,6 @@ def hour_start(c: str | Column) -> Column:
     return _floor_micros(c, MICROS_PER_HOUR)
 
 
-def minute_start(c: str | Column) -> Column:
-    return _floor_micros(c, MICROS_PER_MINUTE)
-
-
 def month_start(c: str | Column) -> Column:
     """First instant of the calendar month, as timestamp_ntz."""
     col = _col(c)
@@ -96,20 +92,6 @@ def month_first_day(c: str | Column) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def truncate_time(c: str | Column, unit: str) -> Column:
-    """Floor a wall-clock timestamp to ``month``, ``day``, ``hour`` or ``minute``."""
-    unit = unit.lower()
-    if unit == "month":
-        return month_start(c)
-    if unit == "day":
-        return F.to_date(_col(c)).cast("timestamp_ntz")
-    if unit == "hour":
-        return hour_start(c)
-    if unit == "minute":
-        return minute_start(c)
-    raise ValueError(f"unsupported unit {unit!r}")
-
-
 def minutes_crossed(start: str | Column, end: str | Column) -> Column:
     """Minute boundaries crossed from start to end (negative if end is earlier).
 

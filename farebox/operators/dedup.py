@@ -31,8 +31,3 @@ def keep_first(df: DataFrame, keys: list[str], order: list[tuple[str, str] | str
     sort_keys = [_sort_key(n, d) for n, d in order] + [_sort_key(c, "asc") for c in rest]
     ranked = df.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys)))
     return ranked.where(F.col("__rank") == 1).drop("__rank")
-
-
-def dedup_composite_key(df: DataFrame, keys: list[str], order: list[tuple[str, str] | str] | None = None) -> DataFrame:
-    """One row per composite key (NULLs match NULLs), repeatable under any partitioning."""
-    return keep_first(df, keys, order or [])

@@ -1,40 +1,15 @@
 """Equi-joins of trip facts with lookups and with each other.
 
-Lookups (zones, payment codes, vendors) are broadcast only after their row
-count is checked against a bound; a larger side falls back to a shuffled join
-chosen by Catalyst. Facts are aggregated before they are joined where the
+Adaptive execution broadcasts a lookup if it turns out small enough and
+shuffles it otherwise. Facts are aggregated before they are joined where the
 result allows it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Counting stops at ``max_rows + 1`` rows, so the check is cheap even for a
-    side that turns out to be large; that side is joined with a shuffle.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def join_inner(fact: DataFrame, dim: DataFrame, on: Column | list, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach lookup columns, dropping fact rows without a match."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, "inner")
-
-
-def join_left_lookup(fact: DataFrame, dim: DataFrame, on: Column | list, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach lookup columns; unmatched fact rows keep NULLs."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, "left")
-
 
 def join_lookup_default(
     fact: DataFrame,
@@ -52,7 +27,7 @@ def join_lookup_default(
     """
     keyed = fact.withColumn(fact_key, F.coalesce(F.col(fact_key), F.lit(null_key).cast(fact.schema[fact_key].dataType)))
     labels = dim.select(F.col(dim_key).alias("__lookup_key"), F.col(label_col).alias(out_label))
-    joined = keyed.join(bounded_broadcast(labels), F.col(fact_key) == F.col("__lookup_key"), "left")
+    joined = keyed.join(labels, F.col(fact_key) == F.col("__lookup_key"), "left")
     return joined.drop("__lookup_key").withColumn(out_label, F.coalesce(F.col(out_label), F.lit(default_label)))
 
 
@@ -70,7 +45,7 @@ def join_dimension_roles(
     (``pickup_location_id``); ``columns`` are the dimension columns to attach
     as ``<role>_<column>``.
     """
-    small = bounded_broadcast(dim.select(dim_key, *columns))
+    small = dim.select(dim_key, *columns)
     out = fact
     for role, fact_key in roles.items():
         alias_key = f"__{role}_{dim_key}"
@@ -79,11 +54,6 @@ def join_dimension_roles(
     return out
 
 
-def join_full_outer(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Align two keyed results; the missing side stays NULL."""
-    return left.join(right, keys, "full_outer")
-
-
 def join_count_with_zeros(dim: DataFrame, fact: DataFrame, dim_key: str, fact_key: str, out: str = "trip_count") -> DataFrame:
     """Count fact rows per dimension row, with 0 for rows without facts.
 
@@ -93,8 +63,3 @@ def join_count_with_zeros(dim: DataFrame, fact: DataFrame, dim_key: str, fact_ke
     counts = fact.groupBy(F.col(fact_key).alias("__key")).agg(F.count(F.lit(1)).alias(out))
     joined = dim.join(counts, dim[dim_key] == counts["__key"], "left").drop("__key")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
-
-
-def join_anti(left: DataFrame, right: DataFrame, on: Column | list) -> DataFrame:
-    """Rows of ``left`` with no partner in ``right``."""
-    return left.join(right, on, "left_anti")

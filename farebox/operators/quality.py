@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import epoch_micros
-from farebox.operators.joins import bounded_broadcast
 from farebox.operators.sinks import write_parquet
 
 REPORT_SCHEMA = "check_name string, column_name string, failures bigint, status string"
@@ -83,7 +82,7 @@ def failing_rows(df: DataFrame, check: Check) -> DataFrame:
     if check.kind == "accepted_values":
         return df.where(c.isNotNull() & ~c.isin(check.values)).select(check.column).distinct()
     if check.kind == "relationships":
-        parent = bounded_broadcast(check.parent.select(F.col(check.parent_key).alias("__parent_key")))
+        parent = check.parent.select(F.col(check.parent_key).alias("__parent_key"))
         return df.where(c.isNotNull()).join(parent, c == F.col("__parent_key"), "left_anti")
     raise ValueError(check.kind)
 

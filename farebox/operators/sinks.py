@@ -92,8 +92,3 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model under a name without storing rows."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append rows to a catalog table; a rerun appends them again."""
-    df.write.mode("append").saveAsTable(table)

@@ -18,16 +18,6 @@ from pyspark.sql import functions as F
 from farebox.functions.time import ntz_literal
 
 
-def project_rename(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Select ``keep`` (all by default), rename, then drop exactly the named columns."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    if drop:
-        out = out.drop(*drop)
-    return out
-
-
 def project_with_default(json_text: str | Column, columns: list[str], default: str = "N/A") -> list[Column]:
     """Chosen keys of a JSON object text: a missing key gives ``default``, an explicit null stays NULL."""
     text = F.col(json_text) if isinstance(json_text, str) else json_text
@@ -49,11 +39,6 @@ def filter_dates(df: DataFrame, col: str, first: str, last: str | None = None) -
     return filter_time_range(df, col, f"{first} 00:00:00", f"{last_day + datetime.timedelta(days=1)} 00:00:00")
 
 
-def add_constants(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
-    """Add typed constant columns: ``{name: (value, type)}``."""
-    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
-
-
 def union_aligned(frames: list[DataFrame], fill: dict[str, tuple[object, str]] | None = None) -> DataFrame:
     """``UNION ALL`` by name on the widest column set; missing columns take ``fill`` or NULL."""
     fill = fill or {}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import quality as q
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import warehouse as wh
 from farebox.session import scratch_path
 from farebox.sources import tables
@@ -68,7 +67,7 @@ def zone_relationship_check(spark: SparkSession, root: str) -> DataFrame:
     and the misses are counted in one aggregate.
     """
     # A repeated id would count a trip more than once.
-    ids = bounded_broadcast(tables.zones(spark, root).select(F.col("locationid").alias("__zone_id")).distinct())
+    ids = tables.zones(spark, root).select(F.col("locationid").alias("__zone_id")).distinct()
     parts = []
     for table, pu, do in ZONE_ID_COLUMNS:
         t = tables.read_table(spark, root, table, [pu, do])

@@ -22,7 +22,6 @@ from farebox.functions.time import ntz_literal
 from farebox.operators import incremental as inc
 from farebox.operators import quality as q
 from farebox.operators.dedup import keep_first
-from farebox.operators.joins import bounded_broadcast
 from farebox.session import scratch_path
 from farebox.sources import tables
 
@@ -96,9 +95,7 @@ def stage(ingested: DataFrame, payment_lookup: DataFrame) -> DataFrame:
 
     The kept row is the first by taxi type, then payment name (NULLs last).
     """
-    names = bounded_broadcast(
-        payment_lookup.select(F.col("payment_type_id").alias("__pid"), F.col("payment_type_name"))
-    )
+    names = payment_lookup.select(F.col("payment_type_id").alias("__pid"), F.col("payment_type_name"))
     labelled = ingested.join(names, ingested["payment_type"] == names["__pid"], "left").select(
         *STAGED_KEY, "taxi_type", "payment_type_name"
     )

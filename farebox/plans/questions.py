@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from farebox.functions.casts import steady_sum
 from farebox.functions.codes import base_code
 from farebox.functions.time import duration_hours, month_range
-from farebox.operators.joins import bounded_broadcast
 from farebox.operators.transforms import filter_dates, filter_time_range
 from farebox.sources import tables
 
@@ -49,7 +48,7 @@ def longest_distance_day(spark: SparkSession, root: str, month: str = "2024-11",
 def top_pickup_zone_day(spark: SparkSession, root: str, day: str = "2024-11-18") -> DataFrame:
     """Pickup zone name with the largest total amount of green trips on a day."""
     trips = filter_dates(tables.green(spark, root), "lpep_pickup_datetime", day).select("PULocationID", "total_amount")
-    zones = bounded_broadcast(tables.zones(spark, root).select("locationid", "zone"))
+    zones = tables.zones(spark, root).select("locationid", "zone")
     per_zone = (
         trips.join(zones, trips["PULocationID"] == zones["locationid"], "inner")
         .groupBy("zone")
@@ -64,8 +63,8 @@ def largest_tip_dropoff(
     """Dropoff zone of the largest single green tip from a named pickup zone in a month."""
     start, end = month_range(month)
     zones = tables.zones(spark, root).select("locationid", "zone")
-    pickup_ids = bounded_broadcast(zones.where(F.col("zone") == pickup_zone).select(F.col("locationid").alias("__pu")))
-    dropoff = bounded_broadcast(zones.select(F.col("locationid").alias("__do"), F.col("zone").alias("dropoff_zone")))
+    pickup_ids = zones.where(F.col("zone") == pickup_zone).select(F.col("locationid").alias("__pu"))
+    dropoff = zones.select(F.col("locationid").alias("__do"), F.col("zone").alias("dropoff_zone"))
     trips = filter_time_range(tables.green(spark, root), "lpep_pickup_datetime", start, end).where(
         F.col("tip_amount").isNotNull()
     ).select("PULocationID", "DOLocationID", "tip_amount")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.casts import steady_avg, steady_sum
 from farebox.functions.time import hour_start, month_start, ntz_literal
-from farebox.operators.joins import bounded_broadcast, join_count_with_zeros
+from farebox.operators.joins import join_count_with_zeros
 from farebox.operators.sinks import read_parquet, write_parquet, write_sized
 from farebox.operators.transforms import union_common_columns
 from farebox.plans.warehouse import revenue_column
@@ -136,7 +136,7 @@ def label_zones(joined: DataFrame, zones_raw: DataFrame) -> DataFrame:
     """
     z = zones_raw.select(F.col("locationid").alias("__locationid"), "borough", "zone", "service_zone")
     ids = joined.withColumnRenamed("zone", "zone_id")
-    out = ids.join(bounded_broadcast(z), ids["zone_id"] == z["__locationid"], "inner").drop("__locationid")
+    out = ids.join(z, ids["zone_id"] == z["__locationid"], "inner").drop("__locationid")
     return out.select(
         "hour",
         "zone_id",

@@ -68,12 +68,6 @@ def scan_json_records(spark: SparkSession, paths: list[str] | str, field: str |
     return docs.select(F.inline(F.col(field)))
 
 
-def scan_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str] | None = None) -> DataFrame:
-    """Parquet files, folders or globs; ``columns`` prunes the scan."""
-    df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
-    return df.select(*columns) if columns else df
-
-
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Data files under ``folder`` (recursive), skipping hidden and marker files."""
     jvm = spark.sparkContext._jvm
