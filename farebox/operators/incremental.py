@@ -107,7 +107,7 @@ def _distinct_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def _in_partitions(col: str, values: list) -> Column:
+def in_partitions(col: str, values: list) -> Column:
     """Whether a row lies in one of the partitions; None stands for the NULL partition."""
     known = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
     return known | F.col(col).isNull() if None in values else known
@@ -186,7 +186,7 @@ def merge_insert_only(
     if partition_col:
         target = read_table(spark, path)
         if target is not None:
-            same_days = target.where(_in_partitions(partition_col, _distinct_values(source, partition_col)))
+            same_days = target.where(in_partitions(partition_col, _distinct_values(source, partition_col)))
             source = source.join(same_days.select(*keys), keys, "left_anti")
         write_partitioned(source, path, partition_col, mode="append")
         return
@@ -244,7 +244,7 @@ def merge_upsert(
     if not partition_follows_key:
         moved = _null_safe(target, batch_keys, keys, "left_semi").select(partition_col).distinct()
         touched += [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
-    in_touched = target.where(_in_partitions(partition_col, touched))
+    in_touched = target.where(in_partitions(partition_col, touched))
     kept = _null_safe(in_touched, batch_keys, keys, "left_anti")
     new_rows = kept.unionByName(staged, allowMissingColumns=True)
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="upsert")
@@ -267,11 +267,11 @@ def merge_totals(
         write_partitioned(source, path, partition_col, mode="append")
         return
     staged, stage_path, touched = stage_batch(spark, source, partition_col, "totals_batch")
-    stored = target.where(_in_partitions(partition_col, touched))
+    stored = target.where(in_partitions(partition_col, touched))
     done = set(_distinct_values(stored.where(F.col("applied") == batch), partition_col))
     left = [v for v in touched if v not in done]
     if left:
-        both = stored.unionByName(staged).where(_in_partitions(partition_col, left))
+        both = stored.unionByName(staged).where(in_partitions(partition_col, left))
         measures = [F.expr(f"{how}(`{name}`)").cast(source.schema[name].dataType).alias(name) for name, how in totals.items()]
         merged = both.groupBy(*dict.fromkeys([*keys, partition_col])).agg(*measures, F.lit(batch).alias("applied"))
         rewrite_partitions(spark, path, partition_col, left, merged.select(*source.columns), label="totals")
@@ -305,7 +305,7 @@ def delete_insert(spark: SparkSession, source: DataFrame, path: str, key: str, p
         batch_keys = staged.select(key).distinct()
         moved = target.join(batch_keys, [key], "left_semi").select(partition_col).distinct()
         touched = list(batch_parts) + [v for v in _distinct_values(moved, partition_col) if v not in set(batch_parts)]
-        kept = target.where(_in_partitions(partition_col, touched)).join(batch_keys, [key], "left_anti")
+        kept = target.where(in_partitions(partition_col, touched)).join(batch_keys, [key], "left_anti")
         new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="delete_insert")
     remove_own_scratch(spark, stage_path)
@@ -336,7 +336,7 @@ def replace_time_interval(
     staged, stage_path, batch_parts = stage_batch(spark, source, partition_col, "replace_interval_batch")
     old_parts = _distinct_values(target.where(in_interval).select(partition_col).distinct(), partition_col)
     touched = list(batch_parts) + [v for v in old_parts if v not in set(batch_parts)]
-    kept = target.where(_in_partitions(partition_col, touched) & ~F.coalesce(in_interval, F.lit(False)))
+    kept = target.where(in_partitions(partition_col, touched) & ~F.coalesce(in_interval, F.lit(False)))
     new_rows = kept.unionByName(staged.select(*target.columns))
     rewrite_partitions(spark, path, partition_col, touched, new_rows, label="replace_interval")
     remove_own_scratch(spark, stage_path)

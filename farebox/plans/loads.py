@@ -308,6 +308,28 @@ def refresh_fact(
     inc.merge_upsert(spark, fresh, fact_path, ["trip_id"], "pickup_date", partition_follows_key=True)
 
 
+def repair_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> DataFrame:
+    """Add to the stored fact the trips that it lacks, and correct those that differ from ``source``.
+
+    ``source`` is the fact computed from everything delivered. Returns every trip
+    with what happened to it in ``repair``: ``added``, ``corrected`` or ``kept``.
+    Only days with an added or corrected trip are written. Stored trips that the
+    source lacks stay.
+    """
+    row = F.struct(*wh.FACT_COLUMNS)
+    stored = read_fact(spark, fact_path).select("trip_id", row.alias("old"))
+    both = source.select("trip_id", row.alias("new")).join(stored, "trip_id", "full")
+    same = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
+    repair = F.when(F.col("old").isNull(), "added").when(same, "kept").otherwise("corrected")
+    labelled = both.select(F.coalesce("new", "old").alias("trip"), repair.alias("repair")).select("trip.*", "repair")
+    path = scratch_path(spark, "repaired_fact")
+    labelled.withColumn("pickup_date", F.to_date("pickup_datetime")).write.parquet(path)
+    repaired = spark.read.parquet(path)
+    touched = [r[0] for r in repaired.where("repair != 'kept'").select("pickup_date").distinct().collect()]
+    inc.rewrite_partitions(spark, fact_path, "pickup_date", touched, repaired.where(inc.in_partitions("pickup_date", touched)).drop("repair"), label="repair")
+    return repaired.drop("pickup_date")
+
+
 def read_fact(spark: SparkSession, fact_path: str, added: tuple[str, ...] = ()) -> DataFrame:
     """The fact's declared columns, and the ``added`` ones that later refreshes brought."""
     return spark.read.option("mergeSchema", bool(added)).parquet(fact_path).select(*wh.FACT_COLUMNS, *added)

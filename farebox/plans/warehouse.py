@@ -392,3 +392,31 @@ def service_month_trips(spark: SparkSession, root: str, service: str = "Green",
     first_day = F.lit(f"{month}-01").cast("date")
     picked = mart.where((F.col("service_type") == service) & (F.col("revenue_month") == first_day))
     return picked.agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips"))
+
+
+def monthly_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each row of the monthly report beside the same row when its month was first closed.
+
+    A month closes with the files of that month and earlier ones. All rows of a
+    trip share its pickup month, so leaving out rows delivered after it gives
+    every month's closed report at once.
+    """
+
+    def closed(raw: DataFrame, pickup: str) -> DataFrame:
+        delivered = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+        return raw.where(delivered <= F.substring(F.col(pickup).cast("string"), 1, 7))
+
+    green, yellow = _raw_fact_inputs(spark, root)
+    first = monthly_zone_revenue(build_fact(spark, root, closed(green, "lpep_pickup_datetime"), closed(yellow, "tpep_pickup_datetime")))
+    keys, total = ["pickup_zone", "revenue_month", "service_type"], "revenue_monthly_total_amount"
+    before = first.select(*keys, F.col("total_monthly_trips").alias("closed_trips"), F.col(total).alias("closed_revenue"))
+    both = monthly_zone_revenue_job(spark, root).join(before, keys, "left")
+    change = F.coalesce(total, F.lit(0)) - F.coalesce("closed_revenue", F.lit(0))
+    return both.select(
+        *keys,
+        F.coalesce("closed_trips", F.lit(0)).alias("closed_trips"),
+        F.col("total_monthly_trips").alias("current_trips"),
+        "closed_revenue",
+        F.col(total).alias("current_revenue"),
+        change.cast("decimal(38,3)").alias("revenue_change"),
+    )

@@ -192,3 +192,17 @@ WITH m AS ({MONTHLY_ZONE_REVENUE_SQL})
 SELECT CAST(coalesce(SUM(total_monthly_trips), 0) AS BIGINT) AS trips
 FROM m WHERE service_type = 'Green' AND revenue_month = DATE '2024-10-01'
 """
+
+_CLOSED_SQL = MONTHLY_ZONE_REVENUE_SQL
+for _table, _pickup in (("green_trips", "lpep_pickup_datetime"), ("yellow_trips", "tpep_pickup_datetime")):
+    _CLOSED_SQL = _CLOSED_SQL.replace(
+        f"FROM {_table}",
+        rf"FROM (SELECT * FROM {_table} WHERE regexp_extract(source_file, '(\d{{4}}-\d{{2}})', 1) <= strftime({_pickup}, '%Y-%m'))",
+    )
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""
+SELECT pickup_zone, revenue_month, service_type, coalesce(c.total_monthly_trips, 0) AS closed_trips, n.total_monthly_trips AS current_trips,
+       c.revenue_monthly_total_amount AS closed_revenue, n.revenue_monthly_total_amount AS current_revenue,
+       coalesce(n.revenue_monthly_total_amount, 0) - coalesce(c.revenue_monthly_total_amount, 0) AS revenue_change
+FROM ({MONTHLY_ZONE_REVENUE_SQL}) n LEFT JOIN ({_CLOSED_SQL}) c USING (pickup_zone, revenue_month, service_type)
+"""

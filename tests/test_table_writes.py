@@ -8,7 +8,7 @@ from farebox.functions.casts import steady_avg, steady_sum
 from farebox.functions.keys import fingerprint_of
 from farebox.functions.time import format_wall_clock
 from farebox.operators import incremental
-from farebox.plans import loads
+from farebox.plans import loads, warehouse
 from farebox.session import scratch_path
 from farebox.sources import tables
 from farebox.sources.files import path_exists
@@ -99,6 +99,21 @@ def test_loading_months_by_day_again_adds_nothing(spark, odd_root):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*loads.LOADED_COLUMNS).collect()))
 
 
+def test_repaired_fact_equals_its_source(spark, odd_root):
+    path = scratch_path(spark, "repair") + "/fact"
+    source = warehouse.build_fact(spark, odd_root)
+    number = F.pmod(F.xxhash64("trip_id"), F.lit(40))
+    outdated = source.where(number != 1).withColumn("dropoff_zone", F.when(number == 2, F.lit(None)).otherwise(F.col("dropoff_zone")))
+    incremental.create_partitioned(outdated.withColumn("pickup_date", F.to_date("pickup_datetime")), path, "pickup_date")
+    want = source.withColumn("repair", F.when(number == 1, "added").when((number == 2) & F.col("dropoff_zone").isNotNull(), "corrected").otherwise("kept"))
+    got = loads.repair_fact(spark, source, path)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    files = sorted(spark.read.parquet(path).inputFiles())
+    assert {r.repair for r in loads.repair_fact(spark, source, path).select("repair").distinct().collect()} == {"kept"}
+    assert sorted(spark.read.parquet(path).inputFiles()) == files
+    assert sorted(map(repr, loads.read_fact(spark, path).collect())) == sorted(map(repr, source.collect()))
+
+
 def test_high_water_mark_is_wall_clock_text(spark):
     path = scratch_path(spark, "high-water")
     frame = spark.createDataFrame([(datetime(2024, 1, 1, 5),), (datetime(2024, 1, 1, 6),)], "t timestamp_ntz")

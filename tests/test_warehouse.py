@@ -21,6 +21,7 @@ CASES = [
     (wh.dim_vendors_job, sql.DIM_VENDORS_SQL),
     (wh.fact_trips_job, sql.FACT_TRIPS_SQL),
     (wh.monthly_zone_revenue_job, sql.MONTHLY_ZONE_REVENUE_SQL),
+    (wh.monthly_revenue_restatement, sql.MONTHLY_REVENUE_RESTATEMENT_SQL),
     (wh.mart_row_count, sql.MART_ROW_COUNT_SQL),
     (wh.fhv_staged_count, sql.FHV_STAGED_COUNT_SQL),
     (wh.best_revenue_zone, sql.BEST_REVENUE_ZONE_SQL),
