@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.codes import base_code
 from farebox.operators import incremental, quality
-from farebox.plans import checks, demand, loads
+from farebox.plans import demand, loads, warehouse_build
 from farebox.plans import warehouse as wh
 from farebox.session import scratch_path
 from farebox.sources import tables
@@ -94,9 +94,9 @@ def test_failing_rows_are_kept(spark):
 
 
 def test_every_declared_test_runs(spark, small_root):
-    report = checks.warehouse_tests(spark, small_root).collect()
+    report = warehouse_build.warehouse_tests(spark, small_root).collect()
     assert len(report) == 33
-    assert {r.model_name for r in report} >= {"payment_type_lookup", "dim_vendors", "int_trips"}
+    assert {r.model for r in report} >= {"payment_types", "dim_vendors", "trips_clean"}
 
 
 def test_staged_columns_are_unchanged_without_extras(spark, small_root):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import checks, checks_sql, questions, questions_sql, reports
+from farebox.plans import checks, checks_sql, questions, questions_sql, reports, warehouse_build
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -47,8 +47,8 @@ def test_fact_contract_passes(spark, small_root):
 
 
 def test_warehouse_tests_report(spark, small_root):
-    rows = checks.warehouse_tests(spark, small_root).collect()
-    assert {r.model_name for r in rows} >= {"fct_trips", "fct_monthly_zone_revenue", "int_trips"}
-    by_key = {(r.model_name, r.check_name, r.column_name): r for r in rows}
-    assert by_key[("int_trips", "unique", "trip_id")].failures == 0
-    assert by_key[("fct_monthly_zone_revenue", "unique_combination", "pickup_zone,revenue_month,service_type")].failures == 0
+    rows = warehouse_build.warehouse_tests(spark, small_root).collect()
+    assert {r.model for r in rows} >= {"fact_trips", "monthly_zone_revenue", "trips_clean"}
+    by_key = {(r.model, r.check_name, r.column_name): r for r in rows}
+    assert by_key[("trips_clean", "unique", "trip_id")].failures == 0
+    assert by_key[("monthly_zone_revenue", "unique", "pickup_zone,revenue_month,service_type")].failures == 0
