@@ -5,8 +5,8 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
-from itertools import chain
-from operator import add
+from itertools import chain, compress, count, repeat
+from operator import add, is_
 
 import numpy as np
 import pyarrow as pa
@@ -173,11 +173,14 @@ class PieceCodec:
         if len(self.known) > CACHED_PARTS:  # parts still in use come back from the older half
             self.older, self.known = self.known, {}
         found = [list(map(self.known.get, parts)) for parts in group]
-        fresh = {part for parts, ids in zip(group, found) if None in ids for part, own in zip(parts, ids) if own is None}
+        missing = [list(compress(count(), map(is_, ids, repeat(None)))) for ids in found]
+        fresh = {parts[i] for parts, places in zip(group, missing) for i in places}
         if fresh:
             again = {part: self.older[part] for part in fresh & self.older.keys()}
             self.known |= again | self._learn(fresh.difference(again))
-            found = [list(map(self.known.__getitem__, parts)) if None in ids else ids for parts, ids in zip(group, found)]
+            for parts, ids, places in zip(group, found, missing):
+                for i in places:
+                    ids[i] = self.known[parts[i]]
         return list(map(b"".join, found))
 
     def decode(self, ids: list[bytes]) -> list[str]:
