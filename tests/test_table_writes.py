@@ -1,9 +1,14 @@
 """Rows that table writes must keep, and keys and sums that must not depend on the session."""
 
+import os
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from farebox import session
 from farebox.functions.casts import steady_avg, steady_sum
 from farebox.functions.keys import fingerprint_of
 from farebox.functions.time import format_wall_clock
@@ -65,7 +70,7 @@ def test_sums_carry_nan_tiny_and_huge_values(spark):
     frame = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
     got = {r.k: (r.s, r.m) for r in frame.groupBy("k").agg(steady_sum("v").alias("s"), steady_avg("v").alias("m")).collect()}
     assert all(x != x for x in got.pop("a"))
-    assert got == {"b": (1e30, 5e29), "c": (0.3, 0.15), "d": (None, None), "e": (4e-8, 4e-11)}
+    assert got == {"b": (1e30, 5e29), "c": (0.3, 0.15), "d": (None, None), "e": (4e-8, 4e-8 / 1000)}
 
 
 def test_wall_clock_text_ignores_the_session_zone(spark):
@@ -121,3 +126,19 @@ def test_high_water_mark_is_wall_clock_text(spark):
     assert incremental.high_water_mark(spark, path, "t") == "2024-01-01 05:00:00"
     incremental.load_after_high_water(spark, frame, path, "t")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_scratch_folder_of_a_plain_local_session():
+    # Needs a session of its own, without the settings of the tests' session.
+    code = """
+from pyspark.sql import SparkSession
+from farebox.session import scratch_path
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+path = scratch_path(spark, "first")
+spark.range(3).write.parquet(path)
+assert spark.read.parquet(path).count() == 3
+assert scratch_path(spark, "second").rsplit("/", 1)[0] == path.rsplit("/", 1)[0]
+"""
+    # Spark's launcher passes these on to sessions started by child processes.
+    own = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
+    subprocess.run([sys.executable, "-c", code], check=True, env=own, cwd=Path(session.__file__).parents[1])
