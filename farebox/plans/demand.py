@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.time import epoch_micros, month_first_day
+from farebox.functions.time import epoch_micros, hour_start, month_first_day
 from farebox.operators.dedup import keep_first
 from farebox.plans import reports
 from farebox.plans import warehouse as wh
@@ -87,6 +87,27 @@ def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
     return travel_times(wh.build_fact(spark, root))
 
 
+def vehicle_balance(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cabs leaving and entering each zone per hour, and the day's balance up to and including that hour.
+
+    A trip leaves its pickup zone and enters its dropoff zone, each on its own
+    date. Trips are read once; one row per zone and hour goes on to the balance.
+    """
+    leaves = F.struct(F.col("pickup_location_id").alias("location_id"), hour_start("pickup_datetime").alias("hour"), F.lit(1).alias("left"))
+    enters = F.struct(F.col("dropoff_location_id").alias("location_id"), hour_start("dropoff_datetime").alias("hour"), F.lit(0).alias("left"))
+    moves = fact.select(F.inline(F.array(leaves, enters)))
+    hourly = moves.groupBy("location_id", "hour").agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals"))
+    so_far = Window.partitionBy("location_id", F.to_date("hour")).orderBy("hour")
+    balance = F.sum(F.col("arrivals") - F.col("departures")).over(so_far).alias("balance")
+    names = keep_first(zones.select("location_id", "zone"), ["location_id"], ["zone"])
+    return hourly.select("*", balance).join(names, "location_id", "left").select("location_id", "zone", "hour", "departures", "arrivals", "balance")
+
+
+def zone_vehicle_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Where cabs pile up and where they run short through each day, from the trip fact."""
+    return vehicle_balance(wh.build_fact(spark, root), wh.dim_zones(tables.zones(spark, root)))
+
+
 def audit_files(trips: DataFrame, pickup: str) -> DataFrame:
     """Rows, exact repeats, pickups outside the file's month and time span of each delivered file.
 
