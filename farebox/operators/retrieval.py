@@ -5,12 +5,11 @@ Arrow batches (``mapInPandas``). The default encoder is hashed term counts:
 lexical similarity only, with no model download.
 
 ``top_k_similar`` finds, for every vector, the ``k`` most cosine-similar other
-vectors, exactly. Vectors are hashed into blocks of about ``block_rows``;
-every (question block, stored block) pair is one group, scored with a numpy
-matrix product inside ``applyInPandas``, and only each question's top ``k``
-per pair leaves the task. A second pass keeps the top ``k`` over all pairs.
-Every pair of vectors is scored once, but no pair is ever materialised as a
-row, and no group holds more than two blocks.
+vectors, exactly. Vectors are hashed into blocks of about ``block_rows``; every
+two blocks meet in one group, where numpy scores each against the other, and only
+each question's top ``k`` leave the task. A second pass keeps the top ``k`` over
+all groups. No pair is ever materialised as a row, each vector is sent once per
+block, and no group holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -60,57 +59,40 @@ def embed_documents(docs: DataFrame, encoder: Encoder | None = None, id_col: str
 
 
 MATCH_SCHEMA = "question_id bigint, match_id bigint, similarity double"
-
-
-def _valid(vec) -> bool:
-    if vec is None or len(vec) == 0:
-        return False
-    arr = np.asarray(vec, dtype=object)
-    return not any(v is None for v in arr)
-
-
-def _block_top_k(k: int):
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        questions = pdf[pdf["__role"] == 0]
-        stored = pdf[pdf["__role"] == 1]
-        if questions.empty or stored.empty:
-            return pd.DataFrame({"question_id": [], "match_id": [], "similarity": []})
-        s_ids = stored["__id"].to_numpy(dtype=np.int64)
-        s_vecs = list(stored["__vec"])
-        sims = np.full((len(questions), len(stored)), np.nan)
-        # Score each vector length separately; mixed lengths stay NULL.
-        s_len = np.array([len(v) if _valid(v) else -1 for v in s_vecs])
-        q_vecs = list(questions["__vec"])
-        q_len = np.array([len(v) if _valid(v) else -1 for v in q_vecs])
-        for length in set(q_len.tolist()) - {-1}:
-            qi = np.nonzero(q_len == length)[0]
-            si = np.nonzero(s_len == length)[0]
-            if len(si) == 0:
-                continue
-            qm = np.array([np.asarray(q_vecs[i], dtype=np.float64) for i in qi])
-            sm = np.array([np.asarray(s_vecs[i], dtype=np.float64) for i in si])
-            qn, sn = np.linalg.norm(qm, axis=1), np.linalg.norm(sm, axis=1)
-            dots = qm @ sm.T
-            with np.errstate(divide="ignore", invalid="ignore"):
-                block = dots / np.outer(qn, sn)
-            block[(qn == 0)[:, None] | (sn == 0)[None, :]] = np.nan
-            sims[np.ix_(qi, si)] = block
-        rows_q, rows_m, rows_s = [], [], []
-        for row, qid in enumerate(questions["__id"].to_numpy(dtype=np.int64)):
-            keep = s_ids != qid
-            cand_ids, cand_sims = s_ids[keep], sims[row, keep]
-            nulls = np.isnan(cand_sims)
-            order = np.lexsort((cand_ids, -np.where(nulls, 0.0, cand_sims), nulls))[:k]
-            rows_q += [qid] * len(order)
-            rows_m += cand_ids[order].tolist()
-            rows_s += [None if nulls[i] else float(cand_sims[i]) for i in order]
-        return pd.DataFrame({"question_id": rows_q, "match_id": rows_m, "similarity": rows_s})
-
-    return score
+# Questions scored at once within a task; bounds the matrix of similarities.
+QUESTIONS_AT_ONCE = 256
+# Stand-ins below every cosine: pairs without a similarity, and a vector with itself.
+NO_SIMILARITY, ITSELF = -2.0, -3.0
+
+
+def _similarities(questions: pd.DataFrame, stored: pd.DataFrame) -> np.ndarray:
+    """Cosines of each question with each stored vector; only vectors of one length are compared."""
+    sims = np.full((len(questions), len(stored)), NO_SIMILARITY)
+    q_size, s_size = questions["__size"].to_numpy(), stored["__size"].to_numpy()
+    for size in set(q_size[q_size > 0].tolist()) & set(s_size.tolist()):
+        qi, si = np.flatnonzero(q_size == size), np.flatnonzero(s_size == size)
+        q_vecs, s_vecs = (np.stack(rows["__vec"].to_numpy()[i]).astype(np.float64) for rows, i in ((questions, qi), (stored, si)))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            block = q_vecs @ s_vecs.T / np.outer(np.linalg.norm(q_vecs, axis=1), np.linalg.norm(s_vecs, axis=1))
+        sims[np.ix_(qi, si)] = np.where(np.isnan(block), NO_SIMILARITY, block)
+    sims[questions["__id"].to_numpy()[:, None] == stored["__id"].to_numpy()] = ITSELF
+    return sims
+
+
+def _best_matches(questions: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best stored vectors of each question, ties to the smaller id."""
+    for start in range(0, len(questions), QUESTIONS_AT_ONCE):
+        some = questions.iloc[start : start + QUESTIONS_AT_ONCE]
+        sims = _similarities(some, stored)
+        last = max(0, len(stored) - k)
+        row, column = np.nonzero(sims >= np.partition(sims, last, axis=1)[:, last, None])
+        best = pd.DataFrame({"question_id": some["__id"].to_numpy()[row], "match_id": stored["__id"].to_numpy()[column], "similarity": sims[row, column], "row": row})
+        best = best[best["similarity"] > ITSELF].sort_values(["row", "similarity", "match_id"], ascending=[True, False, True]).groupby("row").head(k)
+        yield best.drop(columns="row").assign(similarity=best["similarity"].mask(best["similarity"] == NO_SIMILARITY))
 
 
 def top_k_similar(
-    vectors: DataFrame, k: int = 3, id_col: str = "vec_id", vec_col: str = "embedding", block_rows: int = 2048
+    vectors: DataFrame, k: int = 3, id_col: str = "vec_id", vec_col: str = "embedding", block_rows: int = 8192
 ) -> DataFrame:
     """For every vector, its ``k`` most similar other vectors by cosine similarity.
 
@@ -118,17 +100,24 @@ def top_k_similar(
     empty or different-length vectors) last, ties to the smaller id. Returns
     (question_id, rank, match_id, similarity).
     """
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
+
+    def score(pair: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
+        low, high = (group[group["__block"] == block] for block in pair)
+        roles = [(low, high)] if pair[0] == pair[1] else [(low, high), (high, low)]
+        found = [best for questions, stored in roles if len(stored) for best in _best_matches(questions, stored, k)]
+        return pd.concat(found) if found else pd.DataFrame({"question_id": [], "match_id": [], "similarity": []})
+
+    blocks = max(1, math.ceil(vectors.count() / block_rows))
+    whole = (F.size(vec_col) > 0) & ~F.exists(vec_col, F.isnull)
     base = vectors.select(
         F.col(id_col).cast("bigint").alias("__id"),
         F.col(vec_col).alias("__vec"),
+        F.when(whole, F.size(vec_col)).otherwise(0).alias("__size"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("__block"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")).alias("__other"),
     )
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")
-    as_question = base.select(F.col("__block").alias("__qb"), F.explode(all_blocks).alias("__sb"), "__id", "__vec", F.lit(0).alias("__role"))
-    as_stored = base.select(F.explode(all_blocks).alias("__qb"), F.col("__block").alias("__sb"), "__id", "__vec", F.lit(1).alias("__role"))
-    scored = as_question.unionByName(as_stored).groupBy("__qb", "__sb").applyInPandas(_block_top_k(k), MATCH_SCHEMA)
+    pair = F.least("__block", "__other").alias("__low"), F.greatest("__block", "__other").alias("__high")
+    scored = base.groupBy(*pair).applyInPandas(score, MATCH_SCHEMA)
     ranking = Window.partitionBy("question_id").orderBy(F.col("similarity").desc_nulls_last(), F.col("match_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
     return ranked.select("question_id", F.col("rank").cast("int"), "match_id", "similarity")
