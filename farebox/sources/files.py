@@ -1,12 +1,12 @@
 """File and database sources: CSV, Parquet with drifting schemas, monthly files, external tables.
 
-Listing files and reading Parquet footers happen on the driver (metadata
-only); every row is read by executors.
+Listing files happens on the driver; footers and rows are read by executors.
 """
 
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, Long
 # Text form of wall-clock timestamps in delivered CSV files.
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
+# Files whose footers are read at the same time, each by a small job.
+FOOTERS_AT_ONCE = 32
+
 MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})")
 
 
@@ -109,15 +112,16 @@ def _wider(a: DataType, b: DataType) -> DataType:
 def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Parquet files whose columns come and go and whose numeric types drift.
 
-    Files are grouped by their footer schema and each group is read in one
-    scan. Columns match by name, ignoring case; a column's type is the widest
+    Executors read the footers, many files at once. Files are grouped by their
+    footer schema and each group is read in one scan. Columns match by name, ignoring case; a column's type is the widest
     numeric type seen (bigint and double give double); files without a column
     read NULL in it.
     """
     groups: dict[str, list[str]] = {}
     schemas: dict[str, StructType] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        footers = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+    for p, schema in zip(paths, footers):
         key = schema.json()
         groups.setdefault(key, []).append(p)
         schemas[key] = schema
@@ -130,7 +134,7 @@ def scan_parquet_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
             types[k] = _wider(types[k], f.dataType) if k in types else f.dataType
     frames = []
     for key, files in groups.items():
-        df = spark.read.parquet(*files)
+        df = spark.read.schema(schemas[key]).parquet(*files)
         present = {c.lower(): c for c in df.columns}
         frames.append(
             df.select(
