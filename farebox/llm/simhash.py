@@ -69,6 +69,10 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     pairs share a key whatever that bit is. The join checks the whole distance
     itself, so only links leave it. A segment's first variant also finds equal
     segments; the others only pairs that differ in the deleted bit.
+
+    The keys take many times the room of ``prints``, which planning by size does
+    not see, so the join is told to shuffle them instead of sending them to the
+    driver for a broadcast.
     """
     variants = F.array(
         *[
@@ -85,7 +89,7 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left, right = keys.alias("l"), keys.drop("deleted").alias("r")
     differs = F.col("l.print").bitwiseXOR(F.col("r.print"))
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("l.variant") == F.col("r.variant"))
         & (F.col("l.rest") == F.col("r.rest"))
         & (F.col("l.node") < F.col("r.node"))
@@ -106,9 +110,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     prints = stage(fingerprints(docs, width), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     found = connected_components(similar_prints(distinct, max_bits))
-    groups = distinct.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    groups = distinct.join(found.hint("merge"), "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
-    return prints.join(groups, "print").select("doc_id", digits, "component_id")
+    return prints.join(groups.hint("merge"), "print").select("doc_id", digits, "component_id")
 
 
 def keep_first_of_group(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -51,6 +51,15 @@ def plain_print(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprint_search_broadcasts_nothing(spark, capsys):
+    """Keys take many times the room of the fingerprints they come from, so a broadcast would fill the driver."""
+    prints = spark.createDataFrame([(1, 0), (2, 1), (3, -1)], "node long, print long")
+    pairs = simhash.similar_prints(prints)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert pairs.distinct().collect() == [(1, 2)]
+
+
 def test_simhash_groups(docs, texts):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     prints = {k: plain_print(t) for k, t in texts.items()}
