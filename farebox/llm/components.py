@@ -17,10 +17,10 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         sides = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = sides.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        moved = sides.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = sides.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
+        moved = edges.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
     return moved.where("u > v").distinct()
 
 
@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges(a, b)``; component is its smallest reachable node.
 
     Alternates large-star and small-star steps until every node points at its
-    root. Each step is a join and two aggregations; nothing is gathered on the
-    driver but one checksum a step. Edges with a null end and self-loops are
+    root. Each step is a join and two aggregations, all by shuffle; nothing is
+    gathered on the driver but one checksum a step. Edges with a null end and self-loops are
     ignored. An empty table gives an empty one.
     """
     pairs = edges.where("a is not null and b is not null and a <> b")

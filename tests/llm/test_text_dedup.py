@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from farebox.llm import simhash, substrings
-from farebox.llm.components import connected_components
+from farebox.llm.components import _stars, connected_components
 
 
 def word_soup(rng, size):
@@ -60,6 +60,13 @@ def test_fingerprint_search_broadcasts_nothing(spark, capsys):
     assert pairs.distinct().collect() == [(1, 2)]
 
 
+def test_components_broadcast_nothing(spark, capsys):
+    edges = spark.createDataFrame([(3, 2), (2, 1), (5, 4)], "u long, v long")
+    for larger in (True, False):
+        _stars(edges, larger).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_simhash_groups(docs, texts):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     prints = {k: plain_print(t) for k, t in texts.items()}
