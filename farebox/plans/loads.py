@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from farebox.functions.keys import fingerprint_of
 from farebox.operators import incremental as inc
 from farebox.operators import quality as q
-from farebox.operators.sinks import write_partitioned
+from farebox.operators.sinks import write_parquet, write_partitioned
 from farebox.plans import warehouse as wh
 from farebox.session import scratch_path
 from farebox.sources import tables
@@ -294,14 +294,19 @@ def refresh_fact(
     gained: the fact gains them too, and trips loaded before read NULL.
     """
     unioned = wh.trips_unioned(wh.stage_green(green_raw, extra_money), wh.stage_yellow(yellow_raw, extra_money))
-    fact = wh.fact_trips(wh.trips_clean(unioned, payment_types), wh.dim_zones(zones_raw))
-    q.enforce(q.check_contract(fact.drop(*extra_money), wh.FACT_CONTRACT).select(
+    trips = wh.unique_trips(unioned).withColumn("pickup_date", F.to_date("pickup_datetime"))
+
+    def fact_of(kept: DataFrame) -> DataFrame:
+        return wh.fact_trips(wh.labelled_trips(kept, payment_types), wh.dim_zones(zones_raw))
+
+    dated = fact_of(trips)
+    q.enforce(q.check_contract(dated.drop("pickup_date", *extra_money), wh.FACT_CONTRACT).select(
         F.lit("contract").alias("check_name"), "column_name", F.when(F.col("status") == "pass", 0).otherwise(1).cast("bigint").alias("failures"), "status"
     ))
-    dated = fact.withColumn("pickup_date", F.to_date("pickup_datetime"))
     mark = inc.high_water_mark(spark, fact_path, "pickup_datetime")
     if mark is None:
-        write_partitioned(dated, fact_path, "pickup_date", mode="overwrite")
+        # Dealt out by day before ids and names are attached, which more than double a row.
+        write_parquet(fact_of(trips.hint("rebalance", "pickup_date")), fact_path, mode="overwrite", partition_by=["pickup_date"])
         return
     fresh = dated.where(F.col("pickup_datetime") > F.lit(mark).cast("timestamp_ntz"))
     # trip_id is built from the pickup time, so a trip never changes pickup day.
@@ -314,7 +319,8 @@ def repair_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> DataF
     ``source`` is the fact computed from everything delivered. Returns every trip
     with what happened to it in ``repair``: ``added``, ``corrected`` or ``kept``.
     Only days with an added or corrected trip are written. Stored trips that the
-    source lacks stay.
+    source lacks stay. A source made unique by ``trip_id`` meets the stored trips
+    without another shuffle.
     """
     row = F.struct(*wh.FACT_COLUMNS)
     stored = read_fact(spark, fact_path).select("trip_id", row.alias("old"))
@@ -323,10 +329,10 @@ def repair_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> DataF
     repair = F.when(F.col("old").isNull(), "added").when(same, "kept").otherwise("corrected")
     labelled = both.select(F.coalesce("new", "old").alias("trip"), repair.alias("repair")).select("trip.*", "repair")
     path = scratch_path(spark, "repaired_fact")
-    labelled.withColumn("pickup_date", F.to_date("pickup_datetime")).write.parquet(path)
+    labelled.withColumn("pickup_date", F.to_date("pickup_datetime")).write.option("compression", "zstd").parquet(path)
     repaired = spark.read.parquet(path)
     touched = [r[0] for r in repaired.where("repair != 'kept'").select("pickup_date").distinct().collect()]
-    inc.rewrite_partitions(spark, fact_path, "pickup_date", touched, repaired.where(inc.in_partitions("pickup_date", touched)).drop("repair"), label="repair")
+    inc.overwrite_partitions(spark, fact_path, "pickup_date", touched, repaired.where(inc.in_partitions("pickup_date", touched)).drop("repair"))
     return repaired.drop("pickup_date")
 
 

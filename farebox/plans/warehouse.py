@@ -218,15 +218,35 @@ def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFram
     return g.select(*carried).unionByName(y.select(*carried))
 
 
-def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """One trip per vendor, pickup second, pickup zone and service, keyed and labelled.
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    """Trips with the id made from their key."""
+    return trips.withColumn("trip_id", surrogate_key(TRIP_KEY, [None, trips.schema["pickup_datetime"].dataType, None, None]))
+
+
+def unique_trips(unioned: DataFrame, by_id: bool = False) -> DataFrame:
+    """One row per vendor, pickup second, pickup zone and service.
 
     The kept row has the earliest dropoff (NULLs last), then the smallest of
-    the remaining columns in order; exact repeats collapse. A NULL payment
-    code becomes 0 and every code gets its description, ``Unknown`` if none.
+    the remaining columns in order; exact repeats collapse. With ``by_id`` the
+    rows are compared by ``trip_id``, which they then have: the shuffle is a
+    little wider, but a join on the id needs no further one.
+    """
+    rows, key = (with_trip_id(unioned), ["trip_id"]) if by_id else (unioned, TRIP_KEY)
+    return keep_first(rows, key, [("dropoff_datetime", "asc")])
+
+
+def trips_clean(unioned: DataFrame, payment_types: DataFrame, by_id: bool = False) -> DataFrame:
+    """The unique trips (see ``unique_trips``), keyed and labelled."""
+    return labelled_trips(unique_trips(unioned, by_id), payment_types)
+
+
+def labelled_trips(kept: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Unique trips with their id and payment description.
+
+    A NULL payment code becomes 0 and every code gets its description,
+    ``Unknown`` if none.
     """
-    kept = keep_first(unioned, TRIP_KEY, [("dropoff_datetime", "asc")])
-    keyed = kept.withColumn("trip_id", surrogate_key(TRIP_KEY, [None, kept.schema["pickup_datetime"].dataType, None, None]))
+    keyed = kept if "trip_id" in kept.columns else with_trip_id(kept)
     labelled = join_lookup_default(
         keyed,
         payment_types,
@@ -235,7 +255,7 @@ def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
         label_col="description",
         out_label="payment_type_description",
     )
-    return labelled.select(*CLEAN_COLUMNS, *[c for c in unioned.columns if c not in UNIONED_COLUMNS])
+    return labelled.select(*CLEAN_COLUMNS, *[c for c in kept.columns if c not in {*UNIONED_COLUMNS, "trip_id"}])
 
 
 def dim_zones(zones_raw: DataFrame) -> DataFrame:
@@ -305,15 +325,19 @@ def _raw_fact_inputs(spark: SparkSession, root: str):
     return tables.green(spark, root), tables.yellow(spark, root)
 
 
-def build_clean(spark: SparkSession, root: str, green_raw: DataFrame | None = None, yellow_raw: DataFrame | None = None) -> DataFrame:
+def build_clean(
+    spark: SparkSession, root: str, green_raw: DataFrame | None = None, yellow_raw: DataFrame | None = None, by_id: bool = False
+) -> DataFrame:
     g, y = _raw_fact_inputs(spark, root)
     g = green_raw if green_raw is not None else g
     y = yellow_raw if yellow_raw is not None else y
-    return trips_clean(trips_unioned(stage_green(g), stage_yellow(y)), tables.payment_types(spark, root))
+    return trips_clean(trips_unioned(stage_green(g), stage_yellow(y)), tables.payment_types(spark, root), by_id)
 
 
-def build_fact(spark: SparkSession, root: str, green_raw: DataFrame | None = None, yellow_raw: DataFrame | None = None) -> DataFrame:
-    clean = build_clean(spark, root, green_raw, yellow_raw)
+def build_fact(
+    spark: SparkSession, root: str, green_raw: DataFrame | None = None, yellow_raw: DataFrame | None = None, by_id: bool = False
+) -> DataFrame:
+    clean = build_clean(spark, root, green_raw, yellow_raw, by_id)
     return fact_trips(clean, dim_zones(tables.zones(spark, root)))
 
 

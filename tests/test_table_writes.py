@@ -104,6 +104,18 @@ def test_loading_months_by_day_again_adds_nothing(spark, odd_root):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*loads.LOADED_COLUMNS).collect()))
 
 
+def test_trips_unique_by_id_join_on_it_without_another_shuffle(spark, capsys):
+    noon, one = datetime(2024, 5, 1, 12), datetime(2024, 5, 1, 13)
+    rows = [(1, noon, 7, "Green", one), (1, noon, 7, "Green", noon), (1, noon, None, "Green", one), (1, noon, None, "Green", None), (None, None, 7, "Yellow", one)]
+    schema = "vendor_id int, pickup_datetime timestamp_ntz, pickup_location_id int, service_type string, dropoff_datetime timestamp_ntz"
+    trips = spark.createDataFrame(rows, schema)
+    unique = warehouse.unique_trips(trips, by_id=True)
+    unique.join(spark.createDataFrame([("a",)], "trip_id string").hint("merge"), "trip_id", "full").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 2
+    assert sorted(map(repr, unique.drop("trip_id").collect())) == sorted(map(repr, warehouse.unique_trips(trips).collect()))
+    assert unique.count() == 3
+
+
 def test_repaired_fact_equals_its_source(spark, odd_root):
     path = scratch_path(spark, "repair") + "/fact"
     source = warehouse.build_fact(spark, odd_root)
