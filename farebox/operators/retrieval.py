retrieve_context: prepare stored vectors once per block, sort few similarities

Symptom: CPU time for ranking stored vectors grew much faster than the number of vectors (power 1.51 from 10,256 to 51,282 vectors).
Evidence: nearly all of it was the scoring stage, 54 s of task time; every 256 questions it unpacked and converted all stored vectors of the block again, then copied and partitioned the whole matrix of similarities several times.
Fix: stored vectors and their norms are prepared once per block, similarities are divided in place, and only the spans of columns with the largest maxima are sorted. Results and ties are unchanged.
Effect: at 1 GB of input CPU 870 -> 378 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 25961 -> 9190 s, shuffle 18.92 -> 18.92 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 245 -> 77 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 381 -> 228 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -61,34 +61,76 @@ def embed_documents(docs: DataFrame, encoder: Encoder | None = None, id_col: str
 MATCH_SCHEMA = "question_id bigint, match_id bigint, similarity double"
 # Questions scored at once within a task; bounds the matrix of similarities.
 QUESTIONS_AT_ONCE = 256
+# Neighbouring similarities whose largest is compared before any of them is sorted.
+SPAN = 64
 # Stand-ins below every cosine: pairs without a similarity, and a vector with itself.
 NO_SIMILARITY, ITSELF = -2.0, -3.0
 
 
-def _similarities(questions: pd.DataFrame, stored: pd.DataFrame) -> np.ndarray:
-    """Cosines of each question with each stored vector; only vectors of one length are compared."""
-    sims = np.full((len(questions), len(stored)), NO_SIMILARITY)
-    q_size, s_size = questions["__size"].to_numpy(), stored["__size"].to_numpy()
-    for size in set(q_size[q_size > 0].tolist()) & set(s_size.tolist()):
-        qi, si = np.flatnonzero(q_size == size), np.flatnonzero(s_size == size)
-        q_vecs, s_vecs = (np.stack(rows["__vec"].to_numpy()[i]).astype(np.float64) for rows, i in ((questions, qi), (stored, si)))
+def _by_length(block: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A block's vectors by length: their positions in the block, the vectors and their norms."""
+    sizes, found = block["__size"].to_numpy(), {}
+    for size in set(sizes[sizes > 0].tolist()):
+        at = np.flatnonzero(sizes == size)
+        vectors = np.stack(block["__vec"].to_numpy()[at]).astype(np.float64)
+        found[size] = at, vectors, np.linalg.norm(vectors, axis=1)
+    return found
+
+
+def _similarities(questions: pd.DataFrame, stored: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+    """Cosines of each question with each of ``count`` stored vectors; only vectors of one length are compared."""
+    sims = None
+    for size, (qi, q_vecs, q_norms) in _by_length(questions).items():
+        if size not in stored:
+            continue
+        si, s_vecs, s_norms = stored[size]
         with np.errstate(divide="ignore", invalid="ignore"):
-            block = q_vecs @ s_vecs.T / np.outer(np.linalg.norm(q_vecs, axis=1), np.linalg.norm(s_vecs, axis=1))
-        sims[np.ix_(qi, si)] = np.where(np.isnan(block), NO_SIMILARITY, block)
-    sims[questions["__id"].to_numpy()[:, None] == stored["__id"].to_numpy()] = ITSELF
-    return sims
+            block = q_vecs @ s_vecs.T
+            block /= np.outer(q_norms, s_norms)
+        block[~(np.isfinite(q_norms) & (q_norms > 0))] = NO_SIMILARITY
+        block[:, ~(np.isfinite(s_norms) & (s_norms > 0))] = NO_SIMILARITY
+        if block.shape == (len(questions), count):
+            return block
+        sims = np.full((len(questions), count), NO_SIMILARITY) if sims is None else sims
+        sims[np.ix_(qi, si)] = block
+    return np.full((len(questions), count), NO_SIMILARITY) if sims is None else sims
+
+
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest values of each row, largest first, ties from the left.
+
+    They lie in the ``k`` spans of columns with the largest maxima or behind the
+    last whole span, so only those columns are sorted.
+    """
+    rows, count = values.shape
+    whole = count - count % SPAN
+    maxima = values[:, :whole].reshape(rows, whole // SPAN, SPAN).max(axis=2)
+    spans = np.sort(np.argsort(-maxima, axis=1, kind="stable")[:, :k], axis=1)
+    within = (spans[:, :, None] * SPAN + np.arange(SPAN)).reshape(rows, -1)
+    columns = np.hstack([within, np.tile(np.arange(whole, count), (rows, 1))])
+    order = np.argsort(-np.take_along_axis(values, columns, axis=1), axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(columns, order, axis=1)
 
 
 def _best_matches(questions: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` best stored vectors of each question, ties to the smaller id."""
+    """The ``k`` best stored vectors of each question; ``stored`` is in order of id, so ties go to the smaller id."""
+    vectors, ids = _by_length(stored), stored["__id"].to_numpy()
     for start in range(0, len(questions), QUESTIONS_AT_ONCE):
         some = questions.iloc[start : start + QUESTIONS_AT_ONCE]
-        sims = _similarities(some, stored)
-        last = max(0, len(stored) - k)
-        row, column = np.nonzero(sims >= np.partition(sims, last, axis=1)[:, last, None])
-        best = pd.DataFrame({"question_id": some["__id"].to_numpy()[row], "match_id": stored["__id"].to_numpy()[column], "similarity": sims[row, column], "row": row})
-        best = best[best["similarity"] > ITSELF].sort_values(["row", "similarity", "match_id"], ascending=[True, False, True]).groupby("row").head(k)
-        yield best.drop(columns="row").assign(similarity=best["similarity"].mask(best["similarity"] == NO_SIMILARITY))
+        sims = _similarities(some, vectors, len(stored))
+        if questions is stored:
+            sims[some["__id"].to_numpy()[:, None] == ids] = ITSELF
+        columns = _largest(sims, k)
+        best = np.take_along_axis(sims, columns, axis=1)
+        row, place = np.nonzero(best > ITSELF)
+        similarity = pd.Series(best[row, place])
+        yield pd.DataFrame(
+            {
+                "question_id": some["__id"].to_numpy()[row],
+                "match_id": ids[columns[row, place]],
+                "similarity": similarity.mask(similarity == NO_SIMILARITY),
+            }
+        )
 
 
 def top_k_similar(
@@ -102,18 +144,21 @@ def top_k_similar(
     """
 
     def score(pair: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("__id")
         low, high = (group[group["__block"] == block] for block in pair)
-        roles = [(low, high)] if pair[0] == pair[1] else [(low, high), (high, low)]
+        roles = [(low, low)] if pair[0] == pair[1] else [(low, high), (high, low)]
         found = [best for questions, stored in roles if len(stored) for best in _best_matches(questions, stored, k)]
         return pd.concat(found) if found else pd.DataFrame({"question_id": [], "match_id": [], "similarity": []})
 
     blocks = max(1, math.ceil(vectors.count() / block_rows))
     whole = (F.size(vec_col) > 0) & ~F.exists(vec_col, F.isnull)
+    # Equal ids share a block, so a question meets itself only where a block meets itself.
+    number = F.col(id_col).cast("bigint")
     base = vectors.select(
-        F.col(id_col).cast("bigint").alias("__id"),
+        number.alias("__id"),
         F.col(vec_col).alias("__vec"),
         F.when(whole, F.size(vec_col)).otherwise(0).alias("__size"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("__block"),
+        F.pmod(F.xxhash64(number), F.lit(blocks)).alias("__block"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")).alias("__other"),
     )
     pair = F.least("__block", "__other").alias("__low"), F.greatest("__block", "__other").alias("__high")

@@ -9,6 +9,7 @@ import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from farebox.operators import retrieval
@@ -142,6 +143,38 @@ def test_top_k_similar_small_blocks(spark):
                 assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_top_k_similar_among_many_ties(spark):
+    # Made-up vectors of few values: most similarities are shared, and some vectors have none.
+    vecs = [(i, [float(i % 3 - 1), float(i % 5 - 2), float(i % 2)]) for i in range(300)]
+    vecs += [(300, None), (301, []), (302, [0.0, 0.0, 0.0]), (303, [1.0, 2.0])]
+    df = spark.createDataFrame(vecs, "vec_id bigint, embedding array<float>")
+    want = {q: [m for m, _ in found] for q, found in _brute_top_k(vecs, 5).items()}
+    for block_rows in (90, 1000):
+        got = {}
+        for r in retrieval.top_k_similar(df, k=5, block_rows=block_rows).orderBy("question_id", "rank").collect():
+            got.setdefault(r.question_id, []).append(r.match_id)
+        assert got == want
+
+
+def test_a_vector_does_not_match_rows_with_its_own_id(spark):
+    vecs = [(1, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 1.0])]
+    df = spark.createDataFrame(vecs, "vec_id bigint, embedding array<float>")
+    for block_rows in (1, 100):
+        found = retrieval.top_k_similar(df, k=4, block_rows=block_rows).collect()
+        assert sorted((r.question_id, r.match_id) for r in found) == [(1, 2), (1, 2), (1, 3), (1, 3), (2, 1), (2, 1), (2, 3), (3, 1), (3, 1), (3, 2)]
+
+
+def test_stored_vectors_are_unpacked_once_for_all_questions(monkeypatch):
+    unpacked, stack = [], np.stack
+    monkeypatch.setattr(np, "stack", lambda vectors: unpacked.append(len(vectors)) or stack(vectors))
+    rows = 3 * retrieval.QUESTIONS_AT_ONCE
+    questions, stored = (
+        pd.DataFrame({"__id": range(first, first + rows), "__vec": [np.array([1.0, i]) for i in range(rows)], "__size": 2}) for first in (0, rows)
+    )
+    assert sum(map(len, retrieval._best_matches(questions, stored, 3))) == 3 * rows
+    assert sum(unpacked) == 2 * rows
+
+
 def test_top_k_similar_on_table(spark, small_root):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(os.path.join(small_root, "embeddings.parquet")).collect()]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
