@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -318,9 +318,9 @@ def repair_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> DataF
 
     ``source`` is the fact computed from everything delivered. Returns every trip
     with what happened to it in ``repair``: ``added``, ``corrected`` or ``kept``.
-    Only days with an added or corrected trip are written. Stored trips that the
-    source lacks stay. A source made unique by ``trip_id`` meets the stored trips
-    without another shuffle.
+    Only days with an added or corrected trip are written; they are noted while the
+    trips are compared. Stored trips that the source lacks stay. A source made unique
+    by ``trip_id`` meets the stored trips without another shuffle.
     """
     row = F.struct(*wh.FACT_COLUMNS)
     stored = read_fact(spark, fact_path).select("trip_id", row.alias("old"))
@@ -329,10 +329,14 @@ def repair_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> DataF
     repair = F.when(F.col("old").isNull(), "added").when(same, "kept").otherwise("corrected")
     labelled = both.select(F.coalesce("new", "old").alias("trip"), repair.alias("repair")).select("trip.*", "repair")
     path = scratch_path(spark, "repaired_fact")
-    labelled.withColumn("pickup_date", F.to_date("pickup_datetime")).write.option("compression", "zstd").parquet(path)
-    repaired = spark.read.parquet(path)
-    touched = [r[0] for r in repaired.where("repair != 'kept'").select("pickup_date").distinct().collect()]
-    inc.overwrite_partitions(spark, fact_path, "pickup_date", touched, repaired.where(inc.in_partitions("pickup_date", touched)).drop("repair"))
+    changed = Observation()
+    day = F.when(F.col("repair") != "kept", F.struct("pickup_date"))
+    dated = labelled.withColumn("pickup_date", F.to_date("pickup_datetime")).observe(changed, F.collect_set(day).alias("days"))
+    dated.write.option("compression", "zstd").parquet(path)
+    repaired = spark.read.schema(dated.schema).parquet(path)
+    touched = [r.pickup_date for r in changed.get["days"]]
+    new_rows = repaired.where(inc.in_partitions("pickup_date", touched)).drop("repair")
+    inc.overwrite_partitions(spark, fact_path, "pickup_date", touched, new_rows, none_emptied=True)
     return repaired.drop("pickup_date")
 
 

@@ -131,6 +131,22 @@ def test_repaired_fact_equals_its_source(spark, odd_root):
     assert sorted(map(repr, loads.read_fact(spark, path).collect())) == sorted(map(repr, source.collect()))
 
 
+def test_repair_notes_changed_days_while_it_compares_trips(spark, odd_root, monkeypatch):
+    def reads_again(*_):
+        raise AssertionError("the compared trips are read again to find their days")
+
+    path = scratch_path(spark, "repair") + "/fact"
+    number = F.pmod(F.xxhash64("trip_id"), F.lit(40))
+    built = warehouse.build_fact(spark, odd_root)
+    source = built.withColumn("pickup_datetime", F.when(number != 3, F.col("pickup_datetime")))  # some without a day
+    lacking = source.where(~number.isin(1, 3) | (F.xxhash64("trip_id") % 2 == 0))
+    incremental.create_partitioned(lacking.withColumn("pickup_date", F.to_date("pickup_datetime")), path, "pickup_date")
+    monkeypatch.setattr(incremental, "_distinct_values", reads_again)
+    added = loads.repair_fact(spark, source, path).where("repair = 'added'").count()
+    assert added == source.count() - lacking.count() > 0
+    assert sorted(map(repr, loads.read_fact(spark, path).collect())) == sorted(map(repr, source.collect()))
+
+
 def test_high_water_mark_is_wall_clock_text(spark):
     path = scratch_path(spark, "high-water")
     frame = spark.createDataFrame([(datetime(2024, 1, 1, 5),), (datetime(2024, 1, 1, 6),)], "t timestamp_ntz")
