@@ -40,8 +40,9 @@ def build_models(spark: SparkSession, models: list[Model], target: str, use_fail
             continue
         tests = [replace(t, parent=built[t.parent]) if isinstance(t.parent, str) else t for t in model.tests]
         path = f"{target}/{model.name}"
-        rows, failures = q.write_checked(model.build(*[built[name] for name in model.needs]), tests, path)
-        table = spark.read.parquet(path)
+        computed = model.build(*[built[name] for name in model.needs])
+        rows, failures = q.write_checked(computed, tests, path)
+        table = spark.read.schema(computed.schema).parquet(path)
         failed = [test for test, count in zip(tests, failures) if count]
         for test in failed:
             write_parquet(q.failing_rows(table, test), f"{target}/failures/{model.name}/{test.kind}-{test.column}", mode="overwrite")

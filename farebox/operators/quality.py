@@ -127,11 +127,24 @@ def check_table(df: DataFrame, checks: list[Check]) -> DataFrame:
     )
 
 
+def _without_parent(table: DataFrame, checks: list[Check]) -> list[int]:
+    """For each relationship check, the number of rows whose value has no parent; one scan counts them all."""
+    if not checks:
+        return []
+    rows = table.select(*dict.fromkeys(c.column for c in checks))
+    for i, check in enumerate(checks):
+        keys = check.parent.select(F.col(check.parent_key).alias(f"__parent{i}")).distinct()
+        rows = rows.join(keys, F.col(check.column) == F.col(f"__parent{i}"), "left")
+    missing = [F.col(c.column).isNotNull() & F.col(f"__parent{i}").isNull() for i, c in enumerate(checks)]
+    return list(rows.agg(*[F.count_if(m).alias(f"__missing{i}") for i, m in enumerate(missing)]).first())
+
+
 def write_checked(df: DataFrame, checks: list[Check], path: str) -> tuple[int, list[int]]:
     """Write ``df`` to ``path`` and test it: the number of rows, and of failures for each check.
 
     Tests of single rows are counted while the rows are written; only key tests
-    read the table again. Values outside an accepted list count once a row.
+    read the table again, all relationships together. Values outside an accepted
+    list count once a row.
     """
 
     def failing(check: Check) -> Column | None:
@@ -143,9 +156,10 @@ def write_checked(df: DataFrame, checks: list[Check], path: str) -> tuple[int, l
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(failing(checks[i])).alias(str(i)) for i in counted])
     write_parquet(observed, path, mode="overwrite")
-    table = df.sparkSession.read.parquet(path)
-    failures = [seen.get[str(i)] if i in counted else failing_rows(table, c).count() for i, c in enumerate(checks)]
-    return seen.get["rows"], failures
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    linked = [i for i, c in enumerate(checks) if c.kind == "relationships"]
+    failures = {i: seen.get[str(i)] for i in counted} | dict(zip(linked, _without_parent(table, [checks[i] for i in linked])))
+    return seen.get["rows"], [failures[i] if i in failures else failing_rows(table, c).count() for i, c in enumerate(checks)]
 
 
 def keep_failing_rows(df: DataFrame, checks: list[Check], report: DataFrame, path: str) -> DataFrame:

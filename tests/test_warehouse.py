@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators import quality as q
 from farebox.plans import warehouse as wh
 from farebox.plans import warehouse_build
 from farebox.plans import warehouse_sql as sql
@@ -93,3 +94,16 @@ def test_models_behind_a_failed_one_are_skipped(spark, odd_root):
     for name in ("fact_trips", "dim_vendors", "monthly_zone_revenue"):
         assert (report[name].status, report[name].row_count, report[name].failed_tests) == ("skipped", None, None)
     assert report["stage_fhv_trips"].status == "pass"
+
+
+def test_relationships_are_counted_in_one_scan_as_their_failing_rows(spark, monkeypatch):
+    trips = spark.createDataFrame([(1, 1), (1, 9), (9, 9), (None, 2), (9, None), (None, None)], "pickup int, dropoff int")
+    zones = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id int")  # ids that repeat or are missing match as usual
+    checks = [q.relationships("pickup", zones, "id"), q.unique("pickup"), q.relationships("dropoff", zones, "id"), q.not_null("pickup")]
+    want = [q.failing_rows(trips, check).count() for check in checks]
+    scans, failing_rows = [], q.failing_rows
+    monkeypatch.setattr(q, "failing_rows", lambda table, check: scans.append(check.kind) or failing_rows(table, check))
+    assert q.write_checked(trips, checks, scratch_path(spark, "checked")) == (6, want) == (6, [2, 2, 2, 2])
+    assert scans == ["unique"]
+    nothing = trips.where("pickup > 9")
+    assert q.write_checked(nothing, checks, scratch_path(spark, "checked")) == (0, [0, 0, 0, 0])
